@@ -237,3 +237,96 @@ FROM bronze_orders
 UNION ALL
 SELECT 'opt_in', true, 'date', CAST(count(*) AS BIGINT) FROM bronze_orders
 """
+
+
+# -- streaming -------------------------------------------------------------------------------------
+
+
+def stream_checkpoint_root(spark: SparkSession) -> str:
+    """Shared folder for streaming progress: the session's checkpoint folder, else the configured
+    streaming checkpoint location, else a folder under the warehouse."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    return folder.rstrip("/")
+
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = f"{job}-{uuid.uuid4().hex[:12]}"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/review_insights_streams/{run}", f"{stream_checkpoint_root(spark)}/review_insights_streams/{run}"
+
+
+def _order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_orders(spark, feeds.feed_glob(data_dir, "bronze_orders"))
+
+
+def _review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.stream_reviews(spark, feeds.feed_glob(data_dir, "bronze_reviews"))
+
+
+def stream_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the order feed to the bronze orders table as a stream, then read the table."""
+    from review_insights.streaming.ingest import read_table, start_append
+
+    tables, checkpoints = _stream_run(spark, "stream_orders_ingest")
+    start_append(_order_stream(spark, data_dir), f"{tables}/bronze_orders", f"{checkpoints}/bronze_orders").awaitTermination()
+    return read_table(spark, f"{tables}/bronze_orders")
+
+
+def stream_reviews_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the review feed to the bronze reviews table as a stream, then read the table."""
+    from review_insights.streaming.ingest import read_table, start_append
+
+    tables, checkpoints = _stream_run(spark, "stream_reviews_ingest")
+    start_append(_review_stream(spark, data_dir), f"{tables}/bronze_reviews", f"{checkpoints}/bronze_reviews").awaitTermination()
+    return read_table(spark, f"{tables}/bronze_reviews")
+
+
+def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the customer summary current from the order stream; return it once caught up."""
+    from review_insights.streaming.customers import CustomerTables, start_customer_summary
+
+    tables, checkpoints = _stream_run(spark, "stream_customer_summary")
+    stored = CustomerTables(spark, tables)
+    start_customer_summary(_order_stream(spark, data_dir), stored, f"{checkpoints}/summary").awaitTermination()
+    return stored.current_summary()
+
+
+def stream_enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the review stream into the enriched reviews table; return it once caught up."""
+    from review_insights.streaming.enrich import start_enrich_reviews
+    from review_insights.streaming.ingest import read_table
+
+    tables, checkpoints = _stream_run(spark, "stream_enrich_reviews")
+    start_enrich_reviews(_review_stream(spark, data_dir), f"{tables}/reviews_enriched", f"{checkpoints}/enrich").awaitTermination()
+    return read_table(spark, f"{tables}/reviews_enriched")
+
+
+def _stream_gold(spark: SparkSession, data_dir: str, job: str, *, draft: bool):
+    from review_insights import schemas
+    from review_insights.streaming.customers import CustomerTables, start_customer_analytics
+    from review_insights.streaming.enrich import start_enrich_reviews
+
+    tables, checkpoints = _stream_run(spark, job)
+    enriched_dir = f"{tables}/reviews_enriched"
+    start_enrich_reviews(_review_stream(spark, data_dir), enriched_dir, f"{checkpoints}/enrich").awaitTermination()
+    enriched = spark.readStream.schema(schemas.ENRICHED_REVIEWS).parquet(enriched_dir)
+    stored = CustomerTables(spark, tables)
+    start_customer_analytics(_order_stream(spark, data_dir), enriched, stored, f"{checkpoints}/gold", draft=draft).awaitTermination()
+    return stored
+
+
+def stream_customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the gold rows current from the order and enriched-review streams."""
+    return _stream_gold(spark, data_dir, "stream_customer_analytics", draft=False).current_gold()
+
+
+def stream_unhappy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the five unhappiest customers current while reviews stream in."""
+    return _stream_gold(spark, data_dir, "stream_unhappy_customers", draft=False).current_top()
+
+
+def stream_outreach_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft once per customer as soon as they reach two negative reviews."""
+    return _stream_gold(spark, data_dir, "stream_outreach_drafts", draft=True).all_drafts()

@@ -84,6 +84,13 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
 
+    def tables(self) -> list[str]:
+        """Names of the tables that have at least one folder in this schema."""
+        path = self._Path(f"{self.root}/{self.schema}")
+        if not self._fs.exists(path):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(path) if s.isDirectory())
+
     # -- catalog --------------------------------------------------------------------------------
 
     def create_schema(self) -> None:
@@ -130,7 +137,7 @@ class TableStore:
                 + "; pass overwrite_schema=True to replace the schema"
             )
 
-    def write(self, table: str, df: DataFrame, *, overwrite_schema: bool = False) -> WriteResult:
+    def write(self, table: str, df: DataFrame, *, overwrite_schema: bool = False, publish: bool = True) -> WriteResult:
         """Replace ``table`` with ``df`` as a new version and return its row count.
 
         The count is read back from the Parquet footers of the written files, so it costs no
@@ -143,5 +150,6 @@ class TableStore:
         path = f"{self.table_dir(table)}/v{version:010d}"
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self._publish(table, path)
+        if publish:
+            self._publish(table, path)
         return WriteResult(table, f"v{version:010d}", rows)
