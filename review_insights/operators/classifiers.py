@@ -25,7 +25,7 @@ from review_insights import schemas
 from review_insights.functions.text import _strip_markup
 
 HOLDOUT_MODULUS = 5
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 @dataclass
@@ -63,7 +63,7 @@ def _pipeline(label: str, text_column: str) -> Pipeline:
         probabilityCol="_probability",
         rawPredictionCol="_raw",
         family="multinomial",
-        maxIter=100,
+        maxIter=30,
         regParam=0.01,
         elasticNetParam=0.0,
     )
