@@ -35,8 +35,10 @@ from review_insights.functions import lexicon
 
 # Token: a run of letters, digits and apostrophes (Java regex, as written in a SQL literal).
 TOKEN_RE = r"[\\p{L}\\p{N}\']+"
-# Clause breaks for sentiment: sentence punctuation, commas, line breaks and "but".
-CLAUSE_RE = r"[.!?;,:\\r\\n]+|[\\s\\p{Z}]+(?:but|aber|pero|mais)[\\s\\p{Z}]+"
+# Token or clause break (Java regex, as written in a SQL literal).
+TOKEN_OR_BREAK_RE = r"[\\p{L}\\p{N}\']+|[.!?;,:\\r\\n]"
+# What ends a clause for sentiment: sentence punctuation, commas, line breaks and "but".
+CLAUSE_BREAKS = (".", "!", "?", ";", ",", ":", "\r", "\n", "but", "aber", "pero", "mais")
 # Sentence breaks for summaries: after sentence punctuation, or at a line break.
 SENTENCE_RE = r"(?<=[.!?])[\\s\\p{Z}]+|[\\r\\n\\u2028\\u2029]+"
 
@@ -70,23 +72,31 @@ def sentiment_sql(
     negative: Sequence[str] = lexicon.NEGATIVE_WORDS,
     negators: Sequence[str] = lexicon.NEGATORS,
 ) -> str:
-    """SQL expression labelling ``text`` positive, negative, neutral or mixed."""
+    """SQL expression labelling ``text`` positive, negative, neutral or mixed.
+
+    One pass over the text's tokens and clause breaks, carrying the count of positive and
+    negative clauses, the running score of the open clause and whether each of the last two
+    tokens was a negator.
+    """
     clean = f"lower({_strip_markup(text)})"
-    neg = _in_list(negators)
-    token_score = (
-        f"(CASE WHEN t IN {_in_list(positive)} THEN 1 WHEN t IN {_in_list(negative)} THEN -1 ELSE 0 END)"
-        f" * (CASE WHEN get(toks, i - 1) IN {neg} OR get(toks, i - 2) IN {neg} THEN -1 ELSE 1 END)"
+    polarity = f"(CASE WHEN t IN {_in_list(positive)} THEN 1 WHEN t IN {_in_list(negative)} THEN -1 ELSE 0 END)"
+    close = "'p', acc.p + IF(acc.cur > 0, 1, 0), 'n', acc.n + IF(acc.cur < 0, 1, 0)"
+    step = (
+        f"(acc, t) -> CASE WHEN t IN {_in_list(CLAUSE_BREAKS)} "
+        f"THEN named_struct({close}, 'cur', 0, 'b1', false, 'b2', false) "
+        f"ELSE named_struct('p', acc.p, 'n', acc.n, 'cur', acc.cur + {polarity} * IF(acc.b1 OR acc.b2, -1, 1), "
+        f"'b1', t IN {_in_list(negators)}, 'b2', acc.b1) END"
     )
-    clause_scores = (
-        f"transform(transform(split({clean}, '{CLAUSE_RE}'), c -> regexp_extract_all(c, '{TOKEN_RE}', 0)), "
-        f"toks -> aggregate(transform(toks, (t, i) -> {token_score}), 0, (a, x) -> a + x))"
+    finish = (
+        f"acc -> CASE WHEN acc.p + IF(acc.cur > 0, 1, 0) > 0 AND acc.n + IF(acc.cur < 0, 1, 0) > 0 THEN 'mixed' "
+        "WHEN acc.p + IF(acc.cur > 0, 1, 0) > 0 THEN 'positive' "
+        "WHEN acc.n + IF(acc.cur < 0, 1, 0) > 0 THEN 'negative' ELSE 'neutral' END"
     )
     return (
-        f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE aggregate({clause_scores}, "
-        "named_struct('p', 0, 'n', 0), "
-        "(acc, s) -> named_struct('p', acc.p + IF(s > 0, 1, 0), 'n', acc.n + IF(s < 0, 1, 0)), "
-        "acc -> CASE WHEN acc.p > 0 AND acc.n > 0 THEN 'mixed' WHEN acc.p > 0 THEN 'positive' "
-        "WHEN acc.n > 0 THEN 'negative' ELSE 'neutral' END) END"
+        f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE aggregate("
+        f"regexp_extract_all({clean}, '{TOKEN_OR_BREAK_RE}', 0), "
+        "named_struct('p', 0, 'n', 0, 'cur', 0, 'b1', false, 'b2', false), "
+        f"{step}, {finish}) END"
     )
 
 
@@ -115,6 +125,35 @@ def classify_sql(
     )
 
 
+def classify_known_labels_sql(
+    text: str,
+    labels: Sequence[str],
+    keywords: Mapping[str, Sequence[str]] = lexicon.TOPIC_KEYWORDS,
+    stopwords: Sequence[str] = lexicon.LABEL_STOPWORDS,
+) -> str:
+    """:func:`classify_sql` for a label list known when the query is built.
+
+    Same rule, but each label's keyword set is worked out here once, so the per-row test is a
+    hashed set lookup instead of rebuilding the keyword arrays for every row.
+    """
+    import re
+
+    scored = []
+    for rank, label in enumerate(labels):
+        own = [w for w in re.findall(r"[\w']+", label.lower()) if w not in stopwords]
+        kws = [k for w in own for k in keywords.get(w, ())]
+        tests = [f"startswith(t, {_quote(w)})" for w in own]
+        if kws:
+            tests.append(f"t IN {_in_list(kws)}")
+        condition = " OR ".join(tests) if tests else "false"
+        scored.append(f"named_struct('score', size(filter(toks, t -> {condition})), 'rank', {-rank}, 'label', {_quote(label)})")
+    return (
+        f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) "
+        f"ELSE transform(array(regexp_extract_all(lower({_strip_markup(text)}), '{TOKEN_RE}', 0)), "
+        f"toks -> array_max(array({', '.join(scored)})).label)[0] END"
+    )
+
+
 def summary_sql(text: str, max_words: int = DEFAULT_SUMMARY_WORDS) -> str:
     """SQL expression giving the first non-blank sentence of ``text`` on one line."""
     if max_words < 1:
@@ -146,7 +185,7 @@ def classify_expr(column: str, labels: Sequence[str] = schemas.CATEGORIES) -> Co
         raise ValueError("labels must be non-empty strings")
     if len(set(labels)) != len(labels):
         raise ValueError("labels must be distinct")
-    return F.expr(classify_sql(_ref(column), _array(labels)))
+    return F.expr(classify_known_labels_sql(_ref(column), labels))
 
 
 def summary_expr(column: str, max_words: int = DEFAULT_SUMMARY_WORDS) -> Column:

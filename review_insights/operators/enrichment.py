@@ -10,6 +10,22 @@ from review_insights import schemas
 from review_insights.functions.text import DEFAULT_SUMMARY_WORDS, classify_expr, sentiment_expr, summary_expr
 
 
+def spread_for_text_work(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy text functions.
+
+    A large input already has many more scan partitions than slots and is returned unchanged.
+    A small or unsplittable file can arrive as one or two partitions, which would leave most
+    slots idle; then a round-robin repartition (a cheap shuffle next to the text work) evens it
+    out. Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def enrich_reviews(
     reviews: DataFrame,
     labels: Sequence[str] = schemas.CATEGORIES,
@@ -21,7 +37,7 @@ def enrich_reviews(
     One output row per input row (repeats included), other columns unchanged. Null text gives
     null in all three columns. A pure projection: it runs inside the scan's stage with no shuffle.
     """
-    return reviews.withColumns(
+    return spread_for_text_work(reviews).withColumns(
         {
             "sentiment": sentiment_expr(text_column),
             "category": classify_expr(text_column, labels),
