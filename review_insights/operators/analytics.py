@@ -92,10 +92,18 @@ def product_review_summary(enriched: DataFrame) -> DataFrame:
 
 
 def customers_without_reviews(summary: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Summary rows whose customer wrote no review at all (the null-customer group always)."""
-    reviewers = _matchable(reviews).select("customer_id").distinct()
-    return summary.join(reviewers, "customer_id", "left_anti").select(
-        "customer_id", "total_orders", "total_spend", "last_order_date"
+    """Summary rows whose customer wrote no review at all (the null-customer group always).
+
+    Written as a left join of the per-customer summary with the distinct reviewers, then a null
+    test, rather than an anti join: Spark may push an anti join below the summary's aggregation,
+    which at scale would send every order row (a hot customer's included) through the join. This
+    way both join inputs are already one row per customer.
+    """
+    reviewers = _matchable(reviews).select("customer_id").distinct().withColumn("_reviewed", F.lit(True))
+    return (
+        summary.join(reviewers, "customer_id", "left")
+        .where(F.col("_reviewed").isNull())
+        .select("customer_id", "total_orders", "total_spend", "last_order_date")
     )
 
 
