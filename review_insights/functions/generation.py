@@ -112,14 +112,40 @@ def _pickle_package_by_value() -> None:
     cloudpickle.register_pickle_by_value(review_insights)
 
 
-def generate(prompt: Column | str, model_name: str, batch_size: int = 1, registry: dict[str, ModelFactory] | None = None) -> Column:
+class GenerationError(RuntimeError):
+    """A generation failed where failures are not allowed (for example during enrichment)."""
+
+
+def normalize_label(answer: str, allowed: Sequence[str]) -> str:
+    """Map a model's free-text answer onto one of ``allowed`` (case and surrounding punctuation
+    ignored); raise ``ValueError`` when it names none of them."""
+    first = answer.strip().splitlines()[0] if answer.strip() else ""
+    cleaned = first.strip().strip(".!\"'`*:; ").lower()
+    for label in allowed:
+        if cleaned == label.lower():
+            return label
+    raise ValueError(f"answer {first[:60]!r} is not one of {', '.join(allowed)}")
+
+
+def generate(
+    prompt: Column | str,
+    model_name: str,
+    batch_size: int = 1,
+    registry: dict[str, ModelFactory] | None = None,
+    *,
+    allowed: Sequence[str] | None = None,
+    strict: bool = False,
+) -> Column:
     """A ``struct<response, error>`` column answering ``prompt`` with the named model.
 
-    Exactly one field is non-null for a non-null prompt. The column is nondeterministic so that
-    Spark never evaluates it twice for one row (for instance once per struct field).
+    Exactly one field is non-null for a non-null prompt. With ``allowed``, answers are mapped onto
+    that label set and any other answer is an error. With ``strict``, any error fails the task
+    (and so the job) instead of being recorded. The column is nondeterministic so that Spark never
+    evaluates it twice for one row (for instance once per struct field).
     """
     models = dict(_REGISTRY if registry is None else registry)
     size = max(1, int(batch_size))
+    labels = tuple(allowed) if allowed is not None else None
     _pickle_package_by_value()
 
     @F.pandas_udf(GENERATION_RESULT)
@@ -146,8 +172,69 @@ def generate(prompt: Column | str, model_name: str, batch_size: int = 1, registr
                     continue
                 got, failed = _run_batch(model, [str(prompts.iloc[i]) for i in chunk])
                 for i, r, e in zip(chunk, got, failed):
+                    if r is not None and labels is not None:
+                        try:
+                            r = normalize_label(r, labels)
+                        except ValueError as exc:
+                            r, e = None, str(exc)
                     responses[i], errors[i] = r, e
+            if strict:
+                failures = [e for e in errors if e is not None]
+                if failures:
+                    raise GenerationError(f"{len(failures)} generation(s) failed with model '{model_name}'; first: {failures[0]}")
             yield pd.DataFrame({"response": responses, "error": errors})
 
     col = F.col(prompt) if isinstance(prompt, str) else prompt
     return _generate.asNondeterministic()(col)
+
+
+def register_generation_functions(spark, name: str = "query_model", registry: dict[str, ModelFactory] | None = None) -> list[str]:
+    """Register text generation for SQL.
+
+    ``<name>(model, prompt)`` returns the answer as a string and fails the query if a generation
+    fails; ``<name>_or_error(model, prompt)`` returns ``struct<response, error>`` and never fails.
+    ``model`` must be the same for every row of a query (typically a literal).
+    """
+    models = dict(_REGISTRY if registry is None else registry)
+    _pickle_package_by_value()
+
+    def answer_all(model_names: pd.Series, prompts: pd.Series) -> pd.DataFrame:
+        responses: list[str | None] = [None] * len(prompts)
+        errors: list[str | None] = [None] * len(prompts)
+        built: dict[str, TextModel | str] = {}
+        for i in range(len(prompts)):
+            prompt, model_name = prompts.iloc[i], model_names.iloc[i]
+            if prompt is None or pd.isna(prompt) or model_name is None or pd.isna(model_name):
+                continue
+            if model_name not in built:
+                factory = models.get(model_name)
+                if factory is None:
+                    built[model_name] = f"unknown or unavailable model '{model_name}'; available: {', '.join(sorted(models))}"
+                else:
+                    try:
+                        built[model_name] = factory()
+                    except Exception as exc:
+                        built[model_name] = f"model '{model_name}' could not be loaded: {_describe(exc)}"
+            model = built[model_name]
+            if isinstance(model, str):
+                errors[i] = model
+                continue
+            got, failed = _run_batch(model, [str(prompt)])
+            responses[i], errors[i] = got[0], failed[0]
+        return pd.DataFrame({"response": responses, "error": errors})
+
+    @F.pandas_udf(GENERATION_RESULT)
+    def with_errors(model_names: pd.Series, prompts: pd.Series) -> pd.DataFrame:
+        return answer_all(model_names, prompts)
+
+    @F.pandas_udf(T.StringType())
+    def strict_answers(model_names: pd.Series, prompts: pd.Series) -> pd.Series:
+        out = answer_all(model_names, prompts)
+        failures = out["error"].dropna()
+        if len(failures):
+            raise GenerationError(f"{len(failures)} generation(s) failed; first: {failures.iloc[0]}")
+        return out["response"]
+
+    spark.udf.register(name, strict_answers.asNondeterministic())
+    spark.udf.register(f"{name}_or_error", with_errors.asNondeterministic())
+    return [name, f"{name}_or_error"]

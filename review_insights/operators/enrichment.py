@@ -5,10 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from review_insights import schemas
+from review_insights.functions.generation import generate
 from review_insights.functions.text import DEFAULT_SUMMARY_WORDS, classify_expr, sentiment_expr, summary_expr
 
+# The rule-based backend; any other backend name is a model from the generation registry.
+RULES = "rules"
+
+# Instructions sent to a model backend, followed by the review text.
+SENTIMENT_INSTRUCTION = (
+    "Classify the sentiment of this customer review. Answer with exactly one word: "
+    "positive, negative, neutral or mixed.\n\nReview:\n"
+)
+CATEGORY_INSTRUCTION = "Which one of these topics fits this customer review best: {labels}? Answer with the topic only.\n\nReview:\n"
+SUMMARY_INSTRUCTION = "Summarize this customer review in one short line.\n\nReview:\n"
+
 
 def spread_for_text_work(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots before CPU-heavy text functions.
@@ -31,12 +44,19 @@ def enrich_reviews(
     labels: Sequence[str] = schemas.CATEGORIES,
     max_words: int = DEFAULT_SUMMARY_WORDS,
     text_column: str = "review_text",
+    backend: str = RULES,
+    batch_size: int = 16,
 ) -> DataFrame:
     """Add ``sentiment``, ``category`` and ``review_summary`` to each review row.
 
     One output row per input row (repeats included), other columns unchanged. Null text gives
-    null in all three columns. A pure projection: it runs inside the scan's stage with no shuffle.
+    null in all three columns. With the rule-based backend this is a pure projection that runs
+    inside the scan's stage with no shuffle. Any other ``backend`` names a registered model (see
+    :mod:`review_insights.functions.generation`): each distinct text is sent to it once, its
+    answers are mapped onto the label sets, and any failed or unusable answer fails the job.
     """
+    if backend != RULES:
+        return _enrich_with_model(reviews, labels, max_words, text_column, backend, batch_size)
     return spread_for_text_work(reviews).withColumns(
         {
             "sentiment": sentiment_expr(text_column),
@@ -46,6 +66,34 @@ def enrich_reviews(
     )
 
 
+def _enrich_with_model(
+    reviews: DataFrame, labels: Sequence[str], max_words: int, text_column: str, model: str, batch_size: int
+) -> DataFrame:
+    labels = list(labels)
+    if not labels:
+        raise ValueError("classification needs a non-empty list of labels")
+    text = F.col(text_column)
+    # Repeated texts (templates, resubmissions) are judged once: a distinct with map-side
+    # combining, then a join back on the text.
+    texts = reviews.select(text.alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    asked = texts.select(
+        "_text",
+        generate(F.concat(F.lit(SENTIMENT_INSTRUCTION), "_text"), model, batch_size, allowed=schemas.SENTIMENTS, strict=True).alias("_s"),
+        generate(
+            F.concat(F.lit(CATEGORY_INSTRUCTION.format(labels=", ".join(labels))), "_text"), model, batch_size, allowed=labels, strict=True
+        ).alias("_c"),
+        generate(F.concat(F.lit(SUMMARY_INSTRUCTION), "_text"), model, batch_size, strict=True).alias("_m"),
+    )
+    one_line = F.trim(F.regexp_replace(F.col("_m.response"), r"[\s\p{Z}]+", " "))
+    judged = asked.select(
+        "_text",
+        F.col("_s.response").alias("sentiment"),
+        F.col("_c.response").alias("category"),
+        F.array_join(F.slice(F.split(one_line, " "), 1, max_words), " ").alias("review_summary"),
+    )
+    return reviews.join(judged, text == F.col("_text"), "left").drop("_text")
+
+
 def enrich_reviews_sql(reviews: DataFrame, view_name: str = "bronze_reviews") -> DataFrame:
     """The same enrichment written as one SQL statement over the registered text functions.
 

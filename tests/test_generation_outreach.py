@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pytest
+
 from review_insights.functions.generation import generate
 from review_insights.operators.outreach import draft_outreach, outreach_prompts
 
@@ -85,3 +87,62 @@ def test_null_prompt_makes_no_request(spark, scratch_dir):
 def test_no_customers_no_rows(spark):
     empty = spark.createDataFrame([], "customer_id string, negative_review_count bigint")
     assert draft_outreach(outreach_prompts(empty)).count() == 0
+
+
+class KeywordModel:
+    """Fake enrichment model made up for the test: answers from keywords in the prompt."""
+
+    def __call__(self, prompts):
+        out = []
+        for p in prompts:
+            review = p.rsplit("Review:\n", 1)[-1].lower()
+            if p.startswith("Classify the sentiment"):
+                out.append("Negative." if "broke" in review else "positive")
+            elif p.startswith("Which one of these topics"):
+                out.append("shipping" if "parcel" in review else "Product Quality")
+            else:
+                out.append(review.upper() + "\nsecond line")
+        return out
+
+
+class BrokenModel:
+    """Fake model made up for the test: answers outside the label set."""
+
+    def __call__(self, prompts):
+        return ["no idea"] * len(prompts)
+
+
+def test_enrichment_with_a_model_backend(spark, scratch_dir):
+    from review_insights import schemas
+    from review_insights.functions.generation import register_model
+    from review_insights.operators.enrichment import enrich_reviews
+    from review_insights.sources.tables import TableStore
+
+    register_model("test-keywords", KeywordModel)
+    register_model("test-broken", BrokenModel)
+    rows = [("o1", "c", "p", "It broke.", None), ("o2", "c", "p", "The parcel was fine.", None), ("o3", "c", "p", None, None), ("o4", "c", "p", "It broke.", None)]
+    reviews = spark.createDataFrame(rows, schemas.REVIEWS)
+    out = {r["order_id"]: r for r in enrich_reviews(reviews, backend="test-keywords").collect()}
+    assert len(out) == 4
+    assert (out["o1"]["sentiment"], out["o1"]["category"], out["o1"]["review_summary"]) == ("negative", "product quality", "IT BROKE. second line")
+    assert (out["o2"]["sentiment"], out["o2"]["category"]) == ("positive", "shipping")
+    assert (out["o3"]["sentiment"], out["o3"]["category"], out["o3"]["review_summary"]) == (None, None, None)
+    store = TableStore(spark, scratch_dir, "t_model")
+    store.write("reviews_enriched", enrich_reviews(reviews, backend="test-keywords"))
+    with pytest.raises(Exception):
+        store.write("reviews_enriched", enrich_reviews(reviews, backend="test-broken"))
+    assert store.read("reviews_enriched").count() == 4
+
+
+def test_generation_from_sql(spark):
+    from review_insights.functions.generation import register_generation_functions
+
+    register_generation_functions(spark)
+    row = spark.sql(
+        "SELECT query_model('outreach-template', 'Write to a customer with ID X1 who has left 3 negative reviews.') AS a, "
+        "query_model_or_error('missing', 'hello') AS b"
+    ).first()
+    assert "X1" in row["a"]
+    assert row["b"]["response"] is None and "missing" in row["b"]["error"]
+    with pytest.raises(Exception):
+        spark.sql("SELECT query_model('missing', 'hello')").collect()
