@@ -330,3 +330,38 @@ def stream_unhappy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outreach_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft once per customer as soon as they reach two negative reviews."""
     return _stream_gold(spark, data_dir, "stream_outreach_drafts", draft=True).all_drafts()
+
+
+# -- cleaned feeds and time statistics -------------------------------------------------------------
+
+
+def _orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_orders(spark, feeds.table_path(data_dir, "bronze_orders"), with_ingested_at=True)
+
+
+def _reviews_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_reviews(spark, feeds.table_path(data_dir, "bronze_reviews"), with_ingested_at=True)
+
+
+def orders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    from review_insights.operators import cleaning
+
+    return cleaning.orders_latest_version(_orders_feed(spark, data_dir))
+
+
+def reviews_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    from review_insights.operators import cleaning
+
+    return cleaning.reviews_deduplicated(_reviews_feed(spark, data_dir))
+
+
+def daily_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    from review_insights.operators import cleaning
+
+    return cleaning.daily_review_sentiment(_enriched(spark, data_dir))
+
+
+def customer_review_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from review_insights.operators import cleaning
+
+    return cleaning.customer_review_latency(_orders_feed(spark, data_dir), reviews(spark, data_dir))
