@@ -1,15 +1,20 @@
-"""Keyed tables kept current by streaming micro-batches, without a transactional table format.
+"""Tables kept current by streaming micro-batches, without a transactional table format.
 
 A streaming aggregation in update mode emits, per micro-batch, only the keys that batch touched.
 ``foreachBatch`` appends those rows to a :class:`Changelog` under the batch id; the current table is
-the newest row of each key. Writing a batch is idempotent: a batch that is already stored is never
-written again, so a replay after a restart (Spark re-runs the last uncommitted batch with the same
-id and the same output) neither doubles nor loses rows. Each batch is stored all-or-nothing
-through :class:`~review_insights.sources.tables.TableStore`.
+the newest row of each key (or, for an append-only log, every row). Writing a batch is idempotent:
+a batch that is already stored is never written again, so a replay after a restart (Spark re-runs
+the last uncommitted batch with the same id and the same output) neither doubles nor loses rows.
+Each batch is stored all-or-nothing through :class:`~review_insights.sources.tables.TableStore`.
+
+Every ``compact_every`` batches the current content is written once more as a snapshot covering
+all batches up to then; readers start from the newest complete snapshot and read only the batches
+after it, so reading cost stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,59 +23,100 @@ from pyspark.sql import functions as F
 from review_insights.sources.tables import TableStore
 
 BATCH = "_batch"
+_BATCH_TABLE = re.compile(r"^b(\d{12})$")
+_SNAPSHOT_TABLE = re.compile(r"^s(\d{12})$")
 
 
 class Changelog:
-    """Per-batch changes of a keyed table stored under ``root``."""
+    """Per-batch changes of a table stored under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    With ``keys`` it is a keyed table whose current content is the newest row per key (null keys
+    are a key of their own); without, it is an append-only log.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str] | None = None, compact_every: int = 50):
         self.spark = spark
         self.name = name
+        self.keys = list(keys) if keys else None
+        self.compact_every = compact_every
         self.store = TableStore(spark, root, schema=name)
 
     @staticmethod
-    def _table(batch_id: int) -> str:
+    def _batch_table(batch_id: int) -> str:
         return f"b{int(batch_id):012d}"
 
+    @staticmethod
+    def _snapshot_table(batch_id: int) -> str:
+        return f"s{int(batch_id):012d}"
+
+    def _ids(self, pattern: re.Pattern[str]) -> list[int]:
+        return sorted(int(m.group(1)) for t in self.store.tables() if (m := pattern.match(t)))
+
+    def snapshot_id(self) -> int | None:
+        """The last batch covered by the newest complete snapshot, if any."""
+        for sid in reversed(self._ids(_SNAPSHOT_TABLE)):
+            if self.store.exists(self._snapshot_table(sid)):
+                return sid
+        return None
+
     def has_batch(self, batch_id: int) -> bool:
-        return self.store.exists(self._table(batch_id))
+        covered = self.snapshot_id()
+        if covered is not None and batch_id <= covered:
+            return True
+        return self.store.exists(self._batch_table(batch_id))
 
     def append(self, batch_id: int, changes: DataFrame) -> bool:
-        """Store ``changes`` as batch ``batch_id`` unless that batch is already stored.
-        Returns whether it was written."""
+        """Store ``changes`` as batch ``batch_id`` unless that batch is already stored, then
+        compact when due. Returns whether the batch was written."""
         if self.has_batch(batch_id):
             return False
-        self.store.write(self._table(batch_id), changes.withColumn(BATCH, F.lit(int(batch_id)).cast("long")), publish=False)
+        self.store.write(self._batch_table(batch_id), changes.withColumn(BATCH, F.lit(int(batch_id)).cast("long")), publish=False)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
         return True
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows stored for one batch."""
-        return self.store.read(self._table(batch_id))
+        """The rows stored for one batch (it must not yet be covered by a snapshot)."""
+        return self.store.read(self._batch_table(batch_id))
 
-    def batch_paths(self) -> list[str]:
+    def _paths(self) -> tuple[list[str], int | None]:
+        covered = self.snapshot_id()
         paths = []
-        for table in self.store.tables():
-            path = self.store.current_path(table)
-            if path is not None:
-                paths.append(path)
-        return paths
+        if covered is not None:
+            paths.append(self.store.current_path(self._snapshot_table(covered)))
+        for bid in self._ids(_BATCH_TABLE):
+            if covered is None or bid > covered:
+                path = self.store.current_path(self._batch_table(bid))
+                if path is not None:
+                    paths.append(path)
+        return paths, covered
 
     def changes(self) -> DataFrame | None:
-        """Every stored change row, with its batch id; None before the first batch."""
-        paths = self.batch_paths()
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+        """The newest snapshot plus every later stored batch, with batch ids; None when empty."""
+        paths, _ = self._paths()
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def current(self, keys: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
-        """The newest row of each key (null keys are a key of their own)."""
+    def _current_with_batch(self) -> DataFrame | None:
         changes = self.changes()
-        if changes is None:
+        if changes is None or self.keys is None:
+            return changes
+        newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
+        return changes.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+
+    def current(self, columns: Sequence[str]) -> DataFrame | None:
+        """The current content: newest row per key, or every row of a log."""
+        got = self._current_with_batch()
+        return None if got is None else got.select(*columns)
+
+    def compact(self) -> int | None:
+        """Write the current content as a snapshot covering every stored batch."""
+        batches = [b for b in self._ids(_BATCH_TABLE) if self.store.exists(self._batch_table(b))]
+        if not batches:
             return None
-        newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-        return changes.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).select(*columns)
-
-    def all_rows(self, columns: Sequence[str]) -> DataFrame | None:
-        """Every stored change row (for append-only logs such as drafts)."""
-        changes = self.changes()
-        return None if changes is None else changes.select(*columns)
+        last = batches[-1]
+        covered = self.snapshot_id()
+        if covered is not None and covered >= last:
+            return covered
+        content = self._current_with_batch()
+        self.store.write(self._snapshot_table(last), content, publish=False)
+        return last

@@ -98,28 +98,30 @@ class CustomerTables:
     spark: SparkSession
     root: str
 
+    compact_every: int = 50
+
     @property
     def summary(self) -> Changelog:
-        return Changelog(self.spark, self.root, "customer_summary")
+        return Changelog(self.spark, self.root, "customer_summary", keys=["customer_id"], compact_every=self.compact_every)
 
     @property
     def gold(self) -> Changelog:
-        return Changelog(self.spark, self.root, "customer_analytics")
+        return Changelog(self.spark, self.root, "customer_analytics", keys=["customer_id"], compact_every=self.compact_every)
 
     @property
     def drafts(self) -> Changelog:
-        return Changelog(self.spark, self.root, "outreach_drafts")
+        return Changelog(self.spark, self.root, "outreach_drafts", compact_every=self.compact_every)
 
     @property
     def top(self) -> TableStore:
         return TableStore(self.spark, self.root, schema="unhappy_customers")
 
     def current_summary(self) -> DataFrame:
-        got = self.summary.current(["customer_id"], SUMMARY_COLUMNS)
+        got = self.summary.current(SUMMARY_COLUMNS)
         return got if got is not None else self.spark.createDataFrame([], schemas.CUSTOMER_SUMMARY)
 
     def current_gold(self) -> DataFrame:
-        got = self.gold.current(["customer_id"], GOLD_COLUMNS)
+        got = self.gold.current(GOLD_COLUMNS)
         return got if got is not None else self.spark.createDataFrame([], schemas.CUSTOMER_ANALYTICS)
 
     def current_top(self) -> DataFrame:
@@ -128,7 +130,7 @@ class CustomerTables:
         return self.spark.createDataFrame([], "customer_id string, negative_review_count bigint")
 
     def all_drafts(self) -> DataFrame:
-        got = self.drafts.all_rows(DRAFT_COLUMNS)
+        got = self.drafts.current(DRAFT_COLUMNS)
         return got if got is not None else self.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(DRAFT_COLUMNS, ["string", "bigint", "string", "string"])))
 
 
@@ -171,7 +173,7 @@ def start_customer_analytics(
             five = candidates.orderBy(F.desc("negative_review_count"), "customer_id").limit(limit)
             top.write("current", five)
         if draft and not drafts.has_batch(batch_id):
-            done = drafts.all_rows(["customer_id"])
+            done = drafts.current(["customer_id"])
             fresh = qualifying if done is None else qualifying.join(done, "customer_id", "left_anti")
             drafts.append(batch_id, draft_outreach(outreach_prompts(fresh), model))
 

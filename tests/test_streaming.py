@@ -72,7 +72,7 @@ def test_ingest_survives_restart(spark, odd_feeds, scratch_dir):
 
 def test_streamed_summary_and_gold_equal_batch(spark, odd_feeds, scratch_dir):
     order_feed, review_feed = f"{scratch_dir}/orders", f"{scratch_dir}/reviews"
-    tables = CustomerTables(spark, f"{scratch_dir}/tables")
+    tables = CustomerTables(spark, f"{scratch_dir}/tables", compact_every=3)
     enriched_dir = f"{scratch_dir}/tables/reviews_enriched"
 
     def run(upto_orders, upto_reviews):
@@ -119,3 +119,21 @@ def test_stream_jobs_run_on_whole_tables(spark):
     assert jobs.stream_reviews_ingest(spark, folder).count() == jobs.reviews(spark, folder).count()
     streamed = jobs.stream_customer_summary(spark, folder)
     assert multiset(streamed) == multiset(summary.customer_summary(jobs.orders(spark, folder)))
+
+
+def test_changelog_snapshots_and_replays(spark, scratch_dir):
+    from review_insights.streaming.changelog import Changelog
+
+    log = Changelog(spark, scratch_dir, "kv", keys=["k"], compact_every=3)
+    for batch in range(7):
+        rows = [(f"k{batch % 4}", batch), (None, batch)]
+        assert log.append(batch, spark.createDataFrame(rows, "k string, v long"))
+    assert log.snapshot_id() == 5
+    assert not log.append(1, spark.createDataFrame([("k1", 99)], "k string, v long"))
+    assert not log.append(6, spark.createDataFrame([("k1", 99)], "k string, v long"))
+    current = {r["k"]: r["v"] for r in log.current(["k", "v"]).collect()}
+    assert current == {"k0": 4, "k1": 5, "k2": 6, "k3": 3, None: 6}
+    entries = Changelog(spark, scratch_dir, "entries", compact_every=2)
+    for batch in range(5):
+        entries.append(batch, spark.createDataFrame([(batch,)], "v long"))
+    assert sorted(r["v"] for r in entries.current(["v"]).collect()) == [0, 1, 2, 3, 4]
