@@ -41,6 +41,10 @@ NEGATIVE_WORDS = (
     "panne", "retard", "abîmé", "jamais", "cher", "cassé", "mauvais", "déçu",
 )
 
+# Two-word phrases that carry sentiment although neither word does on its own.
+POSITIVE_PHRASES = ("on time", "in minutes", "no problem", "as promised", "pünktlich geliefert", "a tiempo", "à l'heure")
+NEGATIVE_PHRASES = ("went up", "a month", "took weeks", "took forever", "rip off", "hung up", "in circles", "never arrived", "zu spät", "muy tarde")
+
 # Words that flip the polarity of a sentiment word up to two tokens after them.
 NEGATORS = (
     "not", "no", "never", "without", "don't", "doesn't", "didn't", "isn't", "wasn't", "won't",
@@ -61,7 +65,7 @@ TOPIC_KEYWORDS = {
     ),
     "shipping": (
         "shipping", "shipped", "ship", "delivery", "delivered", "deliver", "courier", "parcel",
-        "package", "box", "arrived", "arrival", "tracking", "depot", "packed", "packaging",
+        "package", "box", "crushed", "arrived", "arrival", "tracking", "depot", "packed", "packaging",
         "lieferung", "geliefert", "paket", "envío", "llegó", "embalado", "livraison", "colis",
         "emballage", "arrivé",
     ),
@@ -77,7 +81,7 @@ TOPIC_KEYWORDS = {
     "price": (
         "price", "prices", "cost", "costs", "cheaper", "expensive", "overpriced", "value",
         "money", "bargain", "cent", "paid", "rip", "preis", "teuer", "precio", "caro", "cher",
-        "prix",
+        "prix", "rapport",
     ),
     "value": ("price", "cost", "costs", "cheaper", "expensive", "overpriced", "value", "money", "bargain", "worth"),
     "money": ("price", "cost", "costs", "cheaper", "expensive", "overpriced", "value", "money", "bargain", "worth", "refund"),

@@ -14,7 +14,7 @@ Rules, for a non-null text (null text gives null everywhere):
 
 * sentiment: the text is split into clauses at sentence punctuation, commas and "but". A clause
   scores +1 per positive word and -1 per negative word, flipped when one of the two tokens before
-  it is a negator. Clauses that lean both ways make the text ``mixed``; otherwise the side that
+  it is a negator, plus +1 or -1 per listed two-word phrase. Clauses that lean both ways make the text ``mixed``; otherwise the side that
   occurs wins, and a text with no leaning clause is ``neutral``.
 * classification: each label scores one point per token that starts with one of the label's own
   words or equals one of the keywords listed for those words. The highest score wins; ties,
@@ -71,21 +71,25 @@ def sentiment_sql(
     positive: Sequence[str] = lexicon.POSITIVE_WORDS,
     negative: Sequence[str] = lexicon.NEGATIVE_WORDS,
     negators: Sequence[str] = lexicon.NEGATORS,
+    positive_phrases: Sequence[str] = lexicon.POSITIVE_PHRASES,
+    negative_phrases: Sequence[str] = lexicon.NEGATIVE_PHRASES,
 ) -> str:
     """SQL expression labelling ``text`` positive, negative, neutral or mixed.
 
     One pass over the text's tokens and clause breaks, carrying the count of positive and
-    negative clauses, the running score of the open clause and whether each of the last two
-    tokens was a negator.
+    negative clauses, the running score of the open clause, the previous token (for two-word
+    phrases) and whether each of the last two tokens was a negator.
     """
     clean = f"lower({_strip_markup(text)})"
     polarity = f"(CASE WHEN t IN {_in_list(positive)} THEN 1 WHEN t IN {_in_list(negative)} THEN -1 ELSE 0 END)"
+    pair = "concat(acc.w1, ' ', t)"
+    phrase = f"(CASE WHEN {pair} IN {_in_list(positive_phrases)} THEN 1 WHEN {pair} IN {_in_list(negative_phrases)} THEN -1 ELSE 0 END)"
     close = "'p', acc.p + IF(acc.cur > 0, 1, 0), 'n', acc.n + IF(acc.cur < 0, 1, 0)"
     step = (
         f"(acc, t) -> CASE WHEN t IN {_in_list(CLAUSE_BREAKS)} "
-        f"THEN named_struct({close}, 'cur', 0, 'b1', false, 'b2', false) "
-        f"ELSE named_struct('p', acc.p, 'n', acc.n, 'cur', acc.cur + {polarity} * IF(acc.b1 OR acc.b2, -1, 1), "
-        f"'b1', t IN {_in_list(negators)}, 'b2', acc.b1) END"
+        f"THEN named_struct({close}, 'cur', 0, 'b1', false, 'b2', false, 'w1', '') "
+        f"ELSE named_struct('p', acc.p, 'n', acc.n, 'cur', acc.cur + {polarity} * IF(acc.b1 OR acc.b2, -1, 1) + {phrase}, "
+        f"'b1', t IN {_in_list(negators)}, 'b2', acc.b1, 'w1', t) END"
     )
     finish = (
         f"acc -> CASE WHEN acc.p + IF(acc.cur > 0, 1, 0) > 0 AND acc.n + IF(acc.cur < 0, 1, 0) > 0 THEN 'mixed' "
@@ -95,11 +99,32 @@ def sentiment_sql(
     return (
         f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE aggregate("
         f"regexp_extract_all({clean}, '{TOKEN_OR_BREAK_RE}', 0), "
-        "named_struct('p', 0, 'n', 0, 'cur', 0, 'b1', false, 'b2', false), "
+        "named_struct('p', 0, 'n', 0, 'cur', 0, 'b1', false, 'b2', false, 'w1', ''), "
         f"{step}, {finish}) END"
     )
 
 
+# Topic words in the first sentence outweigh any number elsewhere: a review usually opens with
+# its main point, and later sentences add side remarks.
+_FIRST_SENTENCE_WEIGHT = 1000
+# Tokens plus sentence ends, for classification.
+TOKEN_OR_SENTENCE_END_RE = r"[\\p{L}\\p{N}\']+|[.!?\\r\\n]"
+
+
+def _with_tokens_and_cut(text: str, body: str) -> str:
+    """SQL binding ``toks`` (tokens and sentence ends of ``text``) and ``cut`` (index of the end
+    of the first sentence that has a word; the token count if there is none) around ``body``.
+    Both are linear in the number of tokens."""
+    tokens = f"regexp_extract_all(lower({_strip_markup(text)}), '{TOKEN_OR_SENTENCE_END_RE}', 0)"
+    is_end = "x IN ('.', '!', '?', '\\r', '\\n')"
+    first_word = f"array_position(transform(toks, x -> NOT {is_end}), true)"
+    cut = (
+        f"transform(array({first_word}), w0 -> coalesce(array_min(filter(transform(toks, (x, j) -> "
+        f"IF({is_end} AND j >= w0, j, NULL)), j -> j IS NOT NULL)), size(toks)))[0]"
+    )
+    return f"transform(array({tokens}), toks -> transform(array({cut}), cut -> {body})[0])[0]"
+
+
 def classify_sql(
     text: str,
     labels: str,
@@ -111,17 +136,17 @@ def classify_sql(
     own = f"filter(regexp_extract_all(lower(l), '{TOKEN_RE}', 0), w -> NOT w IN {_in_list(stopwords)})"
     label_keywords = f"flatten(transform({own}, w -> coalesce(try_element_at({kw_map}, w), array())))"
     # Each label's word sets are bound once (a one-element transform), then every token is scored.
+    match = "exists(k.own, w -> startswith(t, w)) OR array_contains(k.kws, t)"
     per_label = (
         f"transform({labels}, (l, i) -> transform(array(named_struct('own', {own}, 'kws', {label_keywords})), "
-        "k -> named_struct('score', size(filter(toks, t -> exists(k.own, w -> startswith(t, w)) "
-        "OR array_contains(k.kws, t))), 'rank', -i, 'label', l))[0])"
+        f"k -> named_struct('score', {_FIRST_SENTENCE_WEIGHT} * size(filter(toks, (t, j) -> j < cut AND ({match}))) "
+        f"+ size(filter(toks, t -> {match})), 'rank', -i, 'label', l))[0])"
     )
     return (
         f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) "
         f"WHEN {labels} IS NULL OR size({labels}) = 0 "
         "THEN raise_error('classification needs a non-empty list of labels') "
-        f"ELSE transform(array(regexp_extract_all(lower({_strip_markup(text)}), '{TOKEN_RE}', 0)), "
-        f"toks -> array_max({per_label}).label)[0] END"
+        f"ELSE {_with_tokens_and_cut(text, f'array_max({per_label}).label')} END"
     )
 
 
@@ -146,12 +171,13 @@ def classify_known_labels_sql(
         if kws:
             tests.append(f"t IN {_in_list(kws)}")
         condition = " OR ".join(tests) if tests else "false"
-        scored.append(f"named_struct('score', size(filter(toks, t -> {condition})), 'rank', {-rank}, 'label', {_quote(label)})")
-    return (
-        f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) "
-        f"ELSE transform(array(regexp_extract_all(lower({_strip_markup(text)}), '{TOKEN_RE}', 0)), "
-        f"toks -> array_max(array({', '.join(scored)})).label)[0] END"
-    )
+        score = (
+            f"{_FIRST_SENTENCE_WEIGHT} * size(filter(toks, (t, j) -> j < cut AND ({condition}))) "
+            f"+ size(filter(toks, t -> {condition}))"
+        )
+        scored.append(f"named_struct('score', {score}, 'rank', {-rank}, 'label', {_quote(label)})")
+    best = f"array_max(array({', '.join(scored)})).label"
+    return f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE {_with_tokens_and_cut(text, best)} END"
 
 
 def summary_sql(text: str, max_words: int = DEFAULT_SUMMARY_WORDS) -> str:
