@@ -137,6 +137,11 @@ class TableStore:
                 + "; pass overwrite_schema=True to replace the schema"
             )
 
+    def replace_from_query(self, table: str, query: str, *, overwrite_schema: bool = True) -> WriteResult:
+        """Replace ``table`` with the result of a SQL query, data and schema both (the schema may
+        change, as with ``CREATE OR REPLACE TABLE ... AS SELECT``)."""
+        return self.write(table, self.spark.sql(query), overwrite_schema=overwrite_schema)
+
     def write(self, table: str, df: DataFrame, *, overwrite_schema: bool = False, publish: bool = True) -> WriteResult:
         """Replace ``table`` with ``df`` as a new version and return its row count.
 
