@@ -8,17 +8,21 @@ Jobs that store tables write them to a fresh folder under the session's warehous
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_insights.functions.text import classify_expr, sentiment_expr
 from review_insights.operators import agreement, analytics, approx, classifiers, enrichment, sampling, selection, summary, synthetic
 from review_insights.operators.outreach import DEFAULT_MODEL, draft_outreach, outreach_prompts
 from review_insights.plans import refresh
 from review_insights.sources import feeds
 from review_insights.sources.tables import SchemaMismatchError, TableStore
 
+log = logging.getLogger("review_insights")
+
 # Example topic set for the zero-shot classifier: none of these is a built-in category.
 CUSTOM_LABELS = ("delivery", "refund", "build quality", "value for money")
 
@@ -190,8 +194,6 @@ def generate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_reviews_custom(spark: SparkSession, data_dir: str) -> DataFrame:
-    from review_insights.functions.text import classify_expr
-
     return reviews(spark, data_dir).select("order_id", "customer_id", "review_text", classify_expr("review_text", CUSTOM_LABELS).alias("label"))
 
 
@@ -203,20 +205,44 @@ def category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.category_agreement(review_labels(spark, data_dir))
 
 
+def _report(kind: str, trained: classifiers.TrainedClassifier) -> None:
+    log.info("%s model: held-out accuracy %s on %d rows", kind, trained.holdout_accuracy, trained.holdout_rows)
+
+
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sentiment model (reporting held-out accuracy) and label every review."""
     trained = classifiers.train_sentiment_classifier(review_labels(spark, data_dir))
+    _report("sentiment", trained)
     return trained.predict(reviews(spark, data_dir), "predicted_sentiment").select(
         "order_id", "customer_id", "review_text", "predicted_sentiment"
     )
 
 
 def train_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the topic model (reporting held-out accuracy) and label every review."""
     trained = classifiers.train_category_classifier(review_labels(spark, data_dir))
+    _report("category", trained)
     return trained.predict(reviews(spark, data_dir), "predicted_category").select(
         "order_id", "customer_id", "review_text", "predicted_category"
     )
 
 
+def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of both trained models next to the rule-based functions' accuracy on
+    the same held-out rows."""
+    labels = review_labels(spark, data_dir)
+    rows = []
+    for kind, trained, truth, rule in (
+        ("sentiment", classifiers.train_sentiment_classifier(labels), "sentiment", sentiment_expr("review_text")),
+        ("category", classifiers.train_category_classifier(labels), "category", classify_expr("review_text")),
+    ):
+        _report(kind, trained)
+        held = labels.where(classifiers.is_holdout() & F.col(truth).isNotNull())
+        rule_right = held.where(rule == F.col(truth)).count()
+        rows.append((kind, trained.holdout_rows, trained.holdout_accuracy, rule_right / trained.holdout_rows if trained.holdout_rows else None))
+    return spark.createDataFrame(rows, "model string, holdout_rows bigint, trained_accuracy double, rule_accuracy double")
+
+
 def sampled_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sampled_sentiment_share(reviews(spark, data_dir))
 
