@@ -2,6 +2,8 @@
 sets never seen before, and equality between the DataFrame and SQL forms."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PySparkException
 
 from review_insights import schemas
@@ -120,3 +122,25 @@ def test_enrichment_runs_in_the_jvm(spark):
     reviews = spark.createDataFrame([("o", "c", "p", "Great lamp.", None)], schemas.REVIEWS)
     plan = enrich_reviews(reviews)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.one_of(
+            st.text(max_size=200),
+            st.text(alphabet=st.sampled_from(list("abc .,!?\n\r\t<>&;'\"\\$€ü😀")), max_size=300),
+            st.sampled_from(["&amp;<br>", "<b>bold</b>", "but but but", "not not good", "...", "  "]),
+        ),
+        min_size=1,
+        max_size=20,
+    ),
+    st.lists(st.text(min_size=1, max_size=20), min_size=1, max_size=5, unique=True),
+)
+def test_any_text_gets_labels_from_the_sets(spark, texts, labels):
+    rows = judge(spark, texts, labels)
+    for row in rows:
+        assert row["sentiment"] in schemas.SENTIMENTS
+        assert row["category"] in labels
+        assert "\n" not in row["summary"] and "\r" not in row["summary"]
+        assert len(row["summary"].split(" ")) <= tx.DEFAULT_SUMMARY_WORDS
