@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_insights.sources.tables import TableStore
@@ -100,8 +100,10 @@ class Changelog:
         changes = self.changes()
         if changes is None or self.keys is None:
             return changes
-        newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
-        return changes.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+        # max_by combines map-side, so a key changed in many batches meets the shuffle once per task.
+        values = [c for c in changes.columns if c not in self.keys]
+        newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_newest")
+        return changes.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
 
     def current(self, columns: Sequence[str]) -> DataFrame | None:
         """The current content: newest row per key, or every row of a log."""
@@ -110,13 +112,12 @@ class Changelog:
 
     def compact(self) -> int | None:
         """Write the current content as a snapshot covering every stored batch."""
-        batches = [b for b in self._ids(_BATCH_TABLE) if self.store.exists(self._batch_table(b))]
-        if not batches:
-            return None
-        last = batches[-1]
         covered = self.snapshot_id()
-        if covered is not None and covered >= last:
+        newer = [b for b in self._ids(_BATCH_TABLE) if covered is None or b > covered]
+        batches = [b for b in newer if self.store.exists(self._batch_table(b))]
+        if not batches:
             return covered
+        last = batches[-1]
         content = self._current_with_batch()
         self.store.write(self._snapshot_table(last), content, publish=False)
         return last
