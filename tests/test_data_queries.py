@@ -204,3 +204,22 @@ def test_custom_labels_keep_rows_and_labels(spark):
     rows = out.select("review_text", "label").distinct().collect()
     assert all((r["label"] is None) == (r["review_text"] is None) for r in rows)
     assert {r["label"] for r in rows if r["label"] is not None} <= labels
+
+
+def test_generated_orders_follow_their_parameters(spark):
+    orders = synthetic.generate_orders(spark, n_orders=2000, n_customers=50, num_partitions=3)
+    again = synthetic.generate_orders(spark, n_orders=2000, n_customers=50, num_partitions=11)
+    assert orders.schema == schemas.ORDERS or orders.columns == schemas.ORDERS.fieldNames()
+    assert orders.exceptAll(again).count() == 0 and again.exceptAll(orders).count() == 0
+    rows = orders.collect()
+    assert [r["order_id"] for r in rows[:3]] == ["ORD00000", "ORD00001", "ORD00002"]
+    assert {r["customer_id"] for r in rows} <= {f"CUST{i:04d}" for i in range(1, 51)}
+    assert len({r["customer_id"] for r in rows}) == 50
+    assert {r["product"] for r in rows} == set(synthetic.DEFAULT_PRODUCTS)
+    assert all(15.0 <= r["amount"] <= 250.0 and abs(r["amount"] * 100 - round(r["amount"] * 100)) < 1e-6 for r in rows)
+    days = {(r["order_date"] - rows[0]["order_date"].replace(month=1, day=1)).days for r in rows}
+    assert min(days) >= 0 and max(days) <= 200
+    wide = synthetic.generate_orders(spark, n_orders=100_001, n_customers=20_000).where(F.col("order_id") == "ORD100000").first()
+    assert wide is not None and len(wide["customer_id"]) >= 8
+    reviews = synthetic.generate_reviews(orders)
+    assert abs(reviews.count() - 0.6 * 2000) <= 5 * math.sqrt(2000 * 0.24)
