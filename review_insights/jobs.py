@@ -187,7 +187,8 @@ def overwrite_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return synthetic.generate_reviews(orders(spark, data_dir))
+    """Synthetic reviews drawn from every order row; the draws hash all feed columns."""
+    return synthetic.generate_reviews(_orders_feed(spark, data_dir))
 
 
 # -- text models and estimates -------------------------------------------------------------------
@@ -244,7 +245,9 @@ def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.sampled_sentiment_share(reviews(spark, data_dir))
+    """Sentiment shares from a 10% seeded sample; the draws hash all feed columns, so copies of a
+    review that arrived at different times are kept or dropped independently."""
+    return sampling.sampled_sentiment_share(_reviews_feed(spark, data_dir))
 
 
 def approx_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
