@@ -394,3 +394,15 @@ def customer_review_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     from review_insights.operators import cleaning
 
     return cleaning.customer_review_latency(_orders_feed(spark, data_dir), reviews(spark, data_dir))
+
+
+def customer_summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    from review_insights.operators import cleaning
+
+    return cleaning.customer_summary_clean(_orders_feed(spark, data_dir))
+
+
+def product_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from review_insights.operators import cleaning
+
+    return cleaning.product_sentiment_trend(_enriched(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_insights import schemas
+from review_insights.operators.summary import customer_summary
 
 ORDER_VALUE_COLUMNS = ["customer_id", "product", "order_date", "amount"]
 
@@ -39,6 +40,31 @@ def reviews_deduplicated(reviews_feed: DataFrame) -> DataFrame:
     return reviews_feed.groupBy(*content).agg(F.min("ingested_at").alias("ingested_at"))
 
 
+def customer_summary_clean(orders_feed: DataFrame) -> DataFrame:
+    """The customer summary over :func:`orders_latest_version`: redelivered orders count once and
+    corrected orders count at their newest amount."""
+    return customer_summary(orders_latest_version(orders_feed))
+
+
+def product_sentiment_trend(enriched: DataFrame) -> DataFrame:
+    """Per product and review month (first day of the month): reviews, negative reviews and the
+    negative share among judged reviews. Null products and undated reviews form groups of their
+    own."""
+    month = F.trunc(F.to_date("review_date"), "month").alias("review_month")
+    agg = enriched.groupBy("product", month).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("sentiment") == F.lit("negative")).alias("negative_reviews"),
+        F.count("sentiment").alias("_judged"),
+    )
+    return agg.select(
+        "product",
+        "review_month",
+        "reviews",
+        "negative_reviews",
+        F.when(F.col("_judged") > 0, F.col("negative_reviews") / F.col("_judged")).cast("double").alias("negative_share"),
+    )
+
+
 def daily_review_sentiment(enriched: DataFrame) -> DataFrame:
     """Per review day: reviews, negative reviews and the negative share among judged reviews.
     Reviews without a date form one null day."""
@@ -74,7 +100,7 @@ def customer_review_latency(orders_feed: DataFrame, reviews: DataFrame, accuracy
     )
 
 
-# What the two cleaning operators compute, as SQL over the raw feeds (used to test them).
+# What the cleaned feeds and the clean summary compute, as SQL over the raw feeds (used to test them).
 ORDERS_LATEST_VERSION_SQL = """
 SELECT order_id, customer_id, product, order_date, amount, ingested_at FROM (
     SELECT *, row_number() OVER (
@@ -92,3 +118,23 @@ SELECT order_id, customer_id, product, review_text, review_date, min(ingested_at
 FROM bronze_reviews
 GROUP BY order_id, customer_id, product, review_text, review_date
 """
+
+CUSTOMER_SUMMARY_CLEAN_SQL = f"""
+WITH latest AS ({ORDERS_LATEST_VERSION_SQL}),
+g AS (
+    SELECT customer_id,
+           count(order_id) AS total_orders,
+           sum(CAST(amount AS DECIMAL(18, 2))) AS spend,
+           sum(CAST(round(amount * 100) AS BIGINT)) AS cents,
+           count(amount) AS n,
+           max(order_date) AS last_order_date
+    FROM latest
+    GROUP BY customer_id
+)
+SELECT customer_id,
+       CAST(total_orders AS BIGINT) AS total_orders,
+       CAST(spend AS DOUBLE) AS total_spend,
+       CASE WHEN n > 0 THEN CAST(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) AS DOUBLE) / 100 END AS avg_order_value,
+       last_order_date
+FROM g
+"""

@@ -78,3 +78,18 @@ def test_review_latency_median_within_rank_error(spark):
         target = math.ceil(0.5 * len(values))
         ranks = [i + 1 for i, v in enumerate(values) if v == row["median_days_to_review"]]
         assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * len(values))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_clean_summary_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same(jobs.customer_summary_clean(spark, folder), cleaning.CUSTOMER_SUMMARY_CLEAN_SQL, duck(folder))
+
+
+def test_product_trend_adds_up(spark):
+    folder = data_dir("odd")
+    trend = jobs.product_sentiment_trend(spark, folder)
+    per_product = {r["product"]: r["n"] for r in trend.groupBy("product").agg(F.sum("reviews").alias("n")).collect()}
+    raw = {r["product"]: r["count"] for r in jobs.reviews(spark, folder).groupBy("product").count().collect()}
+    assert per_product == raw
+    assert trend.where(F.col("review_month").isNotNull() & (F.dayofmonth("review_month") != 1)).count() == 0
