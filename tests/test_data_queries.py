@@ -1,5 +1,5 @@
-"""Queries over the shared test tables, checked against DuckDB running the reference SQL kept
-beside each query, against brute-force exact answers, or against the laws each result obeys."""
+"""Queries over the shared test tables, checked against DuckDB running the SQL kept beside each
+query, against brute-force exact answers, or against the laws each result obeys."""
 
 import math
 
