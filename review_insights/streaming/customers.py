@@ -174,7 +174,14 @@ def start_customer_analytics(
             top.write("current", five)
         if draft and not drafts.has_batch(batch_id):
             done = drafts.current(["customer_id"])
-            fresh = qualifying if done is None else qualifying.join(done, "customer_id", "left_anti")
+            if done is None:
+                fresh = qualifying
+            else:
+                # The batch's candidates are few and the drafts log can be large: find the drafted
+                # ones with the candidates as the (broadcastable) right side of a semi join, so the
+                # log is scanned but never shuffled, then drop them from the candidates.
+                drafted = done.join(qualifying.select("customer_id"), "customer_id", "left_semi")
+                fresh = qualifying.join(drafted, "customer_id", "left_anti")
             drafts.append(batch_id, draft_outreach(outreach_prompts(fresh), model))
 
     updates = customer_analytics_updates(orders, enriched)
