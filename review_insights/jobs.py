@@ -195,7 +195,8 @@ def generate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_reviews_custom(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews(spark, data_dir).select("order_id", "customer_id", "review_text", classify_expr("review_text", CUSTOM_LABELS).alias("label"))
+    """Every review classified into the example label set, with no training step."""
+    return enrichment.spread_for_text_work(reviews(spark, data_dir)).select("order_id", "customer_id", "review_text", classify_expr("review_text", CUSTOM_LABELS).alias("label"))
 
 
 def sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +215,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the sentiment model (reporting held-out accuracy) and label every review."""
     trained = classifiers.train_sentiment_classifier(review_labels(spark, data_dir))
     _report("sentiment", trained)
-    return trained.predict(reviews(spark, data_dir), "predicted_sentiment").select(
+    return trained.predict(enrichment.spread_for_text_work(reviews(spark, data_dir)), "predicted_sentiment").select(
         "order_id", "customer_id", "review_text", "predicted_sentiment"
     )
 
@@ -223,7 +224,7 @@ def train_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the topic model (reporting held-out accuracy) and label every review."""
     trained = classifiers.train_category_classifier(review_labels(spark, data_dir))
     _report("category", trained)
-    return trained.predict(reviews(spark, data_dir), "predicted_category").select(
+    return trained.predict(enrichment.spread_for_text_work(reviews(spark, data_dir)), "predicted_category").select(
         "order_id", "customer_id", "review_text", "predicted_category"
     )
 
