@@ -407,3 +407,49 @@ def product_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     from review_insights.operators import cleaning
 
     return cleaning.product_sentiment_trend(_enriched(spark, data_dir))
+
+
+# -- the text functions one by one ---------------------------------------------------------------
+
+
+def analyze_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment function alone over every review."""
+    return enrichment.spread_for_text_work(reviews(spark, data_dir)).select(
+        "order_id", "customer_id", "review_text", sentiment_expr("review_text").alias("sentiment")
+    )
+
+
+def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic classifier alone over every review, with the four standard topics."""
+    return enrichment.spread_for_text_work(reviews(spark, data_dir)).select(
+        "order_id", "customer_id", "review_text", classify_expr("review_text").alias("category")
+    )
+
+
+def summarize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-line summary alone over every review."""
+    from review_insights.functions.text import summary_expr
+
+    return enrichment.spread_for_text_work(reviews(spark, data_dir)).select(
+        "order_id", "customer_id", "review_text", summary_expr("review_text").alias("review_summary")
+    )
+
+
+def query_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outreach drafts for every customer with two or more negative reviews, asked through the
+    SQL generation function, with failures recorded per row."""
+    from review_insights.functions.generation import register_generation_functions
+
+    register_generation_functions(spark)
+    outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))).createOrReplaceTempView("outreach_prompts")
+    return spark.sql(QUERY_MODEL_SQL)
+
+
+# Drafting written in SQL with the registered generation function.
+QUERY_MODEL_SQL = """
+SELECT customer_id, negative_review_count, g.response AS draft_email, g.error AS error
+FROM (
+    SELECT customer_id, negative_review_count, query_model_or_error('outreach-template', prompt) AS g
+    FROM outreach_prompts
+)
+"""
