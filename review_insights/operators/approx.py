@@ -23,10 +23,14 @@ def approx_customers_per_product(orders: DataFrame, relative_sd: float = 0.01) -
     )
 
 
-def approx_amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_amount_quantiles(orders: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per product: the number of non-null amounts and estimates of their 0.5, 0.9 and 0.99
     quantiles. Each estimate is one of the amounts, with rank error at most 1/``accuracy`` of the
-    count; all three are null when a product has no amount."""
+    count; all three are null when a product has no amount.
+
+    The default keeps the rank error at 0.1%, ten times inside a 1% budget, while each partial
+    sketch stays a few thousand entries per product and task.
+    """
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     agg = orders.groupBy("product").agg(F.count("amount").alias("amounts"), q.alias("_q"))
     return agg.select(

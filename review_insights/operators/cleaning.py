@@ -82,7 +82,7 @@ def daily_review_sentiment(enriched: DataFrame) -> DataFrame:
     )
 
 
-def customer_review_latency(orders_feed: DataFrame, reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def customer_review_latency(orders_feed: DataFrame, reviews: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per reviewing customer: reviews matched to their order (same order id and customer) and
     an estimate of the median whole days from order to review, within 1/``accuracy`` rank error.
 
