@@ -104,7 +104,7 @@ def test_gold_and_breakdowns_are_consistent(spark, scale):
     assert all(r["negative_review_count"] >= 2 for r in everyone)
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
 def test_approximate_distinct_customers(spark, scale):
     folder = data_dir(scale)
     con = duck(folder)
@@ -120,7 +120,7 @@ def test_approximate_distinct_customers(spark, scale):
         assert abs(r["approx_customers"] - distinct) <= max(1, 0.05 * distinct)
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
 def test_approximate_quantiles_within_rank_error(spark, scale):
     folder = data_dir(scale)
     orders = jobs.orders(spark, folder)
