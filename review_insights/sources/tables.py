@@ -2,8 +2,8 @@
 
 A plain Parquet ``mode("overwrite")`` deletes the old files before the new ones exist, so a failed
 or killed write leaves a partial or empty table. Here every write of a table goes to a new version
-folder ``<root>/<schema>/<table>/v<number>``; Spark's file committer marks a finished job with a
-``_SUCCESS`` file, and readers take the newest version that has one. A table therefore changes
+folder ``<root>/<schema>/<table>/v<number>``; once Spark's write job has committed, the store adds
+a ``_COMMITTED`` marker file, and readers take the newest version that has one. A table therefore changes
 from its complete old content to its complete new content in one step, a failed write leaves the
 previous version in place, and a rerun needs no cleanup: an unfinished version folder is simply
 skipped. The newest version is also published in the session catalog as a view
@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{10})$")
+_MARKER = "_COMMITTED"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -72,7 +73,7 @@ class TableStore:
         return sorted(found)
 
     def _committed(self, table: str, version: int) -> bool:
-        return bool(self._fs.exists(self._Path(f"{self.table_dir(table)}/v{version:010d}/_SUCCESS")))
+        return bool(self._fs.exists(self._Path(f"{self.table_dir(table)}/v{version:010d}/{_MARKER}")))
 
     def current_path(self, table: str) -> str | None:
         """Folder of the newest complete version of ``table``, or None if it was never stored."""
@@ -155,6 +156,8 @@ class TableStore:
         path = f"{self.table_dir(table)}/v{version:010d}"
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
+        # The write job has committed every file; only now does the version become visible.
+        self._fs.create(self._Path(f"{path}/{_MARKER}"), False).close()
         if publish:
             self._publish(table, path)
         return WriteResult(table, f"v{version:010d}", rows)
