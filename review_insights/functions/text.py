@@ -111,6 +111,13 @@ _FIRST_SENTENCE_WEIGHT = 1000
 TOKEN_OR_SENTENCE_END_RE = r"[\\p{L}\\p{N}\']+|[.!?\\r\\n]"
 
 
+def _weighted_matches(match: str) -> str:
+    """SQL: one pass over ``toks`` adding the first-sentence weight plus one for each token in the
+    first sentence that satisfies ``match`` (a condition on ``t``), and one for each later one."""
+    hit = f"IF({match}, IF(j < cut, {_FIRST_SENTENCE_WEIGHT + 1}, 1), 0)"
+    return f"aggregate(transform(toks, (t, j) -> {hit}), 0, (a, x) -> a + x)"
+
+
 def _with_tokens_and_cut(text: str, body: str) -> str:
     """SQL binding ``toks`` (tokens and sentence ends of ``text``) and ``cut`` (index of the end
     of the first sentence that has a word; the token count if there is none) around ``body``.
@@ -139,8 +146,7 @@ def classify_sql(
     match = "exists(k.own, w -> startswith(t, w)) OR array_contains(k.kws, t)"
     per_label = (
         f"transform({labels}, (l, i) -> transform(array(named_struct('own', {own}, 'kws', {label_keywords})), "
-        f"k -> named_struct('score', {_FIRST_SENTENCE_WEIGHT} * size(filter(toks, (t, j) -> j < cut AND ({match}))) "
-        f"+ size(filter(toks, t -> {match})), 'rank', -i, 'label', l))[0])"
+        f"k -> named_struct('score', {_weighted_matches(match)}, 'rank', -i, 'label', l))[0])"
     )
     return (
         f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) "
@@ -171,10 +177,7 @@ def classify_known_labels_sql(
         if kws:
             tests.append(f"t IN {_in_list(kws)}")
         condition = " OR ".join(tests) if tests else "false"
-        score = (
-            f"{_FIRST_SENTENCE_WEIGHT} * size(filter(toks, (t, j) -> j < cut AND ({condition}))) "
-            f"+ size(filter(toks, t -> {condition}))"
-        )
+        score = _weighted_matches(condition)
         scored.append(f"named_struct('score', {score}, 'rank', {-rank}, 'label', {_quote(label)})")
     best = f"array_max(array({', '.join(scored)})).label"
     return f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE {_with_tokens_and_cut(text, best)} END"

@@ -103,7 +103,7 @@ def enrich_reviews_sql(reviews: DataFrame, view_name: str = "bronze_reviews") ->
 
     spark = reviews.sparkSession
     register_text_functions(spark)
-    reviews.createOrReplaceTempView(view_name)
+    spread_for_text_work(reviews).createOrReplaceTempView(view_name)
     return spark.sql(ENRICH_REVIEWS_SQL.format(view=view_name))
 
 
