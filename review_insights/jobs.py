@@ -28,14 +28,17 @@ CUSTOM_LABELS = ("delivery", "refund", "build quality", "value for money")
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed under the bronze orders schema."""
     return feeds.read_orders(spark, feeds.table_path(data_dir, "bronze_orders"))
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review feed under the bronze reviews schema."""
     return feeds.read_reviews(spark, feeds.table_path(data_dir, "bronze_reviews"))
 
 
 def review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-labelled review texts."""
     return feeds.read_review_labels(spark, feeds.table_path(data_dir, "review_labels"))
 
 
@@ -85,34 +88,42 @@ def customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's matched reviews broken down by sentiment label."""
     return analytics.customer_sentiment_counts(summary.customer_summary(orders(spark, data_dir)), _enriched(spark, data_dir))
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per sentiment label and each label's share of all reviews."""
     return analytics.sentiment_distribution(_enriched(spark, data_dir))
 
 
 def category_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per (topic, sentiment) pair: which topics draw complaints."""
     return analytics.category_sentiment_matrix(_enriched(spark, data_dir))
 
 
 def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, negative reviews and negative share per reviewed product."""
     return analytics.product_review_summary(_enriched(spark, data_dir))
 
 
 def customers_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with orders but no review, with their order figures."""
     return analytics.customers_without_reviews(summary.customer_summary(orders(spark, data_dir)), reviews(spark, data_dir))
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews the gold table drops because their customer has no order."""
     return analytics.orphan_reviews(orders(spark, data_dir), reviews(spark, data_dir))
 
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product order count, spend, mean order value and latest order date."""
     return summary.product_summary(orders(spark, data_dir))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five customers with the highest total spend."""
     return selection.top_spenders(summary.customer_summary(orders(spark, data_dir)))
 
 
@@ -120,22 +131,27 @@ def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unhappy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five customers with the most negative reviews, at least two each."""
     return selection.unhappy_customers(_analytics(spark, data_dir))
 
 
 def unhappy_customers_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with at least two negative reviews: the outreach audience."""
     return selection.unhappy_customers_all(_analytics(spark, data_dir))
 
 
 def outreach_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outreach prompt for each of the five unhappiest customers."""
     return outreach_prompts(selection.unhappy_customers(_analytics(spark, data_dir)))
 
 
 def outreach_drafts(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """A drafted outreach email (or the reason it failed) for each of the five unhappiest customers."""
     return draft_outreach(outreach_prompts(selection.unhappy_customers(_analytics(spark, data_dir))), model)
 
 
 def outreach_drafts_all(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """A drafted outreach email (or the reason it failed) for every unhappy customer."""
     return draft_outreach(outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))), model)
 
 
@@ -200,10 +216,12 @@ def classify_reviews_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label rows per (hand sentiment, rule-based sentiment) pair."""
     return agreement.sentiment_agreement(review_labels(spark, data_dir))
 
 
 def category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label rows per (hand topic, rule-based topic) pair."""
     return agreement.category_agreement(review_labels(spark, data_dir))
 
 
@@ -252,10 +270,12 @@ def sampled_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows and an estimate of distinct customers per product."""
     return approx.approx_customers_per_product(orders(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile order amount per product."""
     return approx.approx_amount_quantiles(orders(spark, data_dir))
 
 
@@ -374,36 +394,42 @@ def _reviews_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order at its newest version, redeliveries removed."""
     from review_insights.operators import cleaning
 
     return cleaning.orders_latest_version(_orders_feed(spark, data_dir))
 
 
 def reviews_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with resubmitted copies collapsed."""
     from review_insights.operators import cleaning
 
     return cleaning.reviews_deduplicated(_reviews_feed(spark, data_dir))
 
 
 def daily_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, negative reviews and negative share per review day."""
     from review_insights.operators import cleaning
 
     return cleaning.daily_review_sentiment(_enriched(spark, data_dir))
 
 
 def customer_review_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, matched reviews and the approximate median days from order to review."""
     from review_insights.operators import cleaning
 
     return cleaning.customer_review_latency(_orders_feed(spark, data_dir), reviews(spark, data_dir))
 
 
 def customer_summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer summary over the newest version of each order."""
     from review_insights.operators import cleaning
 
     return cleaning.customer_summary_clean(_orders_feed(spark, data_dir))
 
 
 def product_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and negative share per product and review month."""
     from review_insights.operators import cleaning
 
     return cleaning.product_sentiment_trend(_enriched(spark, data_dir))
