@@ -84,6 +84,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command in a new session."""
     parser = argparse.ArgumentParser(prog="review_insights", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -73,6 +73,7 @@ def register_model(name: str, factory: ModelFactory) -> None:
 
 
 def available_models() -> list[str]:
+    """Names of the registered models."""
     return sorted(_REGISTRY)
 
 

@@ -46,6 +46,7 @@ class RefreshResult:
     completed: tuple[str, ...]
 
     def row_counts_frame(self, spark: SparkSession) -> DataFrame:
+        """The stored row counts as a (table_name, row_count) DataFrame."""
         return spark.createDataFrame(list(self.row_counts.items()), ROW_COUNTS)
 
 

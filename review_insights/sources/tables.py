@@ -35,6 +35,8 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class WriteResult:
+    """A stored table version and its row count."""
+
     table: str
     version: str
     row_count: int
@@ -57,6 +59,7 @@ class TableStore:
     # -- layout ---------------------------------------------------------------------------------
 
     def table_dir(self, table: str) -> str:
+        """Folder holding every version of ``table``."""
         if not _NAME.match(table):
             raise ValueError(f"invalid table name {table!r}")
         return f"{self.root}/{self.schema}/{table}"
@@ -83,6 +86,7 @@ class TableStore:
         return None
 
     def exists(self, table: str) -> bool:
+        """Whether ``table`` has a complete stored version."""
         return self.current_path(table) is not None
 
     def tables(self) -> list[str]:

@@ -60,6 +60,7 @@ class Changelog:
         return None
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` is stored, on its own or inside a snapshot."""
         covered = self.snapshot_id()
         if covered is not None and batch_id <= covered:
             return True

@@ -102,34 +102,42 @@ class CustomerTables:
 
     @property
     def summary(self) -> Changelog:
+        """Changelog of the per-customer order summary."""
         return Changelog(self.spark, self.root, "customer_summary", keys=["customer_id"], compact_every=self.compact_every)
 
     @property
     def gold(self) -> Changelog:
+        """Changelog of the gold customer rows."""
         return Changelog(self.spark, self.root, "customer_analytics", keys=["customer_id"], compact_every=self.compact_every)
 
     @property
     def drafts(self) -> Changelog:
+        """Append-only log of the outreach drafts."""
         return Changelog(self.spark, self.root, "outreach_drafts", compact_every=self.compact_every)
 
     @property
     def top(self) -> TableStore:
+        """Store holding the current five unhappiest customers."""
         return TableStore(self.spark, self.root, schema="unhappy_customers")
 
     def current_summary(self) -> DataFrame:
+        """The per-customer summary as it stands."""
         got = self.summary.current(SUMMARY_COLUMNS)
         return got if got is not None else self.spark.createDataFrame([], schemas.CUSTOMER_SUMMARY)
 
     def current_gold(self) -> DataFrame:
+        """The gold customer rows as they stand."""
         got = self.gold.current(GOLD_COLUMNS)
         return got if got is not None else self.spark.createDataFrame([], schemas.CUSTOMER_ANALYTICS)
 
     def current_top(self) -> DataFrame:
+        """The current five unhappiest customers, largest count first."""
         if self.top.exists("current"):
             return self.top.read("current").orderBy(F.desc("negative_review_count"), "customer_id")
         return self.spark.createDataFrame([], "customer_id string, negative_review_count bigint")
 
     def all_drafts(self) -> DataFrame:
+        """Every stored outreach draft, one per customer."""
         got = self.drafts.current(DRAFT_COLUMNS)
         return got if got is not None else self.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(DRAFT_COLUMNS, ["string", "bigint", "string", "string"])))
 
