@@ -14,6 +14,7 @@ and stops, with ``--continuous`` it keeps running.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -52,7 +53,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     from review_insights import jobs
 
     job = getattr(jobs, args.name, None)
-    if job is None or args.name.startswith("_") or not callable(job):
+    is_job = (
+        callable(job)
+        and not args.name.startswith("_")
+        and getattr(job, "__module__", None) == jobs.__name__
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    )
+    if not is_job:
         raise SystemExit(f"unknown query {args.name!r}")
     df = job(spark, args.data)
     if args.output:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from review_insights.functions.text import classify_expr, sentiment_expr
 from review_insights.operators import agreement, analytics, approx, classifiers, enrichment, sampling, selection, summary, synthetic
-from review_insights.operators.outreach import DEFAULT_MODEL, draft_outreach, outreach_prompts
+from review_insights.operators import outreach
+from review_insights.operators.outreach import DEFAULT_MODEL
 from review_insights.plans import refresh
 from review_insights.sources import feeds
 from review_insights.sources.tables import SchemaMismatchError, TableStore
@@ -140,19 +141,19 @@ def unhappy_customers_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.unhappy_customers_all(_analytics(spark, data_dir))
 
 
-def outreach_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def outreach_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outreach prompt for each of the five unhappiest customers."""
-    return outreach_prompts(selection.unhappy_customers(_analytics(spark, data_dir)))
+    return outreach.outreach_prompts(selection.unhappy_customers(_analytics(spark, data_dir)))
 
 
 def outreach_drafts(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """A drafted outreach email (or the reason it failed) for each of the five unhappiest customers."""
-    return draft_outreach(outreach_prompts(selection.unhappy_customers(_analytics(spark, data_dir))), model)
+    return outreach.draft_outreach(outreach.outreach_prompts(selection.unhappy_customers(_analytics(spark, data_dir))), model)
 
 
 def outreach_drafts_all(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """A drafted outreach email (or the reason it failed) for every unhappy customer."""
-    return draft_outreach(outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))), model)
+    return outreach.draft_outreach(outreach.outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))), model)
 
 
 # -- loading, refresh and table safety -----------------------------------------------------------
@@ -467,7 +468,7 @@ def query_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from review_insights.functions.generation import register_generation_functions
 
     register_generation_functions(spark)
-    outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))).createOrReplaceTempView("outreach_prompts")
+    outreach.outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))).createOrReplaceTempView("outreach_prompts")
     return spark.sql(QUERY_MODEL_SQL)
 
 
