@@ -7,9 +7,14 @@ a batch that is already stored is never written again, so a replay after a resta
 the last uncommitted batch with the same id and the same output) neither doubles nor loses rows.
 Each batch is stored all-or-nothing through :class:`~review_insights.sources.tables.TableStore`.
 
-Every ``compact_every`` batches the current content is written once more as a snapshot covering
-all batches up to then; readers start from the newest complete snapshot and read only the batches
-after it, so reading cost stays bounded however long the stream runs.
+Batches are grouped in generations of ``compact_every`` consecutive ids, one folder each. When a
+generation is complete its content, together with everything before it, is written once more as a
+snapshot; readers start from the newest complete snapshot and read only the batches after it. So
+each micro-batch lists one generation folder and the list of generation names, and reads one
+snapshot plus fewer than ``compact_every`` batches, however long the stream runs.
+
+Layout under ``<root>/<name>/``: ``g<generation>/b<batch>/v<version>/`` for batches and
+``snapshots/s<last batch>/v<version>/`` for snapshots.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from review_insights.sources.tables import TableStore
 BATCH = "_batch"
 _BATCH_TABLE = re.compile(r"^b(\d{12})$")
 _SNAPSHOT_TABLE = re.compile(r"^s(\d{12})$")
+_GENERATION = re.compile(r"^g(\d{9})$")
 
 
 class Changelog:
@@ -38,8 +44,18 @@ class Changelog:
         self.spark = spark
         self.name = name
         self.keys = list(keys) if keys else None
-        self.compact_every = compact_every
-        self.store = TableStore(spark, root, schema=name)
+        self.compact_every = max(0, int(compact_every))
+        self._index = TableStore(spark, root, schema=name)
+        self._home = f"{self._index.root}/{name}"
+        self._snapshots = TableStore(spark, self._home, schema="snapshots")
+
+    # -- layout ---------------------------------------------------------------------------------
+
+    def _generation(self, batch_id: int) -> int:
+        return batch_id // self.compact_every if self.compact_every else 0
+
+    def _batches(self, generation: int) -> TableStore:
+        return TableStore(self.spark, self._home, schema=f"g{generation:09d}")
 
     @staticmethod
     def _batch_table(batch_id: int) -> str:
@@ -49,13 +65,32 @@ class Changelog:
     def _snapshot_table(batch_id: int) -> str:
         return f"s{int(batch_id):012d}"
 
-    def _ids(self, pattern: re.Pattern[str]) -> list[int]:
-        return sorted(int(m.group(1)) for t in self.store.tables() if (m := pattern.match(t)))
+    def _generations(self) -> list[int]:
+        return sorted(int(m.group(1)) for t in self._index.tables() if (m := _GENERATION.match(t)))
+
+    def _stored_batches(self, after: int | None) -> list[tuple[int, str]]:
+        """(batch id, folder) of every complete batch with an id above ``after``, in order."""
+        first_generation = self._generation(after + 1) if after is not None else 0
+        found = []
+        for generation in self._generations():
+            if generation < first_generation:
+                continue
+            store = self._batches(generation)
+            for table in store.tables():
+                m = _BATCH_TABLE.match(table)
+                if m and (after is None or int(m.group(1)) > after):
+                    path = store.current_path(table)
+                    if path is not None:
+                        found.append((int(m.group(1)), path))
+        return sorted(found)
+
+    # -- state ----------------------------------------------------------------------------------
 
     def snapshot_id(self) -> int | None:
         """The last batch covered by the newest complete snapshot, if any."""
-        for sid in reversed(self._ids(_SNAPSHOT_TABLE)):
-            if self.store.exists(self._snapshot_table(sid)):
+        ids = sorted(int(m.group(1)) for t in self._snapshots.tables() if (m := _SNAPSHOT_TABLE.match(t)))
+        for sid in reversed(ids):
+            if self._snapshots.exists(self._snapshot_table(sid)):
                 return sid
         return None
 
@@ -64,37 +99,42 @@ class Changelog:
         covered = self.snapshot_id()
         if covered is not None and batch_id <= covered:
             return True
-        return self.store.exists(self._batch_table(batch_id))
+        return self._batches(self._generation(batch_id)).exists(self._batch_table(batch_id))
+
+    # -- writing --------------------------------------------------------------------------------
 
     def append(self, batch_id: int, changes: DataFrame) -> bool:
         """Store ``changes`` as batch ``batch_id`` unless that batch is already stored, then
-        compact when due. Returns whether the batch was written."""
+        compact when a generation is complete. Returns whether the batch was written."""
         if self.has_batch(batch_id):
             return False
-        self.store.write(self._batch_table(batch_id), changes.withColumn(BATCH, F.lit(int(batch_id)).cast("long")), publish=False)
+        stamped = changes.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        self._batches(self._generation(batch_id)).write(self._batch_table(batch_id), stamped, publish=False)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
         return True
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows stored for one batch (it must not yet be covered by a snapshot)."""
-        return self.store.read(self._batch_table(batch_id))
-
-    def _paths(self) -> tuple[list[str], int | None]:
+    def compact(self) -> int | None:
+        """Write the current content as a snapshot covering every stored batch."""
         covered = self.snapshot_id()
-        paths = []
-        if covered is not None:
-            paths.append(self.store.current_path(self._snapshot_table(covered)))
-        for bid in self._ids(_BATCH_TABLE):
-            if covered is None or bid > covered:
-                path = self.store.current_path(self._batch_table(bid))
-                if path is not None:
-                    paths.append(path)
-        return paths, covered
+        newer = self._stored_batches(covered)
+        if not newer:
+            return covered
+        last = newer[-1][0]
+        self._snapshots.write(self._snapshot_table(last), self._current_with_batch(), publish=False)
+        return last
+
+    # -- reading --------------------------------------------------------------------------------
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows stored for one batch."""
+        return self._batches(self._generation(batch_id)).read(self._batch_table(batch_id))
 
     def changes(self) -> DataFrame | None:
         """The newest snapshot plus every later stored batch, with batch ids; None when empty."""
-        paths, _ = self._paths()
+        covered = self.snapshot_id()
+        paths = [self._snapshots.current_path(self._snapshot_table(covered))] if covered is not None else []
+        paths += [path for _, path in self._stored_batches(covered)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def _current_with_batch(self) -> DataFrame | None:
@@ -110,15 +150,3 @@ class Changelog:
         """The current content: newest row per key, or every row of a log."""
         got = self._current_with_batch()
         return None if got is None else got.select(*columns)
-
-    def compact(self) -> int | None:
-        """Write the current content as a snapshot covering every stored batch."""
-        covered = self.snapshot_id()
-        newer = [b for b in self._ids(_BATCH_TABLE) if covered is None or b > covered]
-        batches = [b for b in newer if self.store.exists(self._batch_table(b))]
-        if not batches:
-            return covered
-        last = batches[-1]
-        content = self._current_with_batch()
-        self.store.write(self._snapshot_table(last), content, publish=False)
-        return last

@@ -129,6 +129,7 @@ def test_changelog_snapshots_and_replays(spark, scratch_dir):
         rows = [(f"k{batch % 4}", batch), (None, batch)]
         assert log.append(batch, spark.createDataFrame(rows, "k string, v long"))
     assert log.snapshot_id() == 5
+    assert sorted(os.listdir(os.path.join(scratch_dir, "kv"))) == ["g000000000", "g000000001", "g000000002", "snapshots"]
     assert not log.append(1, spark.createDataFrame([("k1", 99)], "k string, v long"))
     assert not log.append(6, spark.createDataFrame([("k1", 99)], "k string, v long"))
     current = {r["k"]: r["v"] for r in log.current(["k", "v"]).collect()}
