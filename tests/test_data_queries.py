@@ -223,3 +223,31 @@ def test_generated_orders_follow_their_parameters(spark):
     assert wide is not None and len(wide["customer_id"]) >= 8
     reviews = synthetic.generate_reviews(orders)
     assert abs(reviews.count() - 0.6 * 2000) <= 5 * math.sqrt(2000 * 0.24)
+
+
+def test_product_review_summary_matches_brute_force(spark):
+    folder = data_dir("odd")
+    rows = jobs._enriched(spark, folder).select("product", "order_id", "sentiment").collect()
+    expected = {}
+    for r in rows:
+        e = expected.setdefault(r["product"], [0, 0, 0])
+        e[0] += r["order_id"] is not None
+        e[1] += r["sentiment"] == "negative"
+        e[2] += r["sentiment"] is not None
+    got = {r["product"]: r for r in jobs.product_review_summary(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for product, (count, negative, judged) in expected.items():
+        row = got[product]
+        assert (row["review_count"], row["negative_review_count"]) == (count, negative)
+        assert row["negative_share"] == (None if judged == 0 else pytest.approx(negative / judged))
+
+
+def test_unhappy_lists_match_brute_force(spark):
+    folder = data_dir("odd")
+    gold = jobs.customer_analytics(spark, folder).select("customer_id", "negative_review_count").collect()
+    qualifying = sorted(((r["negative_review_count"], r["customer_id"]) for r in gold if r["negative_review_count"] >= 2), key=lambda x: (-x[0], x[1]))
+    everyone = [(r["negative_review_count"], r["customer_id"]) for r in jobs.unhappy_customers_all(spark, folder).collect()]
+    assert sorted(everyone) == sorted(qualifying)
+    assert [n for n, _ in everyone] == sorted((n for n, _ in qualifying), reverse=True)
+    top = [(r["negative_review_count"], r["customer_id"]) for r in jobs.unhappy_customers(spark, folder).collect()]
+    assert top == qualifying[:5]
