@@ -429,6 +429,13 @@ def customer_summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.customer_summary_clean(_orders_feed(spark, data_dir))
 
 
+def repeat_purchase_after_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, and how soon, each complaining customer ordered again after their first complaint."""
+    from review_insights.operators import cleaning
+
+    return cleaning.repeat_purchase_after_complaint(orders(spark, data_dir), _enriched(spark, data_dir))
+
+
 def product_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and negative share per product and review month."""
     from review_insights.operators import cleaning

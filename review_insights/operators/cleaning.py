@@ -100,6 +100,30 @@ def customer_review_latency(orders_feed: DataFrame, reviews: DataFrame, accuracy
     )
 
 
+def repeat_purchase_after_complaint(orders: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per customer with a dated negative review: the date of the first one, how many of their
+    orders were placed after it, and the whole days until the first such order (null when none).
+
+    Each complaining customer is reduced to one row before it meets the orders, so the join is
+    one row per order on the order side; a hot customer there is combined again right after.
+    """
+    complaints = (
+        enriched.where((F.col("sentiment") == F.lit("negative")) & F.col("customer_id").isNotNull() & F.col("review_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("review_date").alias("first_complaint"))
+    )
+    later = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_date").join(complaints, "customer_id").where(
+        F.col("order_date") > F.col("first_complaint")
+    )
+    after = later.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_after"), F.min("order_date").alias("_next"))
+    return complaints.join(after, "customer_id", "left").select(
+        "customer_id",
+        "first_complaint",
+        F.coalesce("orders_after", F.lit(0)).cast("long").alias("orders_after"),
+        F.date_diff(F.to_date("_next"), F.to_date("first_complaint")).cast("long").alias("days_to_next_order"),
+    )
+
+
 # What the cleaned feeds and the clean summary compute, as SQL over the raw feeds (used to test them).
 ORDERS_LATEST_VERSION_SQL = """
 SELECT order_id, customer_id, product, order_date, amount, ingested_at FROM (

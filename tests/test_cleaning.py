@@ -93,3 +93,30 @@ def test_product_trend_adds_up(spark):
     raw = {r["product"]: r["count"] for r in jobs.reviews(spark, folder).groupBy("product").count().collect()}
     assert per_product == raw
     assert trend.where(F.col("review_month").isNotNull() & (F.dayofmonth("review_month") != 1)).count() == 0
+
+
+def test_repeat_purchase_after_complaint(spark):
+    orders = spark.createDataFrame(
+        [
+            ("o1", "a", "p", ts(1), 1.0),
+            ("o2", "a", "p", ts(10), 1.0),
+            ("o3", "a", "p", ts(12), 1.0),
+            ("o4", "b", "p", ts(2), 1.0),
+            ("o5", None, "p", ts(20), 1.0),
+        ],
+        schemas.ORDERS,
+    )
+    enriched = spark.createDataFrame(
+        [
+            ("o1", "a", ts(5, 3), "negative"),
+            ("o2", "a", ts(11), "negative"),
+            ("o4", "b", ts(4), "negative"),
+            ("o4", "b", ts(3), "positive"),
+            ("o6", "c", ts(1), "negative"),
+            ("o7", None, ts(1), "negative"),
+            ("o8", "d", None, "negative"),
+        ],
+        "order_id string, customer_id string, review_date timestamp_ntz, sentiment string",
+    )
+    got = {r["customer_id"]: (r["orders_after"], r["days_to_next_order"]) for r in cleaning.repeat_purchase_after_complaint(orders, enriched).collect()}
+    assert got == {"a": (2, 5), "b": (0, None), "c": (0, None)}
