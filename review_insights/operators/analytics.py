@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_insights import schemas
+from review_insights.operators.skew import salted_join
 
 
 def _matchable(reviews: DataFrame) -> DataFrame:
@@ -110,11 +111,12 @@ def customers_without_reviews(summary: DataFrame, reviews: DataFrame) -> DataFra
 def orphan_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews whose customer is null or has no order: the rows the gold join drops.
 
-    The known customers are reduced to distinct ids map-side before the anti join; a hot customer
-    on the review side is split by adaptive execution's skew handling for the join.
+    The known customers are reduced to distinct ids map-side before the anti join, and a customer
+    holding a large share of the reviews is spread over several join tasks (see
+    :func:`~review_insights.operators.skew.salted_join`).
     """
     customers = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return reviews.join(customers, "customer_id", "left_anti").select(*schemas.REVIEWS.fieldNames())
+    return salted_join(reviews, customers, "customer_id", "left_anti").select(*schemas.REVIEWS.fieldNames())
 
 
 # What the data-quality side outputs compute, as SQL over the bronze tables (used to test them).

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from review_insights import schemas
 from review_insights.functions.generation import generate
 from review_insights.functions.text import DEFAULT_SUMMARY_WORDS, classify_expr, sentiment_expr, summary_expr
+from review_insights.operators.skew import salted_join
 
 # The rule-based backend; any other backend name is a model from the generation registry.
 RULES = "rules"
@@ -91,7 +92,9 @@ def _enrich_with_model(
         F.col("_c.response").alias("category"),
         F.array_join(F.slice(F.split(one_line, " "), 1, max_words), " ").alias("review_summary"),
     )
-    return reviews.join(judged, text == F.col("_text"), "left").drop("_text")
+    # A text repeated across a large share of the reviews (a template, or empty text) is spread
+    # over several join tasks.
+    return salted_join(reviews, judged.withColumnRenamed("_text", text_column), text_column, "left")
 
 
 def enrich_reviews_sql(reviews: DataFrame, view_name: str = "bronze_reviews") -> DataFrame:
