@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_insights import schemas
+from review_insights.operators.skew import salted_join
 from review_insights.operators.summary import customer_summary
 
 ORDER_VALUE_COLUMNS = ["customer_id", "product", "order_date", "amount"]
@@ -90,9 +91,9 @@ def customer_review_latency(orders_feed: DataFrame, reviews: DataFrame, accuracy
     one-to-one on that side and no customer's reviews are multiplied.
     """
     orders = orders_latest_version(orders_feed).where(F.col("order_id").isNotNull()).select("order_id", F.col("customer_id").alias("_oc"), "order_date")
-    matched = reviews.where(F.col("order_id").isNotNull() & F.col("review_date").isNotNull()).join(orders, "order_id").where(
-        F.col("customer_id") == F.col("_oc")
-    )
+    dated = reviews.where(F.col("order_id").isNotNull() & F.col("review_date").isNotNull())
+    # Copies of one review all carry the same order id; a heavily repeated one is salted.
+    matched = salted_join(dated, orders, "order_id", "inner").where(F.col("customer_id") == F.col("_oc"))
     days = F.date_diff(F.to_date("review_date"), F.to_date("order_date"))
     return matched.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("matched_reviews"),
