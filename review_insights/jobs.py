@@ -174,12 +174,20 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A refresh that stops after the silver table, then a rerun in the same store.
+    """Refreshes interrupted twice, then a clean rerun in the same store.
 
-    The rerun needs no cleanup and reports what one uninterrupted run reports.
+    The first run stops after the silver table; the second fails inside the enrichment write,
+    because its model is unavailable. The rerun needs no cleanup and reports what one
+    uninterrupted run reports.
     """
     store = run_store(spark, "refresh_after_failure")
     refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir), stop_after="customer_summary")
+    try:
+        refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir), enrichment_backend="unavailable-model")
+    except Exception as exc:
+        log.info("refresh stopped as expected: %s", type(exc).__name__)
+    else:
+        raise RuntimeError("an enrichment with an unavailable model must fail the refresh")
     result = refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir))
     return result.row_counts_frame(spark)
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from review_insights import schemas
 from review_insights.operators.analytics import customer_analytics
-from review_insights.operators.enrichment import enrich_reviews
+from review_insights.operators.enrichment import RULES, enrich_reviews
 from review_insights.operators.outreach import DEFAULT_MODEL, draft_outreach, outreach_prompts
 from review_insights.operators.selection import unhappy_customers
 from review_insights.operators.summary import customer_summary
@@ -76,12 +76,17 @@ def full_refresh(
     reviews_feed: DataFrame,
     *,
     model: str = DEFAULT_MODEL,
+    enrichment_backend: str = RULES,
     min_negative: int = 2,
     limit: int = 5,
     stop_after: str | None = None,
 ) -> RefreshResult:
     """Run the stages in order and store the five tables in ``store``'s schema.
 
+    ``model`` writes the outreach drafts; ``enrichment_backend`` judges the reviews (the rules by
+    default, or a registered model, whose failure stops the refresh before the enriched table is
+    replaced).
+
     ``stop_after`` names a stage after which to stop early (for staged runs and drills); a later
     full run picks up from the stored tables without cleanup. The drafts are computed once and
     kept in the session's checkpoint folder, so reading them again calls no model.
@@ -104,7 +109,7 @@ def full_refresh(
     if finished("customer_summary"):
         return RefreshResult(counts, None, None, tuple(done))
 
-    counts[ENRICHED] = store.write(ENRICHED, enrich_reviews(store.read(BRONZE_REVIEWS))).row_count
+    counts[ENRICHED] = store.write(ENRICHED, enrich_reviews(store.read(BRONZE_REVIEWS), backend=enrichment_backend)).row_count
     if finished("enrich_reviews"):
         return RefreshResult(counts, None, None, tuple(done))
 
