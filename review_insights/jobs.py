@@ -376,6 +376,20 @@ def _stream_gold(spark: SparkSession, data_dir: str, job: str, *, draft: bool):
     return stored
 
 
+def stream_daily_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily complaint share current from the enriched review stream."""
+    from review_insights import schemas
+    from review_insights.streaming.daily import current_daily, start_daily_review_sentiment
+    from review_insights.streaming.enrich import start_enrich_reviews
+
+    tables, checkpoints = _stream_run(spark, "stream_daily_review_sentiment")
+    enriched_dir = f"{tables}/reviews_enriched"
+    start_enrich_reviews(_review_stream(spark, data_dir), enriched_dir, f"{checkpoints}/enrich").awaitTermination()
+    enriched = spark.readStream.schema(schemas.ENRICHED_REVIEWS).parquet(enriched_dir)
+    start_daily_review_sentiment(enriched, tables, f"{checkpoints}/daily").awaitTermination()
+    return current_daily(spark, tables)
+
+
 def stream_customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gold rows current from the order and enriched-review streams."""
     return _stream_gold(spark, data_dir, "stream_customer_analytics", draft=False).current_gold()

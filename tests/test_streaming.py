@@ -138,3 +138,18 @@ def test_changelog_snapshots_and_replays(spark, scratch_dir):
     for batch in range(5):
         entries.append(batch, spark.createDataFrame([(batch,)], "v long"))
     assert sorted(r["v"] for r in entries.current(["v"]).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_streamed_daily_sentiment_equals_batch(spark, odd_feeds, scratch_dir):
+    from review_insights.operators.cleaning import daily_review_sentiment
+    from review_insights.streaming.daily import current_daily, start_daily_review_sentiment
+
+    review_feed = f"{scratch_dir}/reviews"
+    enriched_dir = f"{scratch_dir}/enriched"
+    for upto in (2, 4):
+        arrive(odd_feeds["review_parts"], review_feed, upto)
+        start_enrich_reviews(feeds.stream_reviews(spark, review_feed, max_files_per_trigger=1), enriched_dir, f"{scratch_dir}/ck_enrich").awaitTermination()
+        enriched = spark.readStream.schema(schemas.ENRICHED_REVIEWS).option("maxFilesPerTrigger", "1").parquet(enriched_dir)
+        start_daily_review_sentiment(enriched, f"{scratch_dir}/tables", f"{scratch_dir}/ck_daily").awaitTermination()
+    batch = daily_review_sentiment(enrichment.enrich_reviews(odd_feeds["reviews"].select(*schemas.REVIEWS.fieldNames())))
+    assert multiset(current_daily(spark, f"{scratch_dir}/tables")) == multiset(batch)
