@@ -147,11 +147,13 @@ class TableStore:
         change, as with ``CREATE OR REPLACE TABLE ... AS SELECT``)."""
         return self.write(table, self.spark.sql(query), overwrite_schema=overwrite_schema)
 
-    def write(self, table: str, df: DataFrame, *, overwrite_schema: bool = False, publish: bool = True) -> WriteResult:
+    def write(
+        self, table: str, df: DataFrame, *, overwrite_schema: bool = False, publish: bool = True, count: bool = True
+    ) -> WriteResult:
         """Replace ``table`` with ``df`` as a new version and return its row count.
 
         The count is read back from the Parquet footers of the written files, so it costs no
-        second pass over the data.
+        second pass over the data; with ``count=False`` it is skipped and reported as -1.
         """
         if not overwrite_schema:
             self.check_schema(table, df)
@@ -159,7 +161,7 @@ class TableStore:
         version = (versions[-1] + 1) if versions else 1
         path = f"{self.table_dir(table)}/v{version:010d}"
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.parquet(path).count() if count else -1
         # The write job has committed every file; only now does the version become visible.
         self._fs.create(self._Path(f"{path}/{_MARKER}"), False).close()
         if publish:

@@ -109,7 +109,7 @@ class Changelog:
         if self.has_batch(batch_id):
             return False
         stamped = changes.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        self._batches(self._generation(batch_id)).write(self._batch_table(batch_id), stamped, publish=False)
+        self._batches(self._generation(batch_id)).write(self._batch_table(batch_id), stamped, publish=False, count=False)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
         return True
@@ -121,7 +121,7 @@ class Changelog:
         if not newer:
             return covered
         last = newer[-1][0]
-        self._snapshots.write(self._snapshot_table(last), self._current_with_batch(), publish=False)
+        self._snapshots.write(self._snapshot_table(last), self._current_with_batch(), publish=False, count=False)
         return last
 
     # -- reading --------------------------------------------------------------------------------

@@ -179,7 +179,7 @@ def start_customer_analytics(
             previous = tables.current_top()
             candidates = previous.unionByName(qualifying).groupBy("customer_id").agg(F.max("negative_review_count").alias("negative_review_count"))
             five = candidates.orderBy(F.desc("negative_review_count"), "customer_id").limit(limit)
-            top.write("current", five)
+            top.write("current", five, count=False)
         if draft and not drafts.has_batch(batch_id):
             done = drafts.current(["customer_id"])
             if done is None:
