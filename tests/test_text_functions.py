@@ -144,3 +144,13 @@ def test_any_text_gets_labels_from_the_sets(spark, texts, labels):
         assert row["category"] in labels
         assert "\n" not in row["summary"] and "\r" not in row["summary"]
         assert len(row["summary"].split(" ")) <= tx.DEFAULT_SUMMARY_WORDS
+
+
+def test_prefixed_registration(spark):
+    names = tx.register_text_functions(spark, prefix="shop_")
+    assert names == ["shop_analyze_sentiment", "shop_classify_text", "shop_summarize_text"]
+    row = spark.sql(
+        "SELECT shop_analyze_sentiment('Rude agent.') AS s, shop_classify_text('Rude agent.', ARRAY('price', 'customer service')) AS c, "
+        "shop_summarize_text('One. Two.') AS m"
+    ).first()
+    assert (row["s"], row["c"], row["m"]) == ("negative", "customer service", "One.")
