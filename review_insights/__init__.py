@@ -9,6 +9,6 @@ Stages are plain ``DataFrame -> DataFrame`` functions:
 * ``operators.outreach``     prompts and drafted outreach emails
 * ``plans.refresh``          the full batch refresh that stores the five tables
 * ``streaming``              the same stages kept current from streaming feeds
+* ``jobs``                   one ready-to-run job per query over a data folder
 """
 
-__all__ = ["schemas"]
