@@ -251,3 +251,12 @@ def test_unhappy_lists_match_brute_force(spark):
     assert [n for n, _ in everyone] == sorted((n for n, _ in qualifying), reverse=True)
     top = [(r["negative_review_count"], r["customer_id"]) for r in jobs.unhappy_customers(spark, folder).collect()]
     assert top == qualifying[:5]
+
+
+def test_repeated_rows_never_change_the_distinct_estimate(spark):
+    orders = jobs.orders(spark, data_dir("odd"))
+    once = {r["product"]: r["approx_customers"] for r in approx.approx_customers_per_product(orders).collect()}
+    twice = {r["product"]: (r["approx_customers"], r["orders"]) for r in approx.approx_customers_per_product(orders.unionAll(orders)).collect()}
+    rows = {r["product"]: r["count"] for r in orders.groupBy("product").count().collect()}
+    assert {p: v[0] for p, v in twice.items()} == once
+    assert {p: v[1] for p, v in twice.items()} == {p: 2 * n for p, n in rows.items()}
