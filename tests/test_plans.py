@@ -66,3 +66,15 @@ def test_replace_from_query_changes_columns(spark, scratch_dir):
     store.replace_from_query("t", "SELECT CAST(id AS STRING) AS name, id * 2 AS doubled FROM numbers_for_replace")
     stored = store.read("t")
     assert stored.columns == ["name", "doubled"] and stored.count() == 4
+
+
+def test_sampling_judges_only_kept_rows(spark):
+    from review_insights.operators.sampling import sampled_sentiment_share
+
+    _, reviews = small_inputs(spark)
+    plan = plan_of(sampled_sentiment_share(reviews, 0.1))
+    sample_at = plan.find("xxhash64")
+    judge_at = plan.find("regexp_extract_all")
+    assert sample_at != -1 and judge_at != -1
+    # Parents print first: the sentiment projection sits above the sample filter.
+    assert judge_at < sample_at
