@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from review_insights.llm.near_duplicates import near_duplicates
+from review_insights.llm.packing import pack, token_pieces
+from review_insights.llm.storage import Workspace
+from review_insights.llm.token_store import read_documents, write_tokens
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def word_tokenizer() -> str:
+    """The vocabulary file of whole-word BPE pieces in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are at least 80% similar."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=2, percent=80)
+    return near_duplicates(_documents(spark, folder), words=2, percent=80)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' tokens packed into training sequences of 2048."""
+    return pack(token_pieces(_documents(spark, folder), word_tokenizer()))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' tokens written as compressed bit planes and read back."""
+    path = f"{Workspace(spark, 'token-store').path}/tokens"
+    write_tokens(_documents(spark, folder), path, word_tokenizer(), end_id=1)
+    return read_documents(spark, path)
