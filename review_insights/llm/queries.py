@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from review_insights.llm.line_quality import fit_field, judge_quality
 from review_insights.llm.near_duplicates import near_duplicates
 from review_insights.llm.packing import pack, token_pieces
 from review_insights.llm.storage import Workspace
 from review_insights.llm.token_store import read_documents, write_tokens
+from review_insights.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +39,20 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{Workspace(spark, 'token-store').path}/tokens"
     write_tokens(_documents(spark, folder), path, word_tokenizer(), end_id=1)
     return read_documents(spark, path)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned without the held-out ids."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = fit_toxicity(docs.join(labels, "doc_id").where(~held_out))
+    scored = score_toxicity(docs, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is worth keeping."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    return judge_quality(docs, fit_field(docs.join(labels, "doc_id"))).drop("text")
