@@ -13,6 +13,7 @@ from review_insights.llm.packing import pack, token_pieces
 from review_insights.llm.storage import Workspace
 from review_insights.llm.token_store import read_documents, write_tokens
 from review_insights.llm.toxicity import fit_toxicity, score_toxicity
+from review_insights.llm.vector_duplicates import linked_vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     return judge_quality(docs, fit_field(docs.join(labels, "doc_id"))).drop("text")
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with the same label and a cosine of at least 0.98, as links and components."""
+    return linked_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
