@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_insights.llm.language_model import score_texts
 from review_insights.llm.line_quality import fit_field, judge_quality
 from review_insights.llm.near_duplicates import near_duplicates
 from review_insights.llm.packing import pack, token_pieces
@@ -62,3 +63,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with the same label and a cosine of at least 0.98, as links and components."""
     return linked_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a language model that never saw the held-out ones."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)

@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 U64 = np.uint64
 _rng = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | U64(1)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_LOWER_BYTE_VALUES = _BYTE_VALUES[_LOWER]
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+_LOWER_BYTE_VALUES = _BYTE_VALUES[LOWER]
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
