@@ -11,6 +11,7 @@ from review_insights.llm.language_model import score_texts
 from review_insights.llm.line_quality import fit_field, judge_quality
 from review_insights.llm.near_duplicates import near_duplicates
 from review_insights.llm.packing import pack, token_pieces
+from review_insights.llm.secret_scan import KINDS, find_secrets, listed
 from review_insights.llm.storage import Workspace
 from review_insights.llm.token_store import read_documents, write_tokens
 from review_insights.llm.toxicity import fit_toxicity, score_toxicity
@@ -70,3 +71,13 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, as counts per known form and as spans."""
+    found = find_secrets(_documents(spark, folder).select("doc_id", "text"))
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    known = F.filter("secrets", lambda s: s["kind"] < KINDS.index("random"))
+    return found.select(
+        "doc_id", *(number(k).alias(f"n_{k}") for k in KINDS[:3]), F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
