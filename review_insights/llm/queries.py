@@ -11,6 +11,7 @@ from review_insights.llm.language_model import score_texts
 from review_insights.llm.line_quality import fit_field, judge_quality
 from review_insights.llm.near_duplicates import near_duplicates
 from review_insights.llm.packing import pack, token_pieces
+from review_insights.llm.piece_transducer import decode_pieces, encode_pieces
 from review_insights.llm.secret_scan import KINDS, find_secrets, listed
 from review_insights.llm.storage import Workspace
 from review_insights.llm.token_store import read_documents, write_tokens
@@ -81,3 +82,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *(number(k).alias(f"n_{k}") for k in KINDS[:3]), F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
     )
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again, as counts and checksums."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(_documents(spark, folder), model), model)
+    ids = F.array_join("pieces", " ")
+    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.crc32(ids.cast("binary")).alias("pieces_crc32"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))

@@ -9,6 +9,7 @@ whole. Either way the ids are those of the library.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -19,51 +20,35 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 1_000_000
 _SEPARATOR = "\x01"
 
+#: All ids in one array, and the count of each text or word.
+Ids = tuple[np.ndarray, np.ndarray]
 
-class Encoder:
-    """Encodes batches of texts; ``encode`` returns all ids in one array and the count of each text."""
 
-    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        one = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
-        self._by_word = one(" a\n b  c.") == one("a") + one("b") + one("c.") and len(one(_SEPARATOR)) == 1
-        self._separator_id = one(_SEPARATOR)[0] if self._by_word else None
-        self._remembered = remembered
+class WordCache:
+    """Puts the ids of texts together from those of their words, each distinct word encoded once.
+
+    ``split`` cuts a text into words and ``encode_words`` returns all ids of a list of distinct words in
+    one array and the count of each word. Once more than ``remembered`` words are held, they are
+    forgotten and learned anew.
+    """
+
+    def __init__(self, split: Callable[[bytes], list[bytes]], encode_words: Callable[[list[bytes]], Ids], remembered: int = REMEMBERED_WORDS):
+        self._split, self._encode_words, self._remembered = split, encode_words, remembered
         self._forget()
 
     def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
         self._counts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
-
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """One call for all words, with a separator that no word holds between them."""
-        if not words:
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        joined = f" {_SEPARATOR} ".join(w.decode() for w in words)
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(ids == self._separator_id)
-        if len(cuts) != len(words) - 1:
-            return self._encode_each([w.decode() for w in words])
-        return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            return self._encode_each([t.decode() for t in texts])
-        split = [t.split() for t in texts]
+    def encode(self, texts: list[bytes]) -> Ids:
+        split = [self._split(t) for t in texts]
         words = list(chain.from_iterable(split))
         if len(self._numbers) > self._remembered:
             self._forget()
         new = list(set(words).difference(self._numbers))
-        for i in range(0, len(new), 50_000):
-            part = new[i : i + 50_000]
-            ids, counts = self._encode_words(part)
-            self._numbers.update(zip(part, range(len(self._counts), len(self._counts) + len(part))))
+        if new:
+            ids, counts = self._encode_words(new)
+            self._numbers.update(zip(new, range(len(self._counts), len(self._counts) + len(new))))
             self._counts, self._ids = np.concatenate([self._counts, counts]), np.concatenate([self._ids, ids])
         numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
         counts = self._counts[numbers]
@@ -71,8 +56,35 @@ class Encoder:
         first = (np.cumsum(self._counts) - self._counts)[numbers]
         ids = self._ids[np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
         total = np.concatenate([[0], ends])
-        bounds = np.cumsum([0, *map(len, split)])
-        return ids, np.diff(total[bounds])
+        return ids, np.diff(total[np.cumsum([0, *map(len, split)])])
+
+
+class Encoder:
+    """Encodes batches of texts; ``encode`` returns all ids in one array and the count of each text."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_file(path)
+        one = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
+        by_word = one(" a\n b  c.") == one("a") + one("b") + one("c.") and len(one(_SEPARATOR)) == 1
+        self._separator_id = one(_SEPARATOR)[0] if by_word else None
+        self._words = WordCache(bytes.split, self._encode_words)
+
+    def _encode_each(self, texts: list[bytes]) -> Ids:
+        ids = [x.ids for x in self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _encode_words(self, words: list[bytes]) -> Ids:
+        """One call for all words, with a separator that no word holds between them."""
+        joined = f" {_SEPARATOR} ".join(w.decode() for w in words)
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.flatnonzero(ids == self._separator_id)
+        if len(cuts) != len(words) - 1:
+            return self._encode_each(words)
+        return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
+
+    def encode(self, texts: list[bytes]) -> Ids:
+        return self._words.encode(texts) if self._separator_id is not None else self._encode_each(texts)
 
 
 @lru_cache(maxsize=1)
