@@ -106,7 +106,7 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     work = Workspace(spark, "packing")
     order = [c for c in ("length", "doc_id", "piece") if c in pieces.columns]
-    ordered = pieces.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_position", F.monotonically_increasing_id())
+    ordered = work.store(pieces).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_position", F.monotonically_increasing_id())
     ordered = work.store(ordered).withColumn("_part", F.shiftright("_position", 33))
     runs = ordered.groupBy("length", "_part").agg(F.min("_position").alias("first"), F.count("*").alias("number"))
     counts: dict[int, int] = {}
