@@ -8,48 +8,67 @@ review form receives. The lists are parameters of the text functions; these are
 # Words that make a clause sound satisfied.
 POSITIVE_WORDS = (
     # English
-    "good", "great", "excellent", "love", "loved", "lovely", "perfect", "perfectly", "flawless",
-    "flawlessly", "sturdy", "solid", "well", "fast", "quick", "quickly", "early", "intact",
-    "accurate", "helpful", "friendly", "kind", "bargain", "cheaper", "worth", "recommend",
-    "happy", "satisfied", "amazing", "awesome", "best", "fantastic", "superb", "nice", "reliable",
-    "polite", "smooth", "brilliant", "pleased", "impressed", "durable",
+    "good", "great", "excellent", "love", "loved", "loves", "lovely", "like", "liked", "enjoy",
+    "enjoyed", "perfect", "perfectly", "flawless", "flawlessly", "sturdy", "solid", "well", "fast",
+    "quick", "quickly", "prompt", "promptly", "early", "intact", "accurate", "helpful", "friendly",
+    "kind", "polite", "courteous", "professional", "bargain", "affordable", "worth", "worthwhile",
+    "recommend", "recommended", "happy", "satisfied", "delighted", "thrilled", "pleased",
+    "impressed", "amazing", "awesome", "best", "better", "fantastic", "superb", "wonderful",
+    "nice", "reliable", "smooth", "brilliant", "durable", "comfortable", "elegant", "beautiful",
+    "gorgeous", "handy", "useful", "convenient", "works", "worked", "working", "praise", "thanks",
+    "thank", "outstanding", "exceptional", "terrific", "favorite", "favourite",
     # German
-    "gut", "super", "zufrieden", "bestens", "schnell", "schnelle", "freundlich", "toll",
-    "stimmen", "prima", "empfehlen",
+    "gut", "gute", "guter", "gutes", "super", "zufrieden", "bestens", "schnell", "schnelle",
+    "freundlich", "toll", "tolle", "prima", "klasse", "perfekt", "hervorragend", "ausgezeichnet",
+    "empfehlen", "empfehlenswert", "stabil", "hochwertig", "begeistert", "funktioniert",
+    "hilfsbereit",
     # Spanish
-    "excelente", "recomiendo", "rápido", "bien", "ayudó", "buen", "bueno", "enseguida",
-    "perfecto", "contento",
+    "excelente", "recomiendo", "rápido", "rápida", "bien", "ayudó", "buen", "bueno", "buena",
+    "enseguida", "perfecto", "perfecta", "contento", "contenta", "encanta", "fantástico",
+    "maravilloso", "útil", "amable", "funciona", "satisfecho", "satisfecha",
     # French
-    "solide", "ravi", "rapide", "soigné", "réactif", "bon", "parfait", "excellent", "content",
+    "solide", "ravi", "ravie", "rapide", "soigné", "réactif", "bon", "bonne", "parfait",
+    "parfaite", "content", "contente", "recommande", "magnifique", "formidable", "utile",
+    "aimable", "fonctionne", "satisfait", "satisfaite", "adore", "super",
 )
 
 # Words that make a clause sound like a complaint.
 NEGATIVE_WORDS = (
     # English
-    "bad", "poor", "terrible", "awful", "horrible", "worst", "broke", "broken", "cracked",
-    "defective", "damaged", "disappointed", "disappointing", "rude", "useless", "unhelpful",
-    "flimsy", "wobbles", "wobbly", "shoddy", "rattles", "overheats", "snapped", "died", "dead",
-    "crushed", "scratched", "lost", "late", "wet", "missed", "never", "overpriced", "expensive",
-    "rip", "waiting", "failed", "fails", "faulty", "complaint", "complaints", "fuss", "problem",
-    "problems", "issue", "issues", "unhappy", "refused", "ignored", "circles", "slow", "cheap",
-    "nobody",
+    "bad", "poor", "poorly", "terrible", "awful", "horrible", "worst", "worse", "hate", "hated",
+    "hates", "dislike", "disliked", "broke", "broken", "breaks", "cracked", "defective", "defect",
+    "damaged", "disappointed", "disappointing", "disappointment", "rude", "useless", "worthless",
+    "unhelpful", "incompetent", "flimsy", "shoddy", "wobbly", "wobbles", "rattles", "overheats",
+    "snapped", "died", "dead", "crushed", "scratched", "dented", "torn", "stained", "lost",
+    "missing", "late", "delayed", "delay", "overpriced", "expensive", "scam", "fraud", "junk",
+    "trash", "garbage", "rubbish", "waste", "wasted", "failed", "fails", "failure", "faulty",
+    "malfunction", "malfunctioned", "complaint", "complaints", "complain", "fuss", "problem",
+    "problems", "trouble", "issue", "issues", "unhappy", "unacceptable", "refused", "ignored",
+    "slow", "annoying", "annoyed", "frustrating", "frustrated", "uncomfortable", "unreliable",
+    "ugly", "cheaply", "regret", "avoid", "nightmare", "disgusted", "angry", "rip", "ripped",
+    "leaks", "leaked", "leaking", "wrong",
     # German
-    "kaputt", "beschädigt", "nie", "teuer", "schlecht", "defekt", "enttäuscht",
+    "kaputt", "beschädigt", "teuer", "schlecht", "schlechte", "defekt", "enttäuscht",
+    "enttäuschend", "mangelhaft", "unfreundlich", "nutzlos", "unbrauchbar", "verspätet",
+    "ärgerlich", "schrott", "kratzer", "furchtbar", "schrecklich",
     # Spanish
-    "rompió", "tardó", "pésima", "pésimo", "caro", "roto", "malo", "mala",
+    "rompió", "roto", "rota", "tardó", "pésima", "pésimo", "caro", "cara", "malo", "mala",
+    "defectuoso", "dañado", "decepcionado", "decepcionante", "inútil", "horrible", "terrible",
+    "basura", "estafa", "grosero",
     # French
-    "panne", "retard", "abîmé", "jamais", "cher", "cassé", "mauvais", "déçu",
+    "panne", "retard", "abîmé", "cher", "chère", "cassé", "cassée", "mauvais", "mauvaise", "déçu",
+    "déçue", "décevant", "défectueux", "inutile", "nul", "nulle", "horrible", "arnaque", "impoli",
 )
 
 # Two-word phrases that carry sentiment although neither word does on its own.
-POSITIVE_PHRASES = ("on time", "in minutes", "no problem", "as promised", "pünktlich geliefert", "a tiempo", "à l'heure")
-NEGATIVE_PHRASES = ("went up", "a month", "took weeks", "took forever", "rip off", "hung up", "in circles", "never arrived", "zu spät", "muy tarde")
+POSITIVE_PHRASES = ("on time", "as promised", "as expected", "five stars", "a tiempo", "à l'heure", "rechtzeitig geliefert")
+NEGATIVE_PHRASES = ("never arrived", "never came", "not arrived", "took weeks", "took forever", "too late", "falls apart", "fell apart", "one star", "no reply", "no response", "zu spät", "muy tarde", "trop tard")
 
-# Words that flip the polarity of a sentiment word up to two tokens after them.
+# Words that flip the polarity of a sentiment word up to three tokens after them.
 NEGATORS = (
-    "not", "no", "never", "without", "don't", "doesn't", "didn't", "isn't", "wasn't", "won't",
-    "can't", "nothing", "nicht", "kein", "keine", "ohne", "nie", "sin", "ni", "pas", "sans",
-    "jamais",
+    "not", "no", "never", "without", "hardly", "barely", "cannot", "nothing", "nobody", "stopped", "stops", "quit",
+    "don't", "doesn't", "didn't", "isn't", "aren't", "wasn't", "weren't", "won't", "wouldn't", "can't", "couldn't", "shouldn't", "haven't", "hasn't",
+    "nicht", "kein", "keine", "keinen", "ohne", "nie", "niemals", "no", "nunca", "sin", "ni", "pas", "sans", "jamais",
 )
 
 # Keywords for review topics, keyed by a word that can appear in a topic label. A label's

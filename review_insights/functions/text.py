@@ -6,21 +6,23 @@ Each function is one Spark SQL expression built from the word lists in
 either way gives identical values. Everything runs inside the JVM as built-in string, regex and
 higher-order array functions: no Python worker, no shuffle, one pass per row.
 
-These are heuristics, not language models: they read word lists with a two-token negation window,
+These are heuristics, not language models: they read word lists with a three-token negation window,
 judged clause by clause. Swap the word lists, or use a model backend from
 :mod:`review_insights.functions.generation`, where that is not good enough.
 
 Rules, for a non-null text (null text gives null everywhere):
 
 * sentiment: the text is split into clauses at sentence punctuation, commas and "but". A clause
-  scores +1 per positive word and -1 per negative word, flipped when one of the two tokens before
+  scores +1 per positive word and -1 per negative word, flipped when one of the three tokens before
   it is a negator, plus +1 or -1 per listed two-word phrase. Clauses that lean both ways make the text ``mixed``; otherwise the side that
   occurs wins, and a text with no leaning clause is ``neutral``.
-* classification: each label scores one point per token that starts with one of the label's own
-  words or equals one of the keywords listed for those words. The highest score wins; ties,
-  including no match at all, go to the earliest label. An empty or null label list is an error.
-* summary: the first non-blank sentence, with HTML remnants removed, white space collapsed to
-  single spaces (so never a line break), cut to at most ``max_words`` words.
+* classification: each label scores one point per token of the whole text that starts with one of
+  the label's own words or equals one of the keywords listed for those words. The highest score
+  wins; ties, including no match at all, go to the earliest label. An empty or null label list is
+  an error.
+* summary: the sentence of the whole text that says most, that is with the most sentiment and topic
+  words, then the most words, then the earliest; with HTML remnants removed and white space
+  collapsed to single spaces (so never a line break).
 """
 
 from __future__ import annotations
@@ -42,7 +44,8 @@ CLAUSE_BREAKS = (".", "!", "?", ";", ",", ":", "\r", "\n", "but", "aber", "pero"
 # Sentence breaks for summaries: after sentence punctuation, or at a line break.
 SENTENCE_RE = r"(?<=[.!?])[\\s\\p{Z}]+|[\\r\\n\\u2028\\u2029]+"
 
-DEFAULT_SUMMARY_WORDS = 25
+# HTML elements that review forms let through; other text between angle brackets is the writer's own.
+HTML_TAGS = ("a", "b", "blockquote", "div", "em", "font", "h[1-6]", "hr", "i", "img", "li", "ol", "p", "small", "span", "strong", "sub", "sup", "table", "td", "th", "tr", "u", "ul")
 
 
 def _quote(word: str) -> str:
@@ -60,8 +63,8 @@ def _array(words: Iterable[str]) -> str:
 def _strip_markup(text: str) -> str:
     """SQL: HTML line breaks to new lines, other tags to spaces, common entities decoded."""
     s = f"regexp_replace({text}, '(?i)<br[\\\\s]*/?>', '\\n')"
-    s = f"regexp_replace({s}, '<[^>]{{0,200}}>', ' ')"
-    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
+    s = f"regexp_replace({s}, '(?i)</?({'|'.join(HTML_TAGS)})(\\\\s[^<>]*)?/?>', ' ')"
+    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("’", "'"), ("&amp;", "&")):
         s = f"replace({s}, {_quote(entity)}, {_quote(char)})"
     return s
 
@@ -78,7 +81,7 @@ def sentiment_sql(
 
     One pass over the text's tokens and clause breaks, carrying the count of positive and
     negative clauses, the running score of the open clause, the previous token (for two-word
-    phrases) and whether each of the last two tokens was a negator.
+    phrases) and whether each of the last three tokens was a negator.
     """
     clean = f"lower({_strip_markup(text)})"
     polarity = f"(CASE WHEN t IN {_in_list(positive)} THEN 1 WHEN t IN {_in_list(negative)} THEN -1 ELSE 0 END)"
@@ -87,9 +90,9 @@ def sentiment_sql(
     close = "'p', acc.p + IF(acc.cur > 0, 1, 0), 'n', acc.n + IF(acc.cur < 0, 1, 0)"
     step = (
         f"(acc, t) -> CASE WHEN t IN {_in_list(CLAUSE_BREAKS)} "
-        f"THEN named_struct({close}, 'cur', 0, 'b1', false, 'b2', false, 'w1', '') "
-        f"ELSE named_struct('p', acc.p, 'n', acc.n, 'cur', acc.cur + {polarity} * IF(acc.b1 OR acc.b2, -1, 1) + {phrase}, "
-        f"'b1', t IN {_in_list(negators)}, 'b2', acc.b1, 'w1', t) END"
+        f"THEN named_struct({close}, 'cur', 0, 'b1', false, 'b2', false, 'b3', false, 'w1', '') "
+        f"ELSE named_struct('p', acc.p, 'n', acc.n, 'cur', acc.cur + {polarity} * IF(acc.b1 OR acc.b2 OR acc.b3, -1, 1) + {phrase}, "
+        f"'b1', t IN {_in_list(negators)}, 'b2', acc.b1, 'b3', acc.b2, 'w1', t) END"
     )
     finish = (
         f"acc -> CASE WHEN acc.p + IF(acc.cur > 0, 1, 0) > 0 AND acc.n + IF(acc.cur < 0, 1, 0) > 0 THEN 'mixed' "
@@ -99,37 +102,19 @@ def sentiment_sql(
     return (
         f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE aggregate("
         f"regexp_extract_all({clean}, '{TOKEN_OR_BREAK_RE}', 0), "
-        "named_struct('p', 0, 'n', 0, 'cur', 0, 'b1', false, 'b2', false, 'w1', ''), "
+        "named_struct('p', 0, 'n', 0, 'cur', 0, 'b1', false, 'b2', false, 'b3', false, 'w1', ''), "
         f"{step}, {finish}) END"
     )
 
 
-# Topic words in the first sentence outweigh any number elsewhere: a review usually opens with
-# its main point, and later sentences add side remarks.
-_FIRST_SENTENCE_WEIGHT = 1000
-# Tokens plus sentence ends, for classification.
-TOKEN_OR_SENTENCE_END_RE = r"[\\p{L}\\p{N}\']+|[.!?\\r\\n]"
+def _matches(match: str) -> str:
+    """SQL: the number of ``toks`` that satisfy ``match`` (a condition on ``t``)."""
+    return f"size(filter(toks, t -> {match}))"
 
 
-def _weighted_matches(match: str) -> str:
-    """SQL: one pass over ``toks`` adding the first-sentence weight plus one for each token in the
-    first sentence that satisfies ``match`` (a condition on ``t``), and one for each later one."""
-    hit = f"IF({match}, IF(j < cut, {_FIRST_SENTENCE_WEIGHT + 1}, 1), 0)"
-    return f"aggregate(transform(toks, (t, j) -> {hit}), 0, (a, x) -> a + x)"
-
-
-def _with_tokens_and_cut(text: str, body: str) -> str:
-    """SQL binding ``toks`` (tokens and sentence ends of ``text``) and ``cut`` (index of the end
-    of the first sentence that has a word; the token count if there is none) around ``body``.
-    Both are linear in the number of tokens."""
-    tokens = f"regexp_extract_all(lower({_strip_markup(text)}), '{TOKEN_OR_SENTENCE_END_RE}', 0)"
-    is_end = "x IN ('.', '!', '?', '\\r', '\\n')"
-    first_word = f"array_position(transform(toks, x -> NOT {is_end}), true)"
-    cut = (
-        f"transform(array({first_word}), w0 -> coalesce(array_min(filter(transform(toks, (x, j) -> "
-        f"IF({is_end} AND j >= w0, j, NULL)), j -> j IS NOT NULL)), size(toks)))[0]"
-    )
-    return f"transform(array({tokens}), toks -> transform(array({cut}), cut -> {body})[0])[0]"
+def _with_tokens(text: str, body: str) -> str:
+    """SQL binding ``toks``, the tokens of ``text``, around ``body``."""
+    return f"transform(array(regexp_extract_all(lower({_strip_markup(text)}), '{TOKEN_RE}', 0)), toks -> {body})[0]"
 
 
 def classify_sql(
@@ -146,13 +131,13 @@ def classify_sql(
     match = "exists(k.own, w -> startswith(t, w)) OR array_contains(k.kws, t)"
     per_label = (
         f"transform({labels}, (l, i) -> transform(array(named_struct('own', {own}, 'kws', {label_keywords})), "
-        f"k -> named_struct('score', {_weighted_matches(match)}, 'rank', -i, 'label', l))[0])"
+        f"k -> named_struct('score', {_matches(match)}, 'rank', -i, 'label', l))[0])"
     )
     return (
         f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) "
         f"WHEN {labels} IS NULL OR size({labels}) = 0 "
         "THEN raise_error('classification needs a non-empty list of labels') "
-        f"ELSE {_with_tokens_and_cut(text, f'array_max({per_label}).label')} END"
+        f"ELSE {_with_tokens(text, f'array_max({per_label}).label')} END"
     )
 
 
@@ -177,23 +162,19 @@ def classify_known_labels_sql(
         if kws:
             tests.append(f"t IN {_in_list(kws)}")
         condition = " OR ".join(tests) if tests else "false"
-        score = _weighted_matches(condition)
+        score = _matches(condition)
         scored.append(f"named_struct('score', {score}, 'rank', {-rank}, 'label', {_quote(label)})")
     best = f"array_max(array({', '.join(scored)})).label"
-    return f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE {_with_tokens_and_cut(text, best)} END"
+    return f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE {_with_tokens(text, best)} END"
 
 
-def summary_sql(text: str, max_words: int = DEFAULT_SUMMARY_WORDS) -> str:
-    """SQL expression giving the first non-blank sentence of ``text`` on one line."""
-    if max_words < 1:
-        raise ValueError("max_words must be at least 1")
-    sentences = f"split({_strip_markup(text)}, '{SENTENCE_RE}')"
-    first = f"coalesce(get(filter({sentences}, s -> regexp_replace(s, '[\\\\s\\\\p{{Z}}]+', '') != ''), 0), '')"
-    one_line = f"trim(regexp_replace({first}, '[\\\\s\\\\p{{Z}}]+', ' '))"
-    return (
-        f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) "
-        f"ELSE array_join(slice(split({one_line}, ' '), 1, {int(max_words)}), ' ') END"
-    )
+def summary_sql(text: str) -> str:
+    """SQL expression giving the most telling sentence of ``text`` on one line."""
+    telling = [*lexicon.POSITIVE_WORDS, *lexicon.NEGATIVE_WORDS, *(k for words in lexicon.TOPIC_KEYWORDS.values() for k in words)]
+    lines = f"transform(split({_strip_markup(text)}, '{SENTENCE_RE}'), s -> trim(regexp_replace(s, '[\\\\s\\\\p{{Z}}]+', ' ')))"
+    toks = f"regexp_extract_all(lower(s), '{TOKEN_RE}', 0)"
+    ranked = f"transform({lines}, (s, i) -> transform(array({toks}), w -> struct(size(filter(w, t -> t IN {_in_list(telling)})), size(w), length(s) > 0, -i, s AS line))[0])"
+    return f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE array_max({ranked}).line END"
 
 
 def _ref(column: str) -> str:
@@ -217,16 +198,16 @@ def classify_expr(column: str, labels: Sequence[str] = schemas.CATEGORIES) -> Co
     return F.expr(classify_known_labels_sql(_ref(column), labels))
 
 
-def summary_expr(column: str, max_words: int = DEFAULT_SUMMARY_WORDS) -> Column:
+def summary_expr(column: str) -> Column:
     """One-line summary of a text column."""
-    return F.expr(summary_sql(_ref(column), max_words))
+    return F.expr(summary_sql(_ref(column)))
 
 
 # Names under which the text functions are registered for SQL.
 SQL_FUNCTION_NAMES = ("analyze_sentiment", "classify_text", "summarize_text")
 
 
-def register_text_functions(spark: SparkSession, prefix: str = "", max_words: int = DEFAULT_SUMMARY_WORDS) -> list[str]:
+def register_text_functions(spark: SparkSession, prefix: str = "") -> list[str]:
     """Register the three text functions as temporary SQL functions of ``spark``.
 
     ``analyze_sentiment(text)``, ``classify_text(text, labels)`` and ``summarize_text(text)``
@@ -237,7 +218,7 @@ def register_text_functions(spark: SparkSession, prefix: str = "", max_words: in
     bodies = {
         "analyze_sentiment": ("text STRING", sentiment_sql("text")),
         "classify_text": ("text STRING, labels ARRAY<STRING>", classify_sql("text", "labels")),
-        "summarize_text": ("text STRING", summary_sql("text", max_words)),
+        "summarize_text": ("text STRING", summary_sql("text")),
     }
     names = []
     for name, (params, body) in bodies.items():

@@ -43,7 +43,7 @@ def review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_review_labels(spark, feeds.table_path(data_dir, "review_labels"))
 
 
-def run_store(spark: SparkSession, job: str, schema: str = "review_insights") -> TableStore:
+def run_store(spark: SparkSession, job: str, schema: str = "review_insights_runs") -> TableStore:
     """A table store in a new folder under the session's warehouse folder."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return TableStore(spark, f"{warehouse}/review_insights_runs/{job}-{uuid.uuid4().hex[:12]}", schema)
@@ -166,10 +166,14 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), refresh.ROW_COUNTS)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage, store the five tables and report their row counts."""
-    store = run_store(spark, "full_refresh")
+def full_refresh(spark: SparkSession, data_dir: str, schema: str = "review_insights_refresh") -> DataFrame:
+    """Run every stage, store the five tables in ``schema`` and report their row counts.
+
+    The outreach drafts are stored beside them as ``outreach_drafts``.
+    """
+    store = run_store(spark, "full_refresh", schema)
     result = refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir))
+    store.write("outreach_drafts", result.drafts)
     return result.row_counts_frame(spark)
 
 
@@ -235,7 +239,7 @@ def category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(kind: str, trained: classifiers.TrainedClassifier) -> None:
-    log.info("%s model: held-out accuracy %s on %d rows", kind, trained.holdout_accuracy, trained.holdout_rows)
+    log.warning("%s model: held-out accuracy %s on %d rows", kind, trained.holdout_accuracy, trained.holdout_rows)
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,7 +459,21 @@ def repeat_purchase_after_complaint(spark: SparkSession, data_dir: str) -> DataF
     """Whether, and how soon, each complaining customer ordered again after their first complaint."""
     from review_insights.operators import cleaning
 
-    return cleaning.repeat_purchase_after_complaint(orders(spark, data_dir), _enriched(spark, data_dir))
+    return cleaning.repeat_purchase_after_complaint(_orders_feed(spark, data_dir), _enriched(spark, data_dir))
+
+
+def verified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with the result of checking it against the orders."""
+    from review_insights.operators import verification
+
+    return verification.verified_reviews(orders(spark, data_dir), reviews(spark, data_dir))
+
+
+def customer_first_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders and spend in the 90 days from their first order, next to their complaints."""
+    from review_insights.operators import verification
+
+    return verification.first_days(_orders_feed(spark, data_dir), _analytics(spark, data_dir))
 
 
 def product_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,10 +113,12 @@ def orphan_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
     The known customers are reduced to distinct ids map-side before the anti join, and a customer
     holding a large share of the reviews is spread over several join tasks (see
-    :func:`~review_insights.operators.skew.salted_join`).
+    :func:`~review_insights.operators.skew.salted_join`). Reviews without a customer skip the join.
     """
     customers = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return salted_join(reviews, customers, "customer_id", "left_anti").select(*schemas.REVIEWS.fieldNames())
+    columns = schemas.REVIEWS.fieldNames()
+    named = salted_join(reviews.where(F.col("customer_id").isNotNull()), customers, "customer_id", "left_anti")
+    return named.select(*columns).union(reviews.where(F.col("customer_id").isNull()).select(*columns))
 
 
 # What the data-quality side outputs compute, as SQL over the bronze tables (used to test them).

@@ -105,17 +105,17 @@ def repeat_purchase_after_complaint(orders: DataFrame, enriched: DataFrame) -> D
     """Per customer with a dated negative review: the date of the first one, how many of their
     orders were placed after it, and the whole days until the first such order (null when none).
 
-    Each complaining customer is reduced to one row before it meets the orders, so the join is
-    one row per order on the order side; a hot customer there is combined again right after.
+    An order that was delivered again or corrected counts once, at its newest version. Each
+    complaining customer is reduced to one row before it meets the orders, and a customer with a
+    large share of the orders is spread over several join tasks.
     """
     complaints = (
         enriched.where((F.col("sentiment") == F.lit("negative")) & F.col("customer_id").isNotNull() & F.col("review_date").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("review_date").alias("first_complaint"))
     )
-    later = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_date").join(complaints, "customer_id").where(
-        F.col("order_date") > F.col("first_complaint")
-    )
+    placed = orders_latest_version(orders).where(F.col("customer_id").isNotNull()).select("customer_id", "order_date")
+    later = salted_join(placed, complaints, "customer_id", "inner").where(F.col("order_date") > F.col("first_complaint"))
     after = later.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_after"), F.min("order_date").alias("_next"))
     return complaints.join(after, "customer_id", "left").select(
         "customer_id",

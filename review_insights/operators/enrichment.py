@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from review_insights import schemas
 from review_insights.functions.generation import generate
-from review_insights.functions.text import DEFAULT_SUMMARY_WORDS, classify_expr, sentiment_expr, summary_expr
+from review_insights.functions.text import classify_expr, sentiment_expr, summary_expr
 from review_insights.operators.skew import salted_join
 
 # The rule-based backend; any other backend name is a model from the generation registry.
@@ -24,6 +24,10 @@ CATEGORY_INSTRUCTION = "Which one of these topics fits this customer review best
 SUMMARY_INSTRUCTION = "Summarize this customer review in one short line.\n\nReview:\n"
 
 
+# Inputs of at least this size per task slot are left as their scan splits them.
+PARTITION_BYTES = 128 << 20
+
+
 def spread_for_text_work(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots before CPU-heavy text functions.
 
@@ -35,15 +39,13 @@ def spread_for_text_work(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))  # an estimate; runs nothing
+    return df if size >= slots * PARTITION_BYTES else df.repartition(slots)
 
 
 def enrich_reviews(
     reviews: DataFrame,
     labels: Sequence[str] = schemas.CATEGORIES,
-    max_words: int = DEFAULT_SUMMARY_WORDS,
     text_column: str = "review_text",
     backend: str = RULES,
     batch_size: int = 16,
@@ -57,18 +59,18 @@ def enrich_reviews(
     answers are mapped onto the label sets, and any failed or unusable answer fails the job.
     """
     if backend != RULES:
-        return _enrich_with_model(reviews, labels, max_words, text_column, backend, batch_size)
+        return _enrich_with_model(reviews, labels, text_column, backend, batch_size)
     return spread_for_text_work(reviews).withColumns(
         {
             "sentiment": sentiment_expr(text_column),
             "category": classify_expr(text_column, labels),
-            "review_summary": summary_expr(text_column, max_words),
+            "review_summary": summary_expr(text_column),
         }
     )
 
 
 def _enrich_with_model(
-    reviews: DataFrame, labels: Sequence[str], max_words: int, text_column: str, model: str, batch_size: int
+    reviews: DataFrame, labels: Sequence[str], text_column: str, model: str, batch_size: int
 ) -> DataFrame:
     labels = list(labels)
     if not labels:
@@ -90,7 +92,7 @@ def _enrich_with_model(
         "_text",
         F.col("_s.response").alias("sentiment"),
         F.col("_c.response").alias("category"),
-        F.array_join(F.slice(F.split(one_line, " "), 1, max_words), " ").alias("review_summary"),
+        one_line.alias("review_summary"),
     )
     # A text repeated across a large share of the reviews (a template, or empty text) is spread
     # over several join tasks.

@@ -19,7 +19,7 @@ _SALT = "_salt"
 SUPPORTED = ("inner", "left", "left_outer", "left_semi", "left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, min_rows: int = 10_000) -> list:
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, min_rows: int = 1) -> list:
     """Non-null values of ``key`` holding at least ``fraction`` of the rows of ``df`` (and at least
     ``min_rows`` rows); at most ``1 / fraction`` values, read back as a small list."""
     if not 0.0 < fraction <= 1.0:
@@ -30,7 +30,7 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, min_rows: int = 10
     return [row[0] for row in counts.where(F.col("_rows") >= threshold).select(key).collect()]
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, buckets: int = 32, fraction: float = 0.01, min_rows: int = 10_000) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, buckets: int = 32, fraction: float = 0.01, min_rows: int = 1) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``left`` spread over ``buckets`` tasks."""
     if how not in SUPPORTED:
         raise ValueError(f"salted joins support {', '.join(SUPPORTED)}, not {how!r}")

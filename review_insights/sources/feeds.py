@@ -56,5 +56,5 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def feed_glob(data_dir: str, table: str) -> str:
-    """A glob that a file stream source can watch for the given table's files."""
-    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+    """A glob that a file stream source can watch for exactly the given table's file or folder."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"

@@ -105,8 +105,12 @@ class Changelog:
 
     def append(self, batch_id: int, changes: DataFrame) -> bool:
         """Store ``changes`` as batch ``batch_id`` unless that batch is already stored, then
-        compact when a generation is complete. Returns whether the batch was written."""
+        compact when a generation is complete. Returns whether the batch was written.
+
+        A batch that is stored already is still computed: a restarted stream commits the state of
+        the batch it repeats only if the batch has been read."""
         if self.has_batch(batch_id):
+            changes.write.format("noop").mode("overwrite").save()
             return False
         stamped = changes.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
         self._batches(self._generation(batch_id)).write(self._batch_table(batch_id), stamped, publish=False, count=False)

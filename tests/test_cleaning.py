@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from review_insights import jobs, schemas
-from review_insights.operators import cleaning
+from review_insights.operators import cleaning, verification
 
 from .conftest import data_dir
 from .test_data_queries import assert_same, duck
@@ -98,13 +98,15 @@ def test_product_trend_adds_up(spark):
 def test_repeat_purchase_after_complaint(spark):
     orders = spark.createDataFrame(
         [
-            ("o1", "a", "p", ts(1), 1.0),
-            ("o2", "a", "p", ts(10), 1.0),
-            ("o3", "a", "p", ts(12), 1.0),
-            ("o4", "b", "p", ts(2), 1.0),
-            ("o5", None, "p", ts(20), 1.0),
+            ("o1", "a", "p", ts(1), 1.0, ts(1)),
+            ("o2", "a", "p", ts(10), 1.0, ts(10)),
+            ("o2", "a", "p", ts(10), 2.0, ts(13)),
+            ("o3", "a", "p", ts(12), 1.0, ts(12)),
+            ("o3", "a", "p", ts(12), 1.0, ts(12)),
+            ("o4", "b", "p", ts(2), 1.0, ts(2)),
+            ("o5", None, "p", ts(20), 1.0, ts(20)),
         ],
-        schemas.ORDERS,
+        schemas.ORDERS_FEED,
     )
     enriched = spark.createDataFrame(
         [
@@ -120,3 +122,20 @@ def test_repeat_purchase_after_complaint(spark):
     )
     got = {r["customer_id"]: (r["orders_after"], r["days_to_next_order"]) for r in cleaning.repeat_purchase_after_complaint(orders, enriched).collect()}
     assert got == {"a": (2, 5), "b": (0, None), "c": (0, None)}
+
+
+def test_reviews_are_checked_against_one_order_row(spark):
+    orders = spark.createDataFrame([("o1", "a", "lamp", None, 1.0), ("o1", "b", "desk", None, 1.0), ("o1", "a", "lamp", None, 2.0)], schemas.ORDERS)
+    given = [(" O1", "A ", "Lamp"), ("o1", "a", "desk"), ("o1", "c", "lamp"), ("o1", None, None), ("o2", "a", "lamp"), (None, "a", "lamp")]
+    reviews = spark.createDataFrame([(*g, str(i), None) for i, g in enumerate(given)], schemas.REVIEWS)
+    got = {int(r["review_text"]): r["purchase_check"] for r in verification.verified_reviews(orders, reviews).collect()}
+    assert [got[i] for i in range(6)] == ["verified", "other product", "other customer", "other customer", "unknown order", "unknown order"]
+
+
+def test_first_days_end_after_90_days(spark):
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    rows = [("o1", "a", "p", day(0), 1.005, day(0)), ("o2", "a", "p", day(89), 2.0, day(89)), ("o2", "a", "p", day(89), 3.0, day(95)), ("o3", "a", "p", day(90), 9.0, day(90)),
+            (None, "a", "p", day(5), 1.0, day(5)), ("o4", "b", "p", day(1), None, day(1))]
+    gold = spark.createDataFrame([("a", 4)], "customer_id string, negative_review_count long")
+    got = {r["customer_id"]: tuple(r)[2:] for r in verification.first_days(spark.createDataFrame(rows, schemas.ORDERS_FEED), gold).collect()}
+    assert got == {"a": (2, 5.01, 4), "b": (1, None, 0)}
