@@ -16,8 +16,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words a worker remembers; further ones are encoded anew for each batch.
-REMEMBERED_WORDS = 1_000_000
+#: Words a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 600_000
 _SEPARATOR = "\x01"
 
 #: All ids in one array, and the count of each text or word.
