@@ -3,14 +3,16 @@
 Encoding a word costs far more than looking it up, and corpora repeat their words. If the
 vocabulary drops white space, so that words can't influence each other, each distinct word is
 encoded once per worker and texts are put together from the stored ids; otherwise texts are encoded
-whole. Either way the ids are those of the library.
+whole. If it also ignores case and cuts words at punctuation, forms that differ in these share one
+entry. Either way the ids are those of the library.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -24,6 +26,18 @@ _SEPARATOR = "\x01"
 Ids = tuple[np.ndarray, np.ndarray]
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` lists those without ids yet."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordCache:
     """Puts the ids of texts together from those of their words, each distinct word encoded once.
 
@@ -37,20 +51,18 @@ class WordCache:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
+        self._numbers = _Numbers()
         self._counts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: list[bytes]) -> Ids:
         split = [self._split(t) for t in texts]
-        words = list(chain.from_iterable(split))
-        if len(self._numbers) > self._remembered:
+        if len(self._numbers) > self._remembered or self._numbers.new:  # words still new: their encoding failed
             self._forget()
-        new = list(set(words).difference(self._numbers))
-        if new:
-            ids, counts = self._encode_words(new)
-            self._numbers.update(zip(new, range(len(self._counts), len(self._counts) + len(new))))
+        numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        if self._numbers.new:
+            ids, counts = self._encode_words(self._numbers.new)
             self._counts, self._ids = np.concatenate([self._counts, counts]), np.concatenate([self._ids, ids])
-        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+            self._numbers.new = []
         counts = self._counts[numbers]
         ends = np.cumsum(counts)
         first = (np.cumsum(self._counts) - self._counts)[numbers]
@@ -59,6 +71,18 @@ class WordCache:
         return ids, np.diff(total[np.cumsum([0, *map(len, split)])])
 
 
+#: ASCII punctuation that closes a word, after a letter or digit.
+_CLOSING = re.compile(rb"[!-/:-@\[-`{-~](?<=[A-Za-z0-9].)[!-/:-@\[-`{-~]*(?![^ \t-\r])")
+
+
+def _plain_words(text: bytes, exceptions: list[bytes]) -> list[bytes]:
+    """The words in lower case, closing punctuation apart; as they are if the text holds an exception."""
+    lower = text.lower()
+    if any(e in lower for e in exceptions):
+        return text.split()
+    return _CLOSING.sub(rb" \g<0>", lower).split()
+
+
 class Encoder:
     """Encodes batches of texts; ``encode`` returns all ids in one array and the count of each text."""
 
@@ -68,7 +92,10 @@ class Encoder:
         one = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
         by_word = one(" a\n b  c.") == one("a") + one("b") + one("c.") and len(one(_SEPARATOR)) == 1
         self._separator_id = one(_SEPARATOR)[0] if by_word else None
-        self._words = WordCache(bytes.split, self._encode_words)
+        plain = one("Word's.)") == one("word's") + one(".)") and one("B2!") == one("b2") + one("!")
+        # Combining marks (U+0300 to U+036F) may join with a letter of one case alone, or with punctuation.
+        exceptions = [b"\xcc", b"\xcd", *(t.content.encode().lower() for t in self._tokenizer.get_added_tokens_decoder().values())]
+        self._words = WordCache(partial(_plain_words, exceptions=exceptions) if plain else bytes.split, self._encode_words)
 
     def _encode_each(self, texts: list[bytes]) -> Ids:
         ids = [x.ids for x in self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
