@@ -9,6 +9,7 @@ one path through the composition with an input is finite, and it is the shortest
 paths to all positions extend each other, one pass from left to right finds it.
 
 No piece runs over the start of a word, so words are composed one by one and each distinct word once.
+Closing punctuation is a word of its own if the model has no piece that joins it to a letter or digit.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from review_insights.llm import textscan as ts
 from review_insights.llm.storage import ship_package
-from review_insights.llm.tokens import Ids, WordCache
+from review_insights.llm.tokens import CLOSING, Ids, WordCache
 
 MARK = "▁"
 _MARK_BYTES = MARK.encode()
@@ -46,7 +47,8 @@ class PieceTransducer:
         self._bytes = [model.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
         self._longest = max(map(len, self._ids))
         self._allowed: dict[tuple[str, str], bool] = {}
-        self._words = WordCache(re.compile(rb" +[^ ]*").findall, self._encode_words)
+        self._closing_apart = not any(re.search(rb"[A-Za-z0-9][!-/:-@\[-`{-~]", p.encode()) for p in self._ids)
+        self._words = WordCache(self._split, self._encode_words)
         surfaces = [b""] * len(model)
         for piece, i in self._ids.items():
             surfaces[i] = piece.replace(MARK, " ").encode()
@@ -55,6 +57,12 @@ class PieceTransducer:
         self._surface_sizes = np.array(list(map(len, surfaces)))
         self._surfaces = np.frombuffer(b"".join(surfaces), np.uint8)
 
+    def _split(self, text: bytes) -> list[bytes]:
+        """The words, each with the spaces before it."""
+        if not self._closing_apart or b"\0" in text:
+            return re.findall(rb" +[^ ]*", text)
+        return re.findall(rb" +[^ \0]*|[^ \0]+", CLOSING.sub(rb"\0\g<0>", text))
+
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best score first, ends in the two again."""
         parts, score = list(left + right), self._scores.get

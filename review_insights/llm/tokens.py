@@ -72,7 +72,7 @@ class WordCache:
 
 
 #: ASCII punctuation that closes a word, after a letter or digit.
-_CLOSING = re.compile(rb"[!-/:-@\[-`{-~](?<=[A-Za-z0-9].)[!-/:-@\[-`{-~]*(?![^ \t-\r])")
+CLOSING = re.compile(rb"[!-/:-@\[-`{-~](?<=[A-Za-z0-9].)[!-/:-@\[-`{-~]*(?![^ \t-\r])")
 
 
 def _plain_words(text: bytes, exceptions: list[bytes]) -> list[bytes]:
@@ -80,7 +80,7 @@ def _plain_words(text: bytes, exceptions: list[bytes]) -> list[bytes]:
     lower = text.lower()
     if any(e in lower for e in exceptions):
         return text.split()
-    return _CLOSING.sub(rb" \g<0>", lower).split()
+    return CLOSING.sub(rb" \g<0>", lower).split()
 
 
 class Encoder:
