@@ -151,9 +151,13 @@ def outreach_drafts(spark: SparkSession, data_dir: str, model: str = DEFAULT_MOD
     return outreach.draft_outreach(outreach.outreach_prompts(selection.unhappy_customers(_analytics(spark, data_dir))), model)
 
 
+def _audience_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outreach.spread_requests(outreach.outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))))
+
+
 def outreach_drafts_all(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """A drafted outreach email (or the reason it failed) for every unhappy customer."""
-    return outreach.draft_outreach(outreach.outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))), model)
+    return outreach.draft_outreach(_audience_prompts(spark, data_dir), model)
 
 
 # -- loading, refresh and table safety -----------------------------------------------------------
@@ -515,7 +519,7 @@ def query_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from review_insights.functions.generation import register_generation_functions
 
     register_generation_functions(spark)
-    outreach.outreach_prompts(selection.unhappy_customers_all(_analytics(spark, data_dir))).createOrReplaceTempView("outreach_prompts")
+    _audience_prompts(spark, data_dir).createOrReplaceTempView("outreach_prompts")
     return spark.sql(QUERY_MODEL_SQL)
 
 

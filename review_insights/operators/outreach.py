@@ -14,6 +14,9 @@ PROMPT_CLOSING = " negative reviews. Keep it under 100 words."
 
 DEFAULT_MODEL = "outreach-template"
 
+#: Tasks that ask the model at the same time when a whole audience is drafted.
+PARALLEL_REQUESTS = 32
+
 
 def outreach_prompts(customers: DataFrame) -> DataFrame:
     """One prompt per customer row. The id is inserted exactly as stored, with nothing escaped;
@@ -28,6 +31,15 @@ def outreach_prompts(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "negative_review_count", prompt.alias("prompt"))
 
 
+def spread_requests(prompts: DataFrame, parallel: int = PARALLEL_REQUESTS) -> DataFrame:
+    """Deal the prompts out to ``parallel`` tasks by customer, in no particular order.
+
+    A ranked audience is small in bytes, so Spark would merge it into one task, which would then make
+    all requests in turn.
+    """
+    return prompts.repartition(parallel, "customer_id")
+
+
 def draft_outreach(prompts: DataFrame, model: str = DEFAULT_MODEL, batch_size: int = 1) -> DataFrame:
     """Ask ``model`` for one email per prompt row.
 

@@ -4,9 +4,10 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from review_insights.functions.generation import generate
-from review_insights.operators.outreach import draft_outreach, outreach_prompts
+from review_insights.operators.outreach import draft_outreach, outreach_prompts, spread_requests
 
 
 class RecordingModel:
@@ -70,6 +71,14 @@ def test_one_request_per_customer_and_isolated_failures(spark, scratch_dir):
             assert row["response"] and row["error"] is None
 
 
+def test_an_audience_is_spread_over_tasks_with_one_request_each(spark, scratch_dir):
+    customers = spark.range(200).selectExpr("concat('C', id) AS customer_id", "2 + id % 5 AS negative_review_count").orderBy("negative_review_count")
+    prompts = spread_requests(outreach_prompts(customers), 8)
+    generated = prompts.select(F.spark_partition_id().alias("task"), generate("prompt", "recording", registry={"recording": RecordingFactory(scratch_dir)}).alias("g"))
+    assert len({r["task"] for r in generated.collect()}) == 8
+    assert len(glob.glob(os.path.join(scratch_dir, "*"))) == 200
+
+
 def test_unknown_model_fails_every_row_without_stopping(spark):
     customers = spark.createDataFrame([("a", 2), ("b", 3)], "customer_id string, negative_review_count bigint")
     rows = draft_outreach(outreach_prompts(customers), model="no-such-model").collect()
