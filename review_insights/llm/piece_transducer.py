@@ -30,6 +30,10 @@ from review_insights.llm.tokens import CLOSING, Ids, WordCache
 
 MARK = "▁"
 _MARK_BYTES = MARK.encode()
+#: Rows decoded at a time; the working arrays are many times larger than the ids.
+DECODED_ROWS = 250
+#: Pairs of neighbours a worker remembers before it starts afresh.
+REMEMBERED_PAIRS = 500_000
 
 
 class PieceTransducer:
@@ -101,6 +105,8 @@ class PieceTransducer:
         return path[::-1]
 
     def _encode_words(self, words: list[bytes]) -> Ids:
+        if len(self._allowed) > REMEMBERED_PAIRS:
+            self._allowed.clear()
         paths = [self.shortest_path(w.decode().replace(" ", MARK)) for w in words]
         return np.array([i for p in paths for i in p], np.uint32), np.array(list(map(len, paths)), np.int64)
 
@@ -134,9 +140,11 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Record
 
 def _decode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pieces = batch.column("pieces")
-        texts = transducer(model).decode(np.asarray(pieces.flatten()), np.asarray(pieces.value_lengths()))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([t.decode(errors="replace") for t in texts], pa.string())], names=[*batch.schema.names, "text"])
+        for start in range(0, len(batch), DECODED_ROWS):
+            part = batch.slice(start, DECODED_ROWS)
+            pieces = part.column("pieces")
+            texts = transducer(model).decode(np.asarray(pieces.flatten()), np.asarray(pieces.value_lengths()))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array([t.decode(errors="replace") for t in texts], pa.string())], names=[*part.schema.names, "text"])
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
