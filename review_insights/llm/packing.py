@@ -8,12 +8,12 @@ sweep goes on to the next larger gap until all are placed, opening sequences whe
 
 Lengths and gaps are whole numbers up to the window, and equal ones are interchangeable. So a sweep
 needs the number of pieces of each length only, and the steps run on a table bounded by the window,
-whatever the number of documents; the placing itself is two joins with it.
+whatever the number of documents; the placing itself is two joins with it. Only lengths and keys are
+sorted; the ids join their places at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,6 +27,10 @@ from review_insights.llm.storage import Workspace
 from review_insights.llm.tokens import encode_documents
 
 
+#: Pieces to a record batch, which bounds its bytes however long a text is.
+BATCH_PIECES = 4096
+
+
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in ts.blocks(batch.column("text")):
@@ -38,25 +42,29 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, window:
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = piece * window
             length = np.minimum(lengths[owner] - start, window)
-            data = memoryview(ids.astype("<u4").view(np.uint8))
-            begin = (bounds[owner] + start) * 4
-            crcs = [zlib.crc32(data[a:b]) for a, b in zip(begin.tolist(), (begin + 4 * length).tolist())]
+            ends = np.concatenate([[0], np.cumsum(length)])
             doc_ids = batch.column("doc_id")[block.rows].take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crcs, pa.int64())],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            for first in range(0, len(owner), BATCH_PIECES):
+                part = slice(first, min(first + BATCH_PIECES, len(owner)))
+                cuts = ends[part.start : part.stop + 1]
+                data = ids[cuts[0] : cuts[-1]].astype("<u4").tobytes()
+                offsets = ((cuts - cuts[0]) * 4).astype(np.int32)
+                content = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids[part], pa.array(piece[part], pa.int32()), pa.array(start[part]), pa.array(length[part]), content],
+                    names=["doc_id", "piece", "start", "length", "ids"],
+                )
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 2048) -> DataFrame:
     """The documents' token ids, each document closed by ``end_id``, cut into pieces of at most ``window``.
 
     Only longer documents are cut. A null or empty text has the end id alone. Returns ``doc_id, piece,
-    start, length, ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers).
+    start, length, ids``, the ids as little-endian unsigned 32-bit numbers.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, window=window)
-    return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def placements(counts: dict[int, int], window: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -105,8 +113,10 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     work = Workspace(spark, "packing")
-    order = [c for c in ("length", "doc_id", "piece") if c in pieces.columns]
-    ordered = work.store(pieces).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_position", F.monotonically_increasing_id())
+    columns = pieces.columns
+    pieces = work.store(pieces.withColumn("_piece", F.monotonically_increasing_id()))
+    order = [c for c in ("length", "doc_id", "piece") if c in columns] + ["_piece"]
+    ordered = pieces.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_position", F.monotonically_increasing_id())
     ordered = work.store(ordered).withColumn("_part", F.shiftright("_position", 33))
     runs = ordered.groupBy("length", "_part").agg(F.min("_position").alias("first"), F.count("*").alias("number"))
     counts: dict[int, int] = {}
@@ -119,8 +129,9 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     ranked = ordered.join(F.broadcast(shifts), ["length", "_part"]).withColumn("_rank", F.col("_position") + F.col("_shift"))
     placed = ranked.join(F.broadcast(steps.withColumnRenamed("length", "_length")), F.expr("length = _length AND _rank BETWEEN _from AND _to"))
     index = F.col("_rank") - F.col("_from")
-    return placed.select(
-        *pieces.columns,
+    places = placed.select(
+        "_piece",
         (F.col("_sequence") + F.floor(index / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + index % F.col("_each") * F.col("length")).alias("offset"),
     )
+    return pieces.join(places, "_piece").select(*columns, "sequence_id", "offset")

@@ -34,8 +34,9 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents' tokens packed into training sequences of 2048."""
-    return pack(token_pieces(_documents(spark, folder), word_tokenizer()))
+    """All documents' tokens packed into training sequences of 2048, each piece's ids as a checksum."""
+    packed = pack(token_pieces(_documents(spark, folder), word_tokenizer()))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
