@@ -15,10 +15,7 @@ from review_insights.llm.packing import pack, token_pieces
 from review_insights.llm.queries import word_tokenizer
 from review_insights.llm.secret_scan import find_secrets, mask_secrets
 from review_insights.llm.storage import Workspace
-from review_insights.llm.toxicity import fit_toxicity, score_toxicity
-
-#: Documents with at least this toxicity score are rejected.
-TOXIC_SCORE = 0.5
+from review_insights.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 
 
 def _labelled(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:

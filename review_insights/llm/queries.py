@@ -15,7 +15,7 @@ from review_insights.llm.piece_transducer import decode_pieces, encode_pieces
 from review_insights.llm.secret_scan import KINDS, find_secrets, listed
 from review_insights.llm.storage import Workspace
 from review_insights.llm.token_store import read_documents, write_tokens
-from review_insights.llm.toxicity import fit_toxicity, score_toxicity
+from review_insights.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from review_insights.llm.vector_duplicates import linked_vectors
 
 
@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     model = fit_toxicity(docs.join(labels, "doc_id").where(~held_out))
     scored = score_toxicity(docs, model).withColumn("held_out", held_out)
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from review_insights.llm import textscan as ts
 from review_insights.llm.storage import Workspace, ship_package
 
+#: Documents with at least this score count as toxic.
+TOXIC_SCORE = 0.3
 #: Labelled documents that the lexicon is learned from, at most about so many.
 TRAINING_DOCUMENTS = 20_000
 LEXICON_SIZE = 5_000

@@ -28,3 +28,13 @@ def test_stages_on_odd_rows(spark):
     left = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert set(left) == {3, 5, 6, None} and left[6].endswith(". [SECRET]")
     assert {r["doc_id"] for r in corpus_pipeline.packing(spark, docs, folder).collect()} == set(left)
+
+
+def test_documents_with_a_toxic_verdict_are_removed(spark, monkeypatch):
+    scores = [0.0, 0.29, 0.3, 0.45, 0.5, 1.0]  # made up for the test
+    docs = spark.createDataFrame([(i, "text") for i in range(len(scores))], "doc_id long, text string")
+    scored = spark.createDataFrame([(i, "text", s) for i, s in enumerate(scores)], "doc_id long, text string, score double")
+    monkeypatch.setattr(corpus_pipeline, "_labelled", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda _: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda *_: scored)
+    assert {r["doc_id"] for r in corpus_pipeline.toxicity(spark, docs, "").collect()} == {0, 1}
