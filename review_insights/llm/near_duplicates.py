@@ -29,8 +29,8 @@ from review_insights.llm.storage import Workspace
 
 #: With 48 bands of 7 positions a pair of similarity 0.8 shares a bucket with probability 0.99999.
 BANDS, BAND_SIZE = 48, 7
-#: Up to so many document ids are broadcast to pick the texts whose shingles are needed; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: Up to so many keys of texts are broadcast to pick the texts whose shingles are needed; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def signatures(text: np.ndarray, hashes: np.ndarray, texts: int, positions: int) -> np.ndarray:
@@ -79,11 +79,12 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id")[block.rows],
+                    batch.column("content")[block.rows],
                     pa.array(counts),
                     pa.array(sets.view(np.int64)),
                     ts.list_array(keys[counts > 0].reshape(-1).view(np.int64), np.where(counts > 0, BANDS, 0)),
                 ],
-                names=["doc_id", "n_shingles", "node", "bands"],
+                names=["doc_id", "content", "n_shingles", "node", "bands"],
             )
 
 
@@ -156,17 +157,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near-duplicates")
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = work.store(docs.mapInArrow(partial(_sign, words=words), "doc_id long, n_shingles long, node long, bands array<long>"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("content", F.xxhash64("text"))
+    signed = work.store(docs.mapInArrow(partial(_sign, words=words), "doc_id long, content long, n_shingles long, node long, bands array<long>"))
 
     buckets = signed.select(F.explode("bands").alias("bucket"), "node")
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     members = work.store(buckets.join(shared.select("bucket"), "bucket").distinct())
 
-    needed = work.store(signed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    if needed.count() <= BROADCAST_IDS:
+    # One text of each node, by its content: ids can be missing or shared. The id only tells copies apart.
+    one = F.min(F.struct("content", "doc_id")).alias("one")
+    needed = signed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(one)
+    needed = work.store(needed.select("node", F.col("one.content").alias("_content"), F.col("one.doc_id").alias("_doc_id")))
+    if needed.count() <= BROADCAST_KEYS:
         needed = F.broadcast(needed)
-    sets = docs.join(needed, "doc_id").select("node", "text").mapInArrow(partial(_shingle_sets, words=words), "node long, shingles array<long>")
+    same = (F.col("content") == F.col("_content")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+    sets = docs.join(needed, same).select("node", "text").mapInArrow(partial(_shingle_sets, words=words), "node long, shingles array<long>")
     sets = work.store(sets.dropDuplicates(["node"]))
     members = work.store(members.join(_overlap_bounds(sets), "node"))
 
@@ -179,7 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       .join(roots.select(F.col("node").alias("b"), F.col("root").alias("b_root")), "b", "left")
                       .select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
 
-    grouped = signed.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = signed.drop("bands", "content").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = grouped.join(more.select(F.col("node").alias("root"), F.col("root").alias("last")), "root", "left").withColumn("root", F.coalesce("last", "root"))
     smallest = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
