@@ -8,6 +8,7 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from review_insights.llm.line_quality import fit_field, judge_quality
 from review_insights.llm.near_duplicates import near_duplicates
@@ -37,12 +38,17 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id stay if no copy has one.
+    Rows are told apart by a key of their own, so different texts that share an id or have none are
+    judged each by itself. A row without an id stays only if no row of its group has one. Texts
+    without words are in no group; of those with the same id one stays.
     """
-    groups = near_duplicates(docs)
-    dropped = groups.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    rows = Workspace(spark, "deduplicate").store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "n_shingles", "component_id").join(rows.select("_row", "doc_id"), "_row")
+    wordless = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
+    kept = groups.groupBy(F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id"))).agg(first)
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,3 +38,15 @@ def test_documents_with_a_toxic_verdict_are_removed(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda _: None)
     monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda *_: scored)
     assert {r["doc_id"] for r in corpus_pipeline.toxicity(spark, docs, "").collect()} == {0, 1}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = lambda kind, start=0: " ".join(f"{kind}{i}" for i in range(start, start + 90))
+    rows = [
+        (2, text("a"), "copy"), (1, text("a", 1), "kept"), (2, text("b"), "kept"),  # 2 is a copy and another text
+        (3, text("c"), "kept"), (3, text("d"), "kept"), (3, text("d"), "kept"),
+        (None, text("e"), "kept"), (None, text("e", 1), "kept"), (None, text("b", 1), "copy"), (4, "", "kept"), (4, "", "kept"), (5, "", "kept"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, expected string")
+    got = [(r["doc_id"] or 0, r["text"][:1], r["expected"]) for r in corpus_pipeline.deduplicate(spark, docs, "").collect()]
+    assert sorted(got) == [(0, "e", "kept"), (1, "a", "kept"), (2, "b", "kept"), (3, "c", "kept"), (3, "d", "kept"), (4, "", "kept"), (5, "", "kept")]
