@@ -1,11 +1,11 @@
 """Secrets in texts: known forms by pattern, other credentials by how random they look.
 
 Everything is a Spark SQL expression. Patterns find assignments of passwords and tokens, access keys
-and long hexadecimal strings. Any other long string of letters and digits is a candidate: its
-encoding is inferred from the characters it uses, and three tests look for departures from
+and long hexadecimal strings. Any other long string of letters, with or without digits, is a candidate:
+its encoding is inferred from the characters it uses, and four tests look for departures from
 randomness in that alphabet: chi-squared uniformity of the characters, the number of runs above and
-below the alphabet's middle, and the correlation of neighbours. Ordinary names, paths and numbers
-fail them. As many candidates are tested, and short ones fail by chance more often than long ones
+below the alphabet's middle, the correlation of neighbours, and the share of letter pairs that
+are common in written words. Ordinary words, names, paths and numbers fail them. As many candidates are tested, and short ones fail by chance more often than long ones
 do for a reason, the Benjamini-Hochberg procedure decides within each length class which failures
 count; the candidates that remain are reported as secrets.
 """
@@ -23,7 +23,7 @@ from review_insights.llm.storage import Workspace
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
 KINDS = ("assign", "access", "hex", "random")
 #: Share of truly random strings among those that the tests may wrongly turn down.
 FALSE_DISCOVERIES = 0.01
@@ -32,12 +32,21 @@ FALSE_DISCOVERIES = 0.01
 ENCODINGS = (
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
+    ("^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+#: The most common pairs of letters in English words, which make up most of any text.
+PAIRS = (
+    "th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld ur ro ri io ic ne me li co ce "
+    "ll ma om ch ta el la ec ca di ns ut un us ac em pe tr ho ee so il ss be no na ge ot ly ie op pr ad ol po ct mo wh ai im ul id ir ni am ow ts rs "
+    "ap ab ag"
+)
 _SPAN = "struct<start:int,kind:int,stop:int,value:string>"
 
 
@@ -75,7 +84,10 @@ def randomness(value: str) -> str:
     runs_z = let("m", expected, f"abs({runs} - m) / sqrt(greatest(0.25, (m - 1) * (m - 2) / (n - 1)))")
     mean = "aggregate(x, 0D, (s, c) -> s + c) / n"
     serial_z = let("m", mean, "abs(aggregate(sequence(1, n - 1), 0D, (s, i) -> s + (x[i] - m) * (x[i - 1] - m))) / greatest(1e-9, aggregate(x, 0D, (s, c) -> s + (c - m) * (c - m))) * sqrt(n)")
-    p = let("u", uniformity, let("r", runs_z, let("s", serial_z, f"least(1, 3 * least({_tail('u')}, 2 * {_tail('r')}, 2 * {_tail('s')}))")))
+    share = math.asin(math.sqrt(len(PAIRS.split()) / 26**2))
+    common = f"size(filter(sequence(1, length(w) - 1), i -> instr('{PAIRS}', substr(w, i, 2)) > 0)) / (length(w) - 1)"
+    pairs_z = let("w", "regexp_replace(lower(b), '[^a-z]', '')", f"CASE WHEN k > 16 AND length(w) > 1 THEN 2 * sqrt(length(w) - 1) * (asin(sqrt({common})) - {share}D) ELSE 0D END")
+    p = let("u", uniformity, let("r", runs_z, let("s", serial_z, let("q", pairs_z, f"least(1, 4 * least({_tail('u')}, 2 * {_tail('r')}, 2 * {_tail('s')}, {_tail('q')}))"))))
     return let("b", body, let("a", alphabet, let("x", codes, let("n", "size(x)", let("k", "length(a)", p)))))
 
 
