@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_insights.llm.filter_audit import audit_orders, failed_filters
 from review_insights.llm.language_model import score_texts
+from review_insights.llm.lexical_search import search
 from review_insights.llm.line_quality import fit_field, judge_quality
 from review_insights.llm.near_duplicates import near_duplicates
 from review_insights.llm.packing import pack, token_pieces
 from review_insights.llm.piece_transducer import decode_pieces, encode_pieces
 from review_insights.llm.secret_scan import KINDS, find_secrets, listed
 from review_insights.llm.storage import Workspace
+from review_insights.llm.tiered_packing import pack_in_tiers
 from review_insights.llm.token_store import read_documents, write_tokens
 from review_insights.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from review_insights.llm.vector_duplicates import linked_vectors
@@ -91,3 +94,19 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode_pieces(encode_pieces(_documents(spark, folder), model), model)
     ids = F.array_join("pieces", " ")
     return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.crc32(ids.cast("binary")).alias("pieces_crc32"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, in every order they can be applied."""
+    return audit_orders(failed_filters(_documents(spark, folder)), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def tier_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' tokens packed into windows of 512 to 4096, each piece's ids as a checksum."""
+    packed = pack_in_tiers(_documents(spark, folder), word_tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
