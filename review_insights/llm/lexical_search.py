@@ -35,6 +35,8 @@ IS_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BLOCK_CHARACTERS = 1 << 23
 #: Documents of one stratum that an index row holds at most.
 STRATUM_ROWS = 1 << 15
+#: Bounds, one for each stratum and term, that a task holds at a time.
+BOUNDS = 1 << 22
 
 INDEX = "m long, doc_id array<long>, term array<int>, tf array<long>, size array<int>, member array<int>"
 
@@ -133,7 +135,8 @@ def _search(batches: Iterator[pa.RecordBatch], queries: Queries, weights: np.nda
     """The best ``k`` documents of each query in these strata."""
     best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries.terms)  # scores and ids, the best first
     missing = np.iinfo(np.int64).max  # a row without an id comes after those with the same score
-    for batch in batches:
+    rows = max(1, BOUNDS // max(1, len(weights)))
+    for batch in (b.slice(first, rows) for b in batches for first in range(0, len(b), rows)):
         strata = []
         bounds = np.zeros((len(batch), len(weights)), np.int64)
         for i, row in enumerate(batch.column("m").to_pylist()):
