@@ -19,17 +19,17 @@ POSITIVE_WORDS = (
     "thank", "outstanding", "exceptional", "terrific", "favorite", "favourite",
     # German
     "gut", "gute", "guter", "gutes", "super", "zufrieden", "bestens", "schnell", "schnelle",
-    "freundlich", "toll", "tolle", "prima", "klasse", "perfekt", "hervorragend", "ausgezeichnet",
+    "freundlich", "toll", "tolle", "prima", "klasse", "perfekt", "hervorragend", "ausgezeichnet", "gefällt", "liebe", "besser", "gerne",
     "empfehlen", "empfehlenswert", "stabil", "hochwertig", "begeistert", "funktioniert",
     "hilfsbereit",
     # Spanish
     "excelente", "recomiendo", "rápido", "rápida", "bien", "ayudó", "buen", "bueno", "buena",
     "enseguida", "perfecto", "perfecta", "contento", "contenta", "encanta", "fantástico",
-    "maravilloso", "útil", "amable", "funciona", "satisfecho", "satisfecha",
+    "maravilloso", "útil", "amable", "funciona", "satisfecho", "satisfecha", "gusta", "mejor", "estupendo", "genial",
     # French
     "solide", "ravi", "ravie", "rapide", "soigné", "réactif", "bon", "bonne", "parfait",
     "parfaite", "content", "contente", "recommande", "magnifique", "formidable", "utile",
-    "aimable", "fonctionne", "satisfait", "satisfaite", "adore", "super",
+    "aimable", "fonctionne", "satisfait", "satisfaite", "adore", "super", "plaît", "mieux", "génial", "géniale",
 )
 
 # Words that make a clause sound like a complaint.
@@ -40,35 +40,57 @@ NEGATIVE_WORDS = (
     "damaged", "disappointed", "disappointing", "disappointment", "rude", "useless", "worthless",
     "unhelpful", "incompetent", "flimsy", "shoddy", "wobbly", "wobbles", "rattles", "overheats",
     "snapped", "died", "dead", "crushed", "scratched", "dented", "torn", "stained", "lost",
-    "missing", "late", "delayed", "delay", "overpriced", "expensive", "scam", "fraud", "junk",
+    "missing", "late", "delayed", "delay", "delays", "defects", "flaws", "overpriced", "expensive", "scam", "fraud", "junk",
     "trash", "garbage", "rubbish", "waste", "wasted", "failed", "fails", "failure", "faulty",
     "malfunction", "malfunctioned", "complaint", "complaints", "complain", "fuss", "problem",
     "problems", "trouble", "issue", "issues", "unhappy", "unacceptable", "refused", "ignored",
     "slow", "annoying", "annoyed", "frustrating", "frustrated", "uncomfortable", "unreliable",
     "ugly", "cheaply", "regret", "avoid", "nightmare", "disgusted", "angry", "rip", "ripped",
-    "leaks", "leaked", "leaking", "wrong",
+    "leaks", "leaked", "leaking", "wrong", "missed", "squeaks", "squeaky", "stinks", "jammed", "stuck", "tore", "burnt", "peeled", "peels", "faded", "misleading", "fake", "incomplete",
     # German
     "kaputt", "beschädigt", "teuer", "schlecht", "schlechte", "defekt", "enttäuscht",
     "enttäuschend", "mangelhaft", "unfreundlich", "nutzlos", "unbrauchbar", "verspätet",
-    "ärgerlich", "schrott", "kratzer", "furchtbar", "schrecklich",
+    "ärgerlich", "schrott", "kratzer", "furchtbar", "schrecklich", "gebrochen", "zerbrochen", "verloren", "fehlt", "fehlen", "falsch", "müll", "betrug", "unverschämt", "wackelt", "stinkt",
     # Spanish
     "rompió", "roto", "rota", "tardó", "pésima", "pésimo", "caro", "cara", "malo", "mala",
     "defectuoso", "dañado", "decepcionado", "decepcionante", "inútil", "horrible", "terrible",
-    "basura", "estafa", "grosero",
+    "basura", "estafa", "grosero", "rota", "falta", "faltan", "perdido", "perdieron", "equivocado", "lento", "peor", "dañada", "decepción",
     # French
     "panne", "retard", "abîmé", "cher", "chère", "cassé", "cassée", "mauvais", "mauvaise", "déçu",
-    "déçue", "décevant", "défectueux", "inutile", "nul", "nulle", "horrible", "arnaque", "impoli",
+    "déçue", "décevant", "défectueux", "inutile", "nul", "nulle", "horrible", "arnaque", "impoli", "perdu", "manque", "manquait", "lent", "pire", "endommagé", "déception", "abîmée",
 )
 
 # Two-word phrases that carry sentiment although neither word does on its own.
 POSITIVE_PHRASES = ("on time", "as promised", "as expected", "five stars", "a tiempo", "à l'heure", "rechtzeitig geliefert")
-NEGATIVE_PHRASES = ("never arrived", "never came", "not arrived", "took weeks", "took forever", "too late", "falls apart", "fell apart", "one star", "no reply", "no response", "zu spät", "muy tarde", "trop tard")
+NEGATIVE_PHRASES = (
+    "took weeks", "took months", "took forever", "too late", "too small", "too big", "too loud", "too short", "too heavy", "too long", "too much",
+    "falls apart", "fell apart", "fallen apart", "came apart", "gave up", "hung up", "one star", "money back", "still waiting", "a joke", "let down",
+    "zu spät", "zu klein", "zu groß", "zu laut", "zu kurz", "zu schwer", "geld zurück", "warte immer",
+    "muy tarde", "demasiado pequeño", "demasiado grande", "demasiado tarde", "mi dinero", "sigo esperando",
+    "trop tard", "trop petit", "trop grand", "trop lourd", "marche plus", "fonctionne plus", "mon argent", "attends toujours",
+)
 
 # Words that flip the polarity of a sentiment word up to three tokens after them.
 NEGATORS = (
-    "not", "no", "never", "without", "hardly", "barely", "cannot", "nothing", "nobody", "stopped", "stops", "quit",
-    "don't", "doesn't", "didn't", "isn't", "aren't", "wasn't", "weren't", "won't", "wouldn't", "can't", "couldn't", "shouldn't", "haven't", "hasn't",
-    "nicht", "kein", "keine", "keinen", "ohne", "nie", "niemals", "no", "nunca", "sin", "ni", "pas", "sans", "jamais",
+    "not", "no", "never", "without", "hardly", "barely", "cannot", "nothing", "nobody", "none", "stopped", "stops", "quit", "refuses",
+    "don't", "doesn't", "didn't", "isn't", "aren't", "wasn't", "weren't", "won't", "wouldn't", "can't", "couldn't", "shouldn't", "haven't", "hasn't", "hadn't",
+    "nicht", "nichts", "niemand", "kein", "keine", "keinen", "keiner", "ohne", "nie", "niemals", "nada", "nadie", "nunca", "sin", "ni", "pas", "sans", "jamais", "rien", "personne",
+)
+
+# Negators that can also follow the word they negate, up to two tokens later.
+LATE_NEGATORS = ("nicht", "nie", "niemals", "pas", "jamais", "rien")
+
+# Words after which praise is something missed: "could be better". With a negator they cancel out.
+UNREAL_WORDS = ("could", "should", "expected", "hoped", "wish", "könnte", "könnten", "sollte", "hätte", "podría", "debería", "esperaba", "pourrait", "devrait", "aurait", "espérais")
+
+# What a buyer takes for granted: no praise, but a complaint when negated.
+EXPECTED_WORDS = (
+    "work", "function", "arrive", "arrived", "came", "come", "received", "delivered", "fit", "fits", "charge", "charges", "connect", "connects", "start", "starts", "turn", "turns",
+    "open", "close", "hold", "holds", "last", "lasts", "stick", "sticks", "answer", "answered", "answers", "reply", "replied", "respond", "responds", "responded", "help", "helped", "helps",
+    "buy", "match", "matches", "updated", "again",
+    "angekommen", "geliefert", "erhalten", "bekommen", "passt", "hält", "lädt", "geht", "antwortet", "geantwortet", "reagiert", "hilft", "geholfen", "kaufen",
+    "llegó", "llegado", "recibí", "recibido", "sirve", "carga", "cabe", "responde", "responden", "contesta", "contestan", "contestó", "ayuda", "compraré", "compraría",
+    "arrivé", "arrivée", "reçu", "marche", "tient", "charge", "répond", "répondent", "répondu", "aidé", "achèterai", "rachèterai",
 )
 
 # Keywords for review topics, keyed by a word that can appear in a topic label. A label's

@@ -12,12 +12,14 @@ judged clause by clause. Swap the word lists, or use a model backend from
 
 Rules, for a non-null text (null text gives null everywhere):
 
-* sentiment: the text is split into clauses at sentence punctuation, commas and "but". A clause
-  scores +1 per positive word and -1 per negative word, flipped when one of the three tokens before
-  it is a negator, plus +1 or -1 per listed two-word phrase. Clauses that lean both ways make the text ``mixed``; otherwise the side that
+* sentiment: the text is split into clauses at sentence punctuation, commas and "but". A clause scores +1 per
+  positive word and -1 per negative word, plus +1 or -1 per listed two-word phrase. A negator among the three tokens
+  before a word turns its score, and so does a word like "could" or "expected"; two of them cancel out. German and
+  French negators can also come up to two tokens later. Words for what a buyer takes for granted ("fits", "arrived")
+  count only if negated, as a complaint. Clauses that lean both ways make the text ``mixed``; otherwise the side that
   occurs wins, and a text with no leaning clause is ``neutral``.
-* classification: each label scores one point per token of the whole text that starts with one of
-  the label's own words or equals one of the keywords listed for those words. The highest score
+* classification: each label scores one point per token of the whole text that is one of the
+  label's own words, in any of their forms, or one of the keywords listed for those words. The highest score
   wins; ties, including no match at all, go to the earliest label. An empty or null label list is
   an error.
 * summary: the sentence of the whole text that says most, that is with the most sentiment and topic
@@ -41,8 +43,10 @@ TOKEN_RE = r"[\\p{L}\\p{N}\']+"
 TOKEN_OR_BREAK_RE = r"[\\p{L}\\p{N}\']+|[.!?;,:\\r\\n]"
 # What ends a clause for sentiment: sentence punctuation, commas, line breaks and "but".
 CLAUSE_BREAKS = (".", "!", "?", ";", ",", ":", "\r", "\n", "but", "aber", "pero", "mais")
+# Endings with which a word of a label still is that word.
+ENDINGS = ("", "s", "es", "'s", "d", "ed", "ing")
 # Sentence breaks for summaries: after sentence punctuation, or at a line break.
-SENTENCE_RE = r"(?<=[.!?])[\\s\\p{Z}]+|[\\r\\n\\u2028\\u2029]+"
+SENTENCE_RE = r"(?<=[.!?])[\\s\\p{Z}]+|[\\r\\n\\u0085\\u2028\\u2029]+"
 
 # HTML elements that review forms let through; other text between angle brackets is the writer's own.
 HTML_TAGS = ("a", "b", "blockquote", "div", "em", "font", "h[1-6]", "hr", "i", "img", "li", "ol", "p", "small", "span", "strong", "sub", "sup", "table", "td", "th", "tr", "u", "ul")
@@ -69,42 +73,37 @@ def _strip_markup(text: str) -> str:
     return s
 
 
-def sentiment_sql(
-    text: str,
-    positive: Sequence[str] = lexicon.POSITIVE_WORDS,
-    negative: Sequence[str] = lexicon.NEGATIVE_WORDS,
-    negators: Sequence[str] = lexicon.NEGATORS,
-    positive_phrases: Sequence[str] = lexicon.POSITIVE_PHRASES,
-    negative_phrases: Sequence[str] = lexicon.NEGATIVE_PHRASES,
-) -> str:
-    """SQL expression labelling ``text`` positive, negative, neutral or mixed.
+def _leaning_sql(tokens: str, finish: str) -> str:
+    """SQL: one pass over ``tokens`` (tokens and clause breaks), then ``finish`` on the state ``acc``.
 
-    One pass over the text's tokens and clause breaks, carrying the count of positive and
-    negative clauses, the running score of the open clause, the previous token (for two-word
-    phrases) and whether each of the last three tokens was a negator.
+    The state has the number of clauses that lean each way (``p``, ``n``), the score of the open clause
+    (``cur``), whether each of the last three tokens turns what follows (``b1`` to ``b3``), what the last
+    two tokens lose if a negator still comes (``g1``, ``g2``), and the last token (``w1``).
     """
-    clean = f"lower({_strip_markup(text)})"
-    polarity = f"(CASE WHEN t IN {_in_list(positive)} THEN 1 WHEN t IN {_in_list(negative)} THEN -1 ELSE 0 END)"
+    polarity = f"(CASE WHEN t IN {_in_list(lexicon.POSITIVE_WORDS)} THEN 1 WHEN t IN {_in_list(lexicon.NEGATIVE_WORDS)} THEN -1 ELSE 0 END)"
     pair = "concat(acc.w1, ' ', t)"
-    phrase = f"(CASE WHEN {pair} IN {_in_list(positive_phrases)} THEN 1 WHEN {pair} IN {_in_list(negative_phrases)} THEN -1 ELSE 0 END)"
-    close = "'p', acc.p + IF(acc.cur > 0, 1, 0), 'n', acc.n + IF(acc.cur < 0, 1, 0)"
+    phrase = f"(CASE WHEN {pair} IN {_in_list(lexicon.POSITIVE_PHRASES)} THEN 1 WHEN {pair} IN {_in_list(lexicon.NEGATIVE_PHRASES)} THEN -1 ELSE 0 END)"
+    turned = "((acc.b1 <=> acc.b2) <=> acc.b3)"  # an odd number of them
+    expected = f"IF(t IN {_in_list(lexicon.EXPECTED_WORDS)}, 1, 0)"
+    late = f"IF(t IN {_in_list(lexicon.LATE_NEGATORS)}, acc.g1 + acc.g2, 0)"
+    empty = "'cur', 0, 'b1', false, 'b2', false, 'b3', false, 'g1', 0, 'g2', 0, 'w1', ''"
     step = (
         f"(acc, t) -> CASE WHEN t IN {_in_list(CLAUSE_BREAKS)} "
-        f"THEN named_struct({close}, 'cur', 0, 'b1', false, 'b2', false, 'b3', false, 'w1', '') "
-        f"ELSE named_struct('p', acc.p, 'n', acc.n, 'cur', acc.cur + {polarity} * IF(acc.b1 OR acc.b2 OR acc.b3, -1, 1) + {phrase}, "
-        f"'b1', t IN {_in_list(negators)}, 'b2', acc.b1, 'b3', acc.b2, 'w1', t) END"
-    )
-    finish = (
-        f"acc -> CASE WHEN acc.p + IF(acc.cur > 0, 1, 0) > 0 AND acc.n + IF(acc.cur < 0, 1, 0) > 0 THEN 'mixed' "
-        "WHEN acc.p + IF(acc.cur > 0, 1, 0) > 0 THEN 'positive' "
-        "WHEN acc.n + IF(acc.cur < 0, 1, 0) > 0 THEN 'negative' ELSE 'neutral' END"
-    )
-    return (
-        f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE aggregate("
-        f"regexp_extract_all({clean}, '{TOKEN_OR_BREAK_RE}', 0), "
-        "named_struct('p', 0, 'n', 0, 'cur', 0, 'b1', false, 'b2', false, 'b3', false, 'w1', ''), "
-        f"{step}, {finish}) END"
+        f"THEN named_struct('p', acc.p + IF(acc.cur > 0, 1, 0), 'n', acc.n + IF(acc.cur < 0, 1, 0), {empty}) "
+        f"ELSE transform(array(named_struct('v', {polarity}, 'e', {expected})), w -> named_struct('p', acc.p, 'n', acc.n, "
+        f"'cur', acc.cur + IF({turned}, -w.v - w.e, w.v) + {phrase} - {late}, "
+        f"'b1', t IN {_in_list((*lexicon.NEGATORS, *lexicon.UNREAL_WORDS))}, 'b2', acc.b1, 'b3', acc.b2, "
+        f"'g1', IF({turned}, 0, greatest(2 * w.v, w.e, 0)), 'g2', IF(t IN {_in_list(lexicon.LATE_NEGATORS)}, 0, acc.g1), 'w1', t))[0] END"
     )
+    return f"aggregate({tokens}, named_struct('p', 0, 'n', 0, {empty}), {step}, acc -> {finish})"
+
+
+def sentiment_sql(text: str) -> str:
+    """SQL expression labelling ``text`` positive, negative, neutral or mixed."""
+    good, bad = "acc.p + IF(acc.cur > 0, 1, 0) > 0", "acc.n + IF(acc.cur < 0, 1, 0) > 0"
+    finish = f"CASE WHEN {good} AND {bad} THEN 'mixed' WHEN {good} THEN 'positive' WHEN {bad} THEN 'negative' ELSE 'neutral' END"
+    tokens = f"regexp_extract_all(lower({_strip_markup(text)}), '{TOKEN_OR_BREAK_RE}', 0)"
+    return f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE {_leaning_sql(tokens, finish)} END"
 
 
 def _matches(match: str) -> str:
@@ -126,11 +125,12 @@ def classify_sql(
     """SQL expression picking the best-fitting label of the array expression ``labels``."""
     kw_map = "map(" + ", ".join(f"{_quote(k)}, {_array(v)}" for k, v in keywords.items()) + ")"
     own = f"filter(regexp_extract_all(lower(l), '{TOKEN_RE}', 0), w -> NOT w IN {_in_list(stopwords)})"
-    label_keywords = f"flatten(transform({own}, w -> coalesce(try_element_at({kw_map}, w), array())))"
+    forms = ", ".join(f"concat(w, {_quote(e)})" for e in ENDINGS)
+    label_keywords = f"flatten(transform({own}, w -> concat(array({forms}), coalesce(try_element_at({kw_map}, w), array()))))"
     # Each label's word sets are bound once (a one-element transform), then every token is scored.
-    match = "exists(k.own, w -> startswith(t, w)) OR array_contains(k.kws, t)"
+    match = "array_contains(k.kws, t)"
     per_label = (
-        f"transform({labels}, (l, i) -> transform(array(named_struct('own', {own}, 'kws', {label_keywords})), "
+        f"transform({labels}, (l, i) -> transform(array(named_struct('kws', {label_keywords})), "
         f"k -> named_struct('score', {_matches(match)}, 'rank', -i, 'label', l))[0])"
     )
     return (
@@ -156,12 +156,9 @@ def classify_known_labels_sql(
 
     scored = []
     for rank, label in enumerate(labels):
-        own = [w for w in re.findall(r"[\w']+", label.lower()) if w not in stopwords]
-        kws = [k for w in own for k in keywords.get(w, ())]
-        tests = [f"startswith(t, {_quote(w)})" for w in own]
-        if kws:
-            tests.append(f"t IN {_in_list(kws)}")
-        condition = " OR ".join(tests) if tests else "false"
+        own = [w for w in re.findall(r"(?:[^\W_]|')+", label.lower()) if w not in stopwords]
+        kws = [k for w in own for k in (*(w + e for e in ENDINGS), *keywords.get(w, ()))]
+        condition = f"t IN {_in_list(kws)}" if kws else "false"
         score = _matches(condition)
         scored.append(f"named_struct('score', {score}, 'rank', {-rank}, 'label', {_quote(label)})")
     best = f"array_max(array({', '.join(scored)})).label"
@@ -171,7 +168,7 @@ def classify_known_labels_sql(
 def summary_sql(text: str) -> str:
     """SQL expression giving the most telling sentence of ``text`` on one line."""
     telling = [*lexicon.POSITIVE_WORDS, *lexicon.NEGATIVE_WORDS, *(k for words in lexicon.TOPIC_KEYWORDS.values() for k in words)]
-    lines = f"transform(split({_strip_markup(text)}, '{SENTENCE_RE}'), s -> trim(regexp_replace(s, '[\\\\s\\\\p{{Z}}]+', ' ')))"
+    lines = f"transform(split({_strip_markup(text)}, '{SENTENCE_RE}'), s -> trim(regexp_replace(s, '[\\\\s\\\\p{{Z}}\\\\x85]+', ' ')))"
     toks = f"regexp_extract_all(lower(s), '{TOKEN_RE}', 0)"
     ranked = f"transform({lines}, (s, i) -> transform(array({toks}), w -> struct(size(filter(w, t -> t IN {_in_list(telling)})), size(w), length(s) > 0, -i, s AS line))[0])"
     return f"CASE WHEN {text} IS NULL THEN CAST(NULL AS STRING) ELSE array_max({ranked}).line END"

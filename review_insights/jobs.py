@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from review_insights.functions.text import classify_expr, sentiment_expr
 from review_insights.operators import agreement, analytics, approx, classifiers, enrichment, sampling, selection, summary, synthetic
-from review_insights.operators import outreach
+from review_insights.operators import complaints, outreach
 from review_insights.operators.outreach import DEFAULT_MODEL
 from review_insights.plans import refresh
 from review_insights.sources import feeds
@@ -108,6 +108,16 @@ def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.product_review_summary(_enriched(spark, data_dir))
 
 
+def product_complaint_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One short text per product on what its negative reviews complain about."""
+    return complaints.complaint_digest(_enriched(spark, data_dir))
+
+
+def refund_pressure_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per product and month, and how many of their writers want or await a refund."""
+    return complaints.refund_pressure(enrichment.spread_for_text_work(reviews(spark, data_dir)))
+
+
 def customers_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with orders but no review, with their order figures."""
     return analytics.customers_without_reviews(summary.customer_summary(orders(spark, data_dir)), reviews(spark, data_dir))

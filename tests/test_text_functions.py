@@ -53,6 +53,22 @@ def test_everyday_complaints_and_praise(spark):
         assert {r["t"]: r["sentiment"] for r in judge(spark, texts)} == dict.fromkeys(texts, label)
 
 
+def test_complaints_in_four_languages(spark):
+    """Sentences made up for this test; what comes after a word can turn it as well as what comes before."""
+    cases = {
+        "negative": [
+            "Doesn't work.", "Would not buy again.", "Could be better.", "I want my money back.", "It won't charge.", "Too small for my desk.", "I expected a better finish.",
+            "Funktioniert nicht.", "Passt nicht.", "Gefällt mir nicht.", "Das Paket ist nie angekommen.", "Ich kann es nicht empfehlen.",
+            "No funciona.", "Nunca llegó.", "No me gusta.", "Ne fonctionne pas.", "Je n'ai jamais reçu mon colis.", "Ça ne me plaît pas.", "Le produit ne marche plus.",
+        ],
+        "positive": ["Could not be better.", "Nothing wrong with it.", "Funktioniert einwandfrei.", "Me encanta.", "Je le recommande."],
+        "mixed": ["Schnelle Lieferung, aber das Gerät ist defekt.", "Joli et solide, mais trop cher."],
+        "neutral": ["Ich habe es am Montag bestellt.", "Lo compré ayer.", "Il est noir."],
+    }
+    for label, texts in cases.items():
+        assert {r["t"]: r["sentiment"] for r in judge(spark, texts)} == dict.fromkeys(texts, label)
+
+
 def test_the_whole_text_counts(spark):
     rows = judge(spark, [
         "Hello all! Long story. The kettle leaks and the staff refused a refund. Bye.",
@@ -95,6 +111,16 @@ def test_topics(spark):
     ]
 
 
+def test_words_match_whole_and_line_breaks_go(spark):
+    rows = judge(spark, ["A priceless gift.", "The prices rose.", "One\u0085two\u2028three"], ["gift", "price"])
+    assert [r["category"] for r in rows[:2]] == ["gift", "price"]
+    assert not set(rows[2]["summary"]) & set("\u0085\u2028\r\n")
+    tx.register_text_functions(spark)
+    labels = ["price", "arrival_time"]
+    via_sql = spark.sql("SELECT classify_text('It came at that time', ARRAY('price', 'arrival_time'))").first()[0]
+    assert judge(spark, ["It came at that time"], labels)[0]["category"] == via_sql == "arrival_time"
+
+
 def test_unseen_labels_are_returned_as_given(spark):
     labels = ["screen", "Battery Life"]
     rows = judge(spark, ["The battery died.", "Nice screen.", "Nothing to add."], labels)
