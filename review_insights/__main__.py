@@ -1,11 +1,15 @@
 """Command-line runner.
 
-    python -m review_insights refresh --data DIR --warehouse URI [--schema NAME] [--model NAME]
+    python -m review_insights refresh --data DIR --warehouse URI [--schema NAME] [--model NAME] [--format NAME]
+    python -m review_insights stage NAME --warehouse URI [--schema NAME] [--model NAME] [--format NAME]
+    python -m review_insights erase CUSTOMER_ID... --warehouse URI [--schema NAME] [--format NAME]
     python -m review_insights query NAME --data DIR [--output PATH] [--show N]
     python -m review_insights stream --orders PATH --reviews PATH --tables URI --checkpoints URI [--continuous]
 
 ``refresh`` stores the five tables in ``<warehouse>/<schema>`` and prints their row counts and the
-outreach drafts. ``query`` runs one job (see ``review_insights.jobs``) and writes its result as
+outreach drafts. ``stage`` runs one of its stages again on the stored tables. ``erase`` removes customers from
+all stored tables, and lists the older version folders that still hold them and have to be deleted by the
+owner of the storage. ``query`` runs one job (see ``review_insights.jobs``) and writes its result as
 Parquet or shows it. ``stream`` keeps the enriched reviews, customer summary, gold rows, top five
 and outreach drafts current from the two feed folders; by default it processes what has arrived
 and stops, with ``--continuous`` it keeps running.
@@ -41,7 +45,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     from review_insights.plans.refresh import full_refresh
     from review_insights.sources.tables import TableStore
 
-    store = TableStore(spark, args.warehouse, args.schema)
+    store = TableStore(spark, args.warehouse, args.schema, args.format)
     result = full_refresh(store, jobs.orders(spark, args.data), jobs.reviews(spark, args.data), model=args.model, stop_after=args.stop_after)
     for table, rows in result.row_counts.items():
         print(f"{table}\t{rows}")
@@ -49,6 +53,23 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         result.drafts.show(truncate=False)
 
 
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    from review_insights.plans.refresh import Settings, run_stage
+    from review_insights.sources.tables import TableStore
+
+    run_stage(TableStore(spark, args.warehouse, args.schema, args.format), args.name, Settings(model=args.model)).show(truncate=False)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    from review_insights.plans.refresh import erase_customers
+    from review_insights.sources.tables import TableStore
+
+    for erased in erase_customers(TableStore(spark, args.warehouse, args.schema, args.format), args.customers):
+        print(f"{erased.table}\t{erased.removed_rows} removed\t{erased.row_count} left")
+        for folder in erased.left:
+            print(f"to delete\t{folder}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     from review_insights import jobs
 
@@ -97,11 +118,21 @@ def main(argv: list[str] | None = None) -> None:
 
     refresh = sub.add_parser("refresh", help="run the full refresh and store the five tables")
     refresh.add_argument("--data", required=True, help="folder holding bronze_orders.parquet and bronze_reviews.parquet")
-    refresh.add_argument("--warehouse", required=True, help="shared folder for the stored tables")
-    refresh.add_argument("--schema", default="review_insights")
     refresh.add_argument("--model", default="outreach-template")
     refresh.add_argument("--stop-after", default=None)
 
+    stage = sub.add_parser("stage", help="run one stage on the stored tables")
+    stage.add_argument("name")
+    stage.add_argument("--model", default="outreach-template")
+
+    erase = sub.add_parser("erase", help="erase customers from all stored tables")
+    erase.add_argument("customers", nargs="+", metavar="CUSTOMER_ID")
+
+    for command in (refresh, stage, erase):
+        command.add_argument("--warehouse", required=True, help="shared folder for the stored tables")
+        command.add_argument("--schema", default="review_insights")
+        command.add_argument("--format", default="parquet", help="format of newly stored tables")
+
     query = sub.add_parser("query", help="run one query")
     query.add_argument("name")
     query.add_argument("--data", required=True)
@@ -118,7 +149,7 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = build_session()
-    {"refresh": _refresh, "query": _query, "stream": _stream}[args.command](spark, args)
+    {"refresh": _refresh, "stage": _stage, "erase": _erase, "query": _query, "stream": _stream}[args.command](spark, args)
 
 
 if __name__ == "__main__":

@@ -4,7 +4,8 @@
 different rows. These draws hash the seed, a tag naming the draw and every column of the row
 (plus a mask of which columns are null, so that nulls in different places differ), giving the
 same result for the same row under any partitioning, on any cluster size, in any run.
-Identical rows get identical draws.
+Identical rows get identical draws; :func:`binomial` draws for all copies of a row at once, so that each
+still has its own chance.
 """
 
 from __future__ import annotations
@@ -32,3 +33,17 @@ def uniform_int(seed: int, tag: str, columns: Sequence[str], low: int, high: int
     """A whole number uniform on ``low..high``, both ends included."""
     span = high - low + 1
     return (F.lit(low) + F.pmod(row_hash(seed, tag, columns), F.lit(span))).cast("int")
+
+
+# Up to so many copies get a draw each; the number kept of more follows the normal distribution it tends to.
+SINGLE_DRAWS = 1000
+
+
+def binomial(seed: int, tag: str, columns: Sequence[str], copies: str, p: float) -> Column:
+    """How many of a row's ``copies`` are kept if each is with probability ``p``."""
+    base, n = row_hash(seed, tag, columns), F.col(copies)
+    chance = lambda i: F.shiftrightunsigned(F.xxhash64(base, i), 11).cast("double") / F.lit(_TWO_POW_53)
+    each = F.size(F.filter(F.sequence(F.lit(1), F.least(n, F.lit(SINGLE_DRAWS)).cast("int")), lambda i: chance(i) < F.lit(p)))
+    normal = F.sqrt(-2 * F.log(1 - chance(F.lit(1)))) * F.cos(2 * F.pi() * chance(F.lit(2)))
+    many = F.greatest(F.lit(0), F.least(n, F.round(n * p + F.sqrt(n * (p * (1 - p))) * normal)))
+    return F.when(n <= SINGLE_DRAWS, each).otherwise(many).cast("bigint")

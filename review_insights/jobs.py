@@ -3,14 +3,17 @@
 Each job takes a ``SparkSession`` and the folder that holds ``bronze_orders.parquet``,
 ``bronze_reviews.parquet`` and ``review_labels.parquet``, and returns its result as a DataFrame.
 Jobs that store tables write them to a fresh folder under the session's warehouse folder
-(``spark.sql.warehouse.dir``), which on a cluster is shared storage.
+(``spark.sql.warehouse.dir``), which on a cluster is shared storage, as Parquet or the ``table_format`` given.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,9 @@ log = logging.getLogger("review_insights")
 # Example topic set for the zero-shot classifier: none of these is a built-in category.
 CUSTOM_LABELS = ("delivery", "refund", "build quality", "value for money")
 
+# Customers who asked to be erased, unless the caller names others.
+PRIVACY_REQUEST = ("CUST0042", "CUST0007")
+
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed under the bronze orders schema."""
@@ -43,10 +49,10 @@ def review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_review_labels(spark, feeds.table_path(data_dir, "review_labels"))
 
 
-def run_store(spark: SparkSession, job: str, schema: str = "review_insights_runs") -> TableStore:
+def run_store(spark: SparkSession, job: str, schema: str = "review_insights_runs", table_format: str = "parquet") -> TableStore:
     """A table store in a new folder under the session's warehouse folder."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return TableStore(spark, f"{warehouse}/review_insights_runs/{job}-{uuid.uuid4().hex[:12]}", schema)
+    return TableStore(spark, f"{warehouse}/review_insights_runs/{job}-{uuid.uuid4().hex[:12]}", schema, table_format)
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +66,16 @@ def _analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- silver and gold -------------------------------------------------------------------------------
 
 
-def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_summary(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Silver: per-customer order summary, stored and read back."""
-    store = run_store(spark, "customer_summary")
+    store = run_store(spark, "customer_summary", table_format=table_format)
     store.write(refresh.SILVER, summary.customer_summary(orders(spark, data_dir)))
     return store.read(refresh.SILVER)
 
 
-def enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_reviews(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Every review with sentiment, category and summary, stored and read back."""
-    store = run_store(spark, "enrich_reviews")
+    store = run_store(spark, "enrich_reviews", table_format=table_format)
     store.write(refresh.ENRICHED, _enriched(spark, data_dir))
     return store.read(refresh.ENRICHED)
 
@@ -79,9 +85,9 @@ def enrich_reviews_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrich_reviews_sql(reviews(spark, data_dir))
 
 
-def customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_analytics(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Gold: the summary plus review counts, built from the stored silver and enriched tables."""
-    store = run_store(spark, "customer_analytics")
+    store = run_store(spark, "customer_analytics", table_format=table_format)
     store.write(refresh.SILVER, summary.customer_summary(orders(spark, data_dir)))
     store.write(refresh.ENRICHED, _enriched(spark, data_dir))
     store.write(refresh.GOLD, analytics.customer_analytics(store.read(refresh.SILVER), store.read(refresh.ENRICHED)))
@@ -173,32 +179,30 @@ def outreach_drafts_all(spark: SparkSession, data_dir: str, model: str = DEFAULT
 # -- loading, refresh and table safety -----------------------------------------------------------
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Store both feeds as the bronze tables and report their row counts."""
-    store = run_store(spark, "bronze_load")
+    store = run_store(spark, "bronze_load", table_format=table_format)
     counts = refresh.bronze_load(store, orders(spark, data_dir), reviews(spark, data_dir))
     return spark.createDataFrame(list(counts.items()), refresh.ROW_COUNTS)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, schema: str = "review_insights_refresh") -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, schema: str = "review_insights_refresh", table_format: str = "parquet") -> DataFrame:
     """Run every stage, store the five tables in ``schema`` and report their row counts.
 
     The outreach drafts are stored beside them as ``outreach_drafts``.
     """
-    store = run_store(spark, "full_refresh", schema)
-    result = refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir))
-    store.write("outreach_drafts", result.drafts)
-    return result.row_counts_frame(spark)
+    store = run_store(spark, "full_refresh", schema, table_format)
+    return refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir)).row_counts_frame(spark)
 
 
-def refresh_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_after_failure(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Refreshes interrupted twice, then a clean rerun in the same store.
 
-    The first run stops after the silver table; the second fails inside the enrichment write,
-    because its model is unavailable. The rerun needs no cleanup and reports what one
+    The first run stops after the silver table; the second fails at the enrichment, because its model
+    is unavailable. The rerun needs no cleanup and reports what one
     uninterrupted run reports.
     """
-    store = run_store(spark, "refresh_after_failure")
+    store = run_store(spark, "refresh_after_failure", table_format=table_format)
     refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir), stop_after="customer_summary")
     try:
         refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir), enrichment_backend="unavailable-model")
@@ -210,10 +214,10 @@ def refresh_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.row_counts_frame(spark)
 
 
-def overwrite_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def overwrite_schema_check(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Store bronze orders, then try to overwrite them with ``order_date`` as a date: refused by
     default, accepted when schema replacement is allowed."""
-    store = run_store(spark, "overwrite_schema_check")
+    store = run_store(spark, "overwrite_schema_check", table_format=table_format)
     source = orders(spark, data_dir)
     store.write(refresh.BRONZE_ORDERS, source)
     as_dates = source.withColumn("order_date", F.to_date("order_date"))
@@ -229,6 +233,51 @@ def overwrite_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "attempt string, replaced boolean, order_date_type string, row_count bigint")
 
 
+def erase_customers(spark: SparkSession, data_dir: str, customer_ids: Sequence[str] = PRIVACY_REQUEST, table_format: str = "parquet") -> DataFrame:
+    """Refresh all tables, then erase the customers of a privacy request from them, drafts and older versions included."""
+    store = run_store(spark, "erase_customers", table_format=table_format)
+    refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir))
+    erased = refresh.erase_customers(store, customer_ids)
+    rows = [(e.table, e.removed_rows, e.row_count) for e in erased if e.table in refresh.TABLES]
+    return spark.createDataFrame(rows, "table_name string, removed_rows bigint, row_count bigint")
+
+
+def replace_table_from_query(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
+    """Create a table from a query, replace it by a query on itself, and try a query that fails while it runs.
+
+    Reports for each attempt whether the table was replaced, and its columns and rows afterwards.
+    """
+    store = run_store(spark, "replace_table_from_query", table_format=table_format)
+    store.write(refresh.BRONZE_ORDERS, orders(spark, data_dir))
+    table = f"`{store.schema}`.product_orders"
+    rows = []
+    for attempt, query in (
+        ("create", f"SELECT order_id, product, amount FROM `{store.schema}`.{refresh.BRONZE_ORDERS}"),
+        ("replace", f"SELECT product, count(*) AS orders FROM {table} GROUP BY product"),
+        ("fail", f"SELECT raise_error(concat('stopped after ', count(*), ' products')) AS product FROM {table}"),
+    ):
+        try:
+            store.replace_from_query("product_orders", query)
+            replaced = True
+        except PySparkException as error:
+            log.info("%s: the table stays as it is: %s", attempt, type(error).__name__)
+            replaced = False
+        stored = store.read("product_orders")
+        rows.append((attempt, replaced, stored.columns, stored.count()))
+    return spark.createDataFrame(rows, "attempt string, replaced boolean, column_names array<string>, row_count bigint")
+
+
+def store_in_format(spark: SparkSession, data_dir: str, table_formats: Sequence[str] = ("parquet", "orc")) -> DataFrame:
+    """The review feed stored once in each format and read back by table name."""
+    source = _reviews_feed(spark, data_dir)
+    stores = [run_store(spark, "store_in_format", table_format=f) for f in table_formats]  # all formats are tried first
+    halves = []
+    for store in stores:
+        store.write(f"reviews_{store.table_format}", source)
+        halves.append(spark.table(f"`{store.schema}`.`reviews_{store.table_format}`").select(F.lit(store.table_format).alias("table_format"), "*"))
+    return reduce(DataFrame.unionByName, halves)
+
+
 def generate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic reviews drawn from every order row; the draws hash all feed columns."""
     return synthetic.generate_reviews(_orders_feed(spark, data_dir))
@@ -307,6 +356,21 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# What store_in_format returns for both formats, as SQL over the bronze reviews feed (used to test it).
+STORE_IN_FORMAT_SQL = """
+SELECT f.table_format, r.order_id, r.customer_id, r.product, r.review_text, r.review_date, r.ingested_at
+FROM bronze_reviews r, (VALUES ('parquet'), ('orc')) f (table_format)
+"""
+
+# What replace_table_from_query reports, as SQL over the bronze orders feed (used to test it).
+REPLACE_TABLE_FROM_QUERY_SQL = """
+SELECT 'create' AS attempt, true AS replaced, ['order_id', 'product', 'amount'] AS column_names, CAST(count(*) AS BIGINT) AS row_count FROM bronze_orders
+UNION ALL
+SELECT a.attempt, a.replaced, ['product', 'orders'], CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT product FROM bronze_orders), (VALUES ('replace', true), ('fail', false)) a (attempt, replaced)
+GROUP BY a.attempt, a.replaced
+"""
+
 # What overwrite_schema_check reports, as SQL over the bronze orders feed (used to test it).
 OVERWRITE_SCHEMA_CHECK_SQL = """
 SELECT 'default' AS attempt, false AS replaced, 'timestamp_ntz' AS order_date_type, CAST(count(*) AS BIGINT) AS row_count

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_insights import schemas
-from review_insights.functions.generation import generate
+from review_insights.functions.generation import available_models, generate
 from review_insights.functions.text import classify_expr, sentiment_expr, summary_expr
 from review_insights.operators.skew import salted_join
 
@@ -59,6 +59,8 @@ def enrich_reviews(
     answers are mapped onto the label sets, and any failed or unusable answer fails the job.
     """
     if backend != RULES:
+        if backend not in available_models():
+            raise ValueError(f"unknown or unavailable model {backend!r}; available: {', '.join(available_models())}")
         return _enrich_with_model(reviews, labels, text_column, backend, batch_size)
     return spread_for_text_work(reviews).withColumns(
         {

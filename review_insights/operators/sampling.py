@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_insights.functions.draws import uniform
+from review_insights.functions.draws import binomial
 from review_insights.functions.text import sentiment_expr
 from review_insights.operators.analytics import _with_share
 
@@ -14,13 +14,12 @@ def sampled_sentiment_share(reviews: DataFrame, fraction: float = 0.1, seed: int
     """Keep each review with a non-null text with probability ``fraction`` (repeatable for the
     seed under any partitioning), judge only the kept rows and report each label's share of them.
 
-    The filter sits below the sentiment projection, so unsampled rows are never judged.
+    Copies of a row are kept or dropped one by one, but the text is judged once for all of them.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     with_text = reviews.where(F.col(text_column).isNotNull())
-    kept = with_text.where(uniform(seed, "sample", with_text.columns) < F.lit(fraction))
-    counts = kept.select(sentiment_expr(text_column).alias("sentiment")).groupBy("sentiment").agg(
-        F.count(F.lit(1)).alias("sampled_reviews")
-    )
+    rows = with_text.groupBy(*with_text.columns).agg(F.count("*").alias("_copies"))
+    kept = rows.select(text_column, binomial(seed, "sample", with_text.columns, "_copies", fraction).alias("_kept")).where("_kept > 0")
+    counts = kept.select(sentiment_expr(text_column).alias("sentiment"), "_kept").groupBy("sentiment").agg(F.sum("_kept").alias("sampled_reviews"))
     return _with_share(counts, "sampled_reviews", "estimated_share")

@@ -7,13 +7,19 @@ all-or-nothing. A rerun after a stop at any point therefore needs no cleanup and
 five tables as one uninterrupted run.
 
 Draft failures never fail the refresh: they are rows with an error. Any other failure stops it.
+
+Each stage after the bronze load can also run alone (:func:`run_stage`). It reads whatever its input tables
+hold now, so a later table can be rebuilt, say after labels were corrected by hand, without judging any
+review again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from review_insights import schemas
@@ -22,16 +28,48 @@ from review_insights.operators.enrichment import RULES, enrich_reviews
 from review_insights.operators.outreach import DEFAULT_MODEL, draft_outreach, outreach_prompts
 from review_insights.operators.selection import unhappy_customers
 from review_insights.operators.summary import customer_summary
-from review_insights.sources.tables import TableStore
+from review_insights.sources.tables import Erasure, TableStore
 
 BRONZE_ORDERS = "bronze_orders"
 BRONZE_REVIEWS = "bronze_reviews"
 SILVER = "silver_customer_summary"
 ENRICHED = "reviews_enriched"
 GOLD = "gold_customer_analytics"
+DRAFTS = "outreach_drafts"
 TABLES = (BRONZE_ORDERS, BRONZE_REVIEWS, SILVER, ENRICHED, GOLD)
 
-STAGES = ("bronze_load", "customer_summary", "enrich_reviews", "customer_analytics", "unhappy_customers", "outreach_drafts")
+
+@dataclass(frozen=True)
+class Settings:
+    """What the stages can be told: the models that write drafts and judge reviews, and whom to write to."""
+
+    model: str = DEFAULT_MODEL
+    enrichment_backend: str = RULES
+    min_negative: int = 2
+    limit: int = 5
+
+
+@dataclass(frozen=True)
+class Stage:
+    """The tables a stage reads, what it makes of them, and the table it replaces, if it has one."""
+
+    reads: tuple[str, ...]
+    build: Callable[..., DataFrame]
+    table: str | None
+
+
+def _unhappy(settings: Settings, gold: DataFrame) -> DataFrame:
+    return unhappy_customers(gold, settings.min_negative, settings.limit)
+
+
+STORED_STAGES = {
+    "customer_summary": Stage((BRONZE_ORDERS,), lambda settings, orders: customer_summary(orders), SILVER),
+    "enrich_reviews": Stage((BRONZE_REVIEWS,), lambda settings, reviews: enrich_reviews(reviews, backend=settings.enrichment_backend), ENRICHED),
+    "customer_analytics": Stage((SILVER, ENRICHED), lambda settings, orders, reviews: customer_analytics(orders, reviews), GOLD),
+    "unhappy_customers": Stage((GOLD,), _unhappy, None),
+    "outreach_drafts": Stage((GOLD,), lambda settings, gold: draft_outreach(outreach_prompts(_unhappy(settings, gold)), settings.model), DRAFTS),
+}
+STAGES = ("bronze_load", *STORED_STAGES)
 
 ROW_COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -50,15 +88,6 @@ class RefreshResult:
         return spark.createDataFrame(list(self.row_counts.items()), ROW_COUNTS)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """The session's checkpoint folder; ``fallback`` is set only when the session has none."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def bronze_load(store: TableStore, orders_feed: DataFrame, reviews_feed: DataFrame) -> dict[str, int]:
     """Store both feeds as the bronze tables, replacing earlier content; rows are kept as they
     come. Returns the stored row count of each table."""
@@ -70,6 +99,26 @@ def bronze_load(store: TableStore, orders_feed: DataFrame, reviews_feed: DataFra
     }
 
 
+def _run(store: TableStore, name: str, settings: Settings) -> tuple[DataFrame, int | None]:
+    """Run a stage; its result, as stored if it has a table, and the number of rows stored."""
+    if name not in STORED_STAGES:
+        raise ValueError(f"unknown stage {name!r}; stages are {', '.join(STORED_STAGES)}")
+    stage = STORED_STAGES[name]
+    result = stage.build(settings, *[store.read(table) for table in stage.reads])
+    if stage.table is None:
+        return result, None
+    rows = store.write(stage.table, result).row_count
+    return store.read(stage.table), rows
+
+
+def run_stage(store: TableStore, name: str, settings: Settings = Settings()) -> DataFrame:
+    """Run one stage on the stored tables and replace its own table, and no other.
+
+    ``name`` is one of ``STORED_STAGES``. A missing input table is a ``FileNotFoundError`` that names it.
+    """
+    return _run(store, name, settings)[0]
+
+
 def full_refresh(
     store: TableStore,
     orders_feed: DataFrame,
@@ -89,42 +138,32 @@ def full_refresh(
 
     ``stop_after`` names a stage after which to stop early (for staged runs and drills); a later
     full run picks up from the stored tables without cleanup. The drafts are computed once and
-    kept in the session's checkpoint folder, so reading them again calls no model.
+    stored beside the tables as ``outreach_drafts``, so reading them again calls no model.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; stages are {', '.join(STAGES)}")
+    settings = Settings(model, enrichment_backend, min_negative, limit)
     store.create_schema()
-    counts: dict[str, int] = {}
-    done: list[str] = []
-
-    def finished(stage: str) -> bool:
-        done.append(stage)
-        return stage == stop_after
-
-    counts.update(bronze_load(store, orders_feed, reviews_feed))
-    if finished("bronze_load"):
-        return RefreshResult(counts, None, None, tuple(done))
-
-    counts[SILVER] = store.write(SILVER, customer_summary(store.read(BRONZE_ORDERS))).row_count
-    if finished("customer_summary"):
-        return RefreshResult(counts, None, None, tuple(done))
-
-    counts[ENRICHED] = store.write(ENRICHED, enrich_reviews(store.read(BRONZE_REVIEWS), backend=enrichment_backend)).row_count
-    if finished("enrich_reviews"):
-        return RefreshResult(counts, None, None, tuple(done))
-
-    counts[GOLD] = store.write(GOLD, customer_analytics(store.read(SILVER), store.read(ENRICHED))).row_count
-    if finished("customer_analytics"):
-        return RefreshResult(counts, None, None, tuple(done))
-
-    unhappy = unhappy_customers(store.read(GOLD), min_negative, limit)
-    if finished("unhappy_customers"):
-        return RefreshResult(counts, unhappy, None, tuple(done))
-
-    ensure_checkpoint_dir(store.spark, f"{store.root}/_checkpoints")
-    drafts = draft_outreach(outreach_prompts(unhappy), model).checkpoint(eager=True)
-    finished("outreach_drafts")
-    return RefreshResult(counts, unhappy, drafts, tuple(done))
+    counts = bronze_load(store, orders_feed, reviews_feed)
+    results: dict[str, DataFrame] = {}
+    last = len(STAGES) if stop_after is None else STAGES.index(stop_after) + 1
+    for name in STAGES[1:last]:
+        results[name], rows = _run(store, name, settings)
+        if STORED_STAGES[name].table in TABLES:
+            counts[STORED_STAGES[name].table] = rows
+    return RefreshResult(counts, results.get("unhappy_customers"), results.get("outreach_drafts"), STAGES[:last])
+
+
+def erase_customers(store: TableStore, customer_ids: Sequence[str]) -> list[Erasure]:
+    """Erase customers from the stored tables and the outreach drafts, older versions included.
+
+    Ids match with any surrounding spaces and with A to Z in either case. Rows without a customer id stay.
+    Returns what happened to each table that is stored. Every order or review of a customer is a row of
+    theirs alone, so the five tables end as a refresh without these customers would have left them.
+    """
+    plain = lambda column: F.translate(F.trim(column), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    theirs = F.exists(F.array(*[F.lit(i) for i in customer_ids]).cast("array<string>"), lambda i: plain(i) == plain(F.col("customer_id")))
+    return [store.erase(table, theirs) for table in (*TABLES, DRAFTS) if store.exists(table)]
 
 
 # What bronze_load and full_refresh report, as SQL over the two feeds (used to test them).

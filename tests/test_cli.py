@@ -28,3 +28,13 @@ def test_unknown_or_helper_names_are_refused(spark):
     for name in ("no_such_query", "run_store", "_enriched"):
         with pytest.raises(SystemExit):
             cli.main(["query", name, "--data", folder])
+
+
+def test_stages_and_erasure_on_stored_tables(spark, scratch_dir, capsys):
+    cli.main(["refresh", "--data", data_dir("sf0.001"), "--warehouse", scratch_dir, "--schema", "t_cli_stage", "--format", "orc"])
+    cli.main(["stage", "customer_analytics", "--warehouse", scratch_dir, "--schema", "t_cli_stage"])
+    capsys.readouterr()
+    cli.main(["erase", "cust0042", "--warehouse", scratch_dir, "--schema", "t_cli_stage"])
+    out = capsys.readouterr().out
+    assert "silver_customer_summary\t" in out and "/bronze_orders/v0000000001.orc" in out
+    assert spark.table("t_cli_stage.bronze_orders").where("customer_id = 'CUST0042'").count() == 0

@@ -260,3 +260,13 @@ def test_repeated_rows_never_change_the_distinct_estimate(spark):
     rows = {r["product"]: r["count"] for r in orders.groupBy("product").count().collect()}
     assert {p: v[0] for p, v in twice.items()} == once
     assert {p: v[1] for p, v in twice.items()} == {p: 2 * n for p, n in rows.items()}
+
+
+@pytest.mark.parametrize("copies", [1, 40, 1000, 4000])
+def test_repeated_rows_are_sampled_one_by_one(spark, copies):
+    """However often the rows repeat, the number kept stays within five deviations of what is due."""
+    rows = spark.range(12_000 // copies).select(F.concat(F.lit("It broke. "), "id").alias("review_text"))
+    repeated = rows.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("i")
+    kept = [sampling.sampled_sentiment_share(repeated.repartition(1 + seed % 3), 0.1, seed).first()["sampled_reviews"] for seed in range(6)]
+    assert all(abs(k - 1200) < 5 * 1080**0.5 for k in kept) and len(set(kept)) > 1
+    assert kept[0] == sampling.sampled_sentiment_share(repeated.repartition(7), 0.1, 0).first()["sampled_reviews"]

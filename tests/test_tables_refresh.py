@@ -95,3 +95,86 @@ def test_no_reviews_gives_zero_counts_and_no_drafts(spark, scratch_dir):
     gold = store.read(refresh.GOLD).collect()
     assert gold and all(r["review_count"] == 0 and r["negative_review_count"] == 0 for r in gold)
     assert result.drafts.count() == 0
+
+
+def feeds(spark, rows):
+    """Order and review feeds with one row of each per (order id, customer id)."""
+    day = dt.datetime(2026, 3, 1)
+    orders = spark.createDataFrame([(o, c, "lamp", day, 20.0) for o, c in rows], schemas.ORDERS)
+    reviews = spark.createDataFrame([(o, c, "lamp", "It broke.", day) for o, c in rows], schemas.REVIEWS)
+    return orders, reviews
+
+
+def stored(store):
+    return {t: sorted(map(tuple, store.read(t).collect()), key=repr) for t in refresh.TABLES}
+
+
+def test_erased_customers_leave_no_trace(spark, scratch_dir):
+    others = [("o1", "C1"), ("o1", "C1"), ("o2", None), ("o3", "C10"), ("o4", "C 2")]
+    theirs = [("o5", "C2"), ("o6", " c2 "), ("o7", "c2"), ("o8", "C2")]
+    store = TableStore(spark, f"{scratch_dir}/a", "t_erase")
+    for _ in range(2):  # so that each table has an older version
+        refresh.full_refresh(store, *feeds(spark, others + theirs))
+    assert "C2" in [r["customer_id"] for r in store.read(refresh.DRAFTS).collect()]
+    erased = {e.table: (e.removed_rows, e.row_count, e.left) for e in refresh.erase_customers(store, ["C2 ", "nobody"])}
+    assert erased == {
+        refresh.BRONZE_ORDERS: (4, 5, ()), refresh.BRONZE_REVIEWS: (4, 5, ()), refresh.ENRICHED: (4, 5, ()),
+        refresh.SILVER: (3, 4, ()), refresh.GOLD: (3, 4, ()), refresh.DRAFTS: (1, 1, ()),
+    }
+    plain = TableStore(spark, f"{scratch_dir}/b", "t_without")
+    refresh.full_refresh(plain, *feeds(spark, others))
+    assert stored(store) == stored(plain)
+    left = spark.read.option("recursiveFileLookup", "true").schema("customer_id string").parquet(f"{scratch_dir}/a/t_erase")
+    assert not {r[0].strip().lower() for r in left.dropna().collect()} & {"c2"}
+    assert all(e.removed_rows == 0 and not e.left for e in refresh.erase_customers(store, ["C2"]))
+
+
+def test_folders_of_another_run_are_named_not_deleted(spark, scratch_dir):
+    TableStore(spark, scratch_dir, "t_left").write("x", spark.range(5))
+    later = TableStore(spark, scratch_dir, "t_left")
+    erased = later.erase("x", F.col("id") == 3)
+    assert (erased.removed_rows, erased.row_count) == (1, 4) and [p.rsplit("/", 1)[1] for p in erased.left] == ["v0000000001"]
+    assert spark.read.parquet(erased.left[0]).count() == 5
+
+
+def test_any_stage_runs_alone_on_stored_tables(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir, "t_stage")
+    with pytest.raises(FileNotFoundError, match="silver_customer_summary"):
+        refresh.run_stage(store, "customer_analytics")
+    with pytest.raises(ValueError, match="unknown stage"):
+        refresh.run_stage(store, "bronze_load")
+    refresh.full_refresh(store, *feeds(spark, [("o1", "C1"), ("o2", "C1"), ("o3", "C2"), (None, "C2")]))
+    before = {t: store.current_path(t) for t in refresh.TABLES}
+    # Labels corrected by hand: no review complains any more, but for those of C2.
+    store.write(refresh.ENRICHED, store.read(refresh.ENRICHED).withColumn("sentiment", F.when(F.col("customer_id") == "C2", "negative")))
+    corrected = store.current_path(refresh.ENRICHED)
+    gold = {r["customer_id"]: (r["review_count"], r["negative_review_count"]) for r in refresh.run_stage(store, "customer_analytics").collect()}
+    assert gold == {"C1": (2, 0), "C2": (1, 2)}
+    assert [r["customer_id"] for r in refresh.run_stage(store, "unhappy_customers").collect()] == ["C2"]
+    assert [r["customer_id"] for r in refresh.run_stage(store, "outreach_drafts").collect()] == ["C2"]
+    assert store.current_path(refresh.ENRICHED) == corrected
+    assert all(store.current_path(t) == before[t] for t in (refresh.BRONZE_ORDERS, refresh.BRONZE_REVIEWS, refresh.SILVER))
+    refresh.run_stage(store, "enrich_reviews")
+    refresh.run_stage(store, "customer_summary")
+    assert {r["negative_review_count"] for r in refresh.run_stage(store, "customer_analytics").collect()} == {2}
+
+
+def test_formats_keep_values_and_unknown_ones_store_nothing(spark, scratch_dir):
+    texts = [None, "", "  ", "a\nb\r\n\"c\"", "é😀", "x" * 100_000]
+    times = [dt.datetime(2024, 3, 31, 2, 30, 0, 1), dt.datetime(1969, 12, 31, 23, 59, 59, 999999), None]
+    rows = [(t, times[i % 3], 0.1 * i) for i, t in enumerate(texts)] * 2
+    df = spark.createDataFrame(rows, "t string, at timestamp_ntz, x double")
+    for fmt in ("parquet", "orc"):
+        store = TableStore(spark, scratch_dir, "t_format", fmt)
+        assert store.write("x", df).row_count == 12
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        try:
+            back = spark.table("t_format.x")
+            assert back.dtypes == df.dtypes and sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert TableStore(spark, scratch_dir, "t_format").write("x", df.limit(0)).row_count == 0
+    for fmt in ("no_such_format", "csv"):
+        with pytest.raises(ValueError, match=fmt):
+            TableStore(spark, f"{scratch_dir}/none", "t_none", fmt)
+    assert TableStore(spark, f"{scratch_dir}/none", "t_none").tables() == []
