@@ -13,7 +13,9 @@ its customer's first order waits in the state and is counted once the customer h
 review counts only grow, which makes the running top five exact when computed from the previous
 five and the customers a batch touched. Outreach drafts are requested once per customer, in the
 batch where their negative count first reaches the threshold; the drafted customers are read back
-from storage, so a restart never drafts anyone twice.
+from storage, so a restart never drafts anyone twice. Whom a batch writes to is stored before the model is
+asked, and so is every answer as soon as its task ends: after a crash in between, only the customers still
+without an answer are asked.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ from review_insights.streaming.changelog import Changelog
 SUMMARY_COLUMNS = schemas.CUSTOMER_SUMMARY.fieldNames()
 GOLD_COLUMNS = schemas.CUSTOMER_ANALYTICS.fieldNames()
 DRAFT_COLUMNS = ["customer_id", "negative_review_count", "draft_email", "error"]
+DRAFTS_SCHEMA = "customer_id string, negative_review_count bigint, draft_email string, error string"
+
+# Customers whose drafts one task asks for, and so the most answers that a crash can cost a task.
+DRAFTS_PER_TASK = 20
 
 
 def _finish(running: DataFrame, extra: list[str]) -> DataFrame:
@@ -115,6 +121,11 @@ class CustomerTables:
         """Append-only log of the outreach drafts."""
         return Changelog(self.spark, self.root, "outreach_drafts", compact_every=self.compact_every)
 
+    @property
+    def claims(self) -> Changelog:
+        """Append-only log of the customers each batch writes to, stored before the model is asked."""
+        return Changelog(self.spark, self.root, "outreach_claims", compact_every=self.compact_every)
+
     @property
     def top(self) -> TableStore:
         """Store holding the current five unhappiest customers."""
@@ -139,7 +150,7 @@ class CustomerTables:
     def all_drafts(self) -> DataFrame:
         """Every stored outreach draft, one per customer."""
         got = self.drafts.current(DRAFT_COLUMNS)
-        return got if got is not None else self.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(DRAFT_COLUMNS, ["string", "bigint", "string", "string"])))
+        return got if got is not None else self.spark.createDataFrame([], DRAFTS_SCHEMA)
 
 
 def start_customer_summary(orders: DataFrame, tables: CustomerTables, checkpoint_dir: str, *, available_now: bool = True) -> StreamingQuery:
@@ -153,6 +164,35 @@ def start_customer_summary(orders: DataFrame, tables: CustomerTables, checkpoint
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def draft_once(tables: CustomerTables, batch_id: int, qualifying: DataFrame, model: str = DEFAULT_MODEL) -> None:
+    """Store a draft for every customer in ``qualifying`` (``customer_id, negative_review_count``) who has none.
+
+    Can be repeated after a stop at any point. The first call fixes the batch's customers. Each finished task
+    leaves its answers in the batch's folder, which needs a file committer that publishes per task; customers
+    found there are not asked again.
+    """
+    claims, drafts = tables.claims, tables.drafts
+    if drafts.has_batch(batch_id):
+        return
+    if not claims.has_batch(batch_id):
+        done = drafts.current(["customer_id"])
+        if done is not None:
+            # The batch's candidates are few and the drafts log can be large: find the drafted
+            # ones with the candidates as the (broadcastable) right side of a semi join, so the
+            # log is scanned but never shuffled, then drop them from the candidates.
+            drafted = done.join(qualifying.select("customer_id"), "customer_id", "left_semi")
+            qualifying = qualifying.join(drafted, "customer_id", "left_anti")
+        claims.append(batch_id, qualifying)
+    spark, folder = tables.spark, f"{tables.root.rstrip('/')}/outreach_answers/b{batch_id:012d}"
+    spark.createDataFrame([], DRAFTS_SCHEMA).write.mode("append").parquet(folder)  # so that it can be read
+    answers = lambda: spark.read.schema(DRAFTS_SCHEMA).parquet(folder)
+    left = claims.read_batch(batch_id).select("customer_id", "negative_review_count").join(answers(), "customer_id", "left_anti")
+    prompts = outreach_prompts(left).repartition(-(-left.count() // DRAFTS_PER_TASK) or 1)
+    per_task = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    draft_outreach(prompts, model).write.options(**per_task).mode("append").parquet(folder)
+    drafts.append(batch_id, answers())
+
+
 def start_customer_analytics(
     orders: DataFrame,
     enriched: DataFrame,
@@ -168,7 +208,7 @@ def start_customer_analytics(
 ) -> StreamingQuery:
     """Keep the gold rows current; optionally also the top ``limit`` unhappy customers and one
     outreach draft per customer on reaching ``min_negative`` negative reviews."""
-    gold, drafts, top = tables.gold, tables.drafts, tables.top
+    gold, top = tables.gold, tables.top
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = _finish(batch.where(F.col("_orders_seen") > 0), ["review_count", "negative_review_count"])
@@ -180,17 +220,8 @@ def start_customer_analytics(
             candidates = previous.unionByName(qualifying).groupBy("customer_id").agg(F.max("negative_review_count").alias("negative_review_count"))
             five = candidates.orderBy(F.desc("negative_review_count"), "customer_id").limit(limit)
             top.write("current", five, count=False)
-        if draft and not drafts.has_batch(batch_id):
-            done = drafts.current(["customer_id"])
-            if done is None:
-                fresh = qualifying
-            else:
-                # The batch's candidates are few and the drafts log can be large: find the drafted
-                # ones with the candidates as the (broadcastable) right side of a semi join, so the
-                # log is scanned but never shuffled, then drop them from the candidates.
-                drafted = done.join(qualifying.select("customer_id"), "customer_id", "left_semi")
-                fresh = qualifying.join(drafted, "customer_id", "left_anti")
-            drafts.append(batch_id, draft_outreach(outreach_prompts(fresh), model))
+        if draft:
+            draft_once(tables, batch_id, qualifying, model)
 
     updates = customer_analytics_updates(orders, enriched)
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(apply)

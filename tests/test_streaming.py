@@ -2,13 +2,17 @@
 checkpoint, and the final tables must equal the batch results."""
 
 import os
+import time
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from review_insights import jobs, schemas
+from review_insights.functions import generation
 from review_insights.operators import analytics, enrichment, selection, summary
 from review_insights.sources import feeds
+from review_insights.streaming import customers
 from review_insights.streaming.customers import CustomerTables, start_customer_analytics, start_customer_summary
 from review_insights.streaming.enrich import start_enrich_reviews
 from review_insights.streaming.ingest import read_table, start_append
@@ -153,3 +157,41 @@ def test_streamed_daily_sentiment_equals_batch(spark, odd_feeds, scratch_dir):
         start_daily_review_sentiment(enriched, f"{scratch_dir}/tables", f"{scratch_dir}/ck_daily").awaitTermination()
     batch = daily_review_sentiment(enrichment.enrich_reviews(odd_feeds["reviews"].select(*schemas.REVIEWS.fieldNames())))
     assert multiset(current_daily(spark, f"{scratch_dir}/tables")) == multiset(batch)
+
+
+class CountingModel:
+    """Notes every customer it is asked about; stops the whole task at one of them while ``crash`` exists."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, prompts):
+        for prompt in prompts:
+            customer = prompt.split("customer with ID ")[1].split()[0]
+            if customer == "C07" and os.path.exists(f"{self.folder}/crash"):
+                time.sleep(4)  # let the other tasks end
+                os._exit(1)
+            with open(f"{self.folder}/asked", "a") as log:
+                log.write(customer + "\n")
+        return ["Sorry!"] * len(prompts)
+
+
+def test_no_answered_customer_is_asked_again_after_a_crash(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(customers, "DRAFTS_PER_TASK", 5)
+    generation.register_model("counting", partial(CountingModel, scratch_dir))
+    tables = CustomerTables(spark, f"{scratch_dir}/tables")
+    batch = lambda *ids: spark.createDataFrame([(f"C{i:02d}", 2) for i in ids], "customer_id string, negative_review_count bigint")
+    open(f"{scratch_dir}/crash", "w").close()
+    with pytest.raises(Exception):
+        customers.draft_once(tables, 0, batch(*range(20)), "counting")
+    first = open(f"{scratch_dir}/asked").read().split()
+    assert len(first) >= 15 and tables.all_drafts().count() == 0
+    os.rename(f"{scratch_dir}/crash", f"{scratch_dir}/mended")
+    customers.draft_once(tables, 0, batch(99), "counting")  # the batch's customers are fixed
+    asked = open(f"{scratch_dir}/asked").read().split()
+    assert sorted(r["customer_id"] for r in tables.all_drafts().collect()) == [f"C{i:02d}" for i in range(20)]
+    assert len(asked) - len(first) <= 5 and "C99" not in asked
+    customers.draft_once(tables, 1, batch(3, 30), "counting")
+    customers.draft_once(tables, 1, batch(3, 30), "counting")
+    assert open(f"{scratch_dir}/asked").read().split()[len(asked) :] == ["C30"]
+    assert tables.all_drafts().count() == 21
