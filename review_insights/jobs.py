@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from review_insights.functions.text import classify_expr, sentiment_expr
 from review_insights.operators import agreement, analytics, approx, classifiers, enrichment, sampling, selection, summary, synthetic
-from review_insights.operators import complaints, outreach
+from review_insights.operators import complaints, outreach, sentiment_model
 from review_insights.operators.outreach import DEFAULT_MODEL
 from review_insights.plans import refresh
 from review_insights.sources import feeds
@@ -301,19 +301,34 @@ def category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.category_agreement(review_labels(spark, data_dir))
 
 
-def _report(kind: str, trained: classifiers.TrainedClassifier) -> None:
+def _report(kind: str, trained: classifiers.TrainedClassifier | sentiment_model.SentimentModel) -> None:
     log.warning("%s model: held-out accuracy %s on %d rows", kind, trained.holdout_accuracy, trained.holdout_rows)
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the sentiment model (reporting held-out accuracy) and label every review."""
-    trained = classifiers.train_sentiment_classifier(review_labels(spark, data_dir))
+    trained = sentiment_model.train_sentiment_model(review_labels(spark, data_dir))
     _report("sentiment", trained)
     return trained.predict(enrichment.spread_for_text_work(reviews(spark, data_dir)), "predicted_sentiment").select(
         "order_id", "customer_id", "review_text", "predicted_sentiment"
     )
 
 
+def switch_sentiment_model(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
+    """Refresh all tables, then offer two new sentiment models in turn: one that always answers neutral, and the trained one.
+
+    Reports both accuracies of each attempt, whether the new model took over, and the complaints stored afterwards.
+    """
+    store = run_store(spark, "switch_sentiment_model", table_format=table_format)
+    refresh.full_refresh(store, orders(spark, data_dir), reviews(spark, data_dir), stop_after="customer_analytics")
+    labels = review_labels(spark, data_dir)
+    rows = []
+    for attempt, model in (("constant", sentiment_model.SentimentModel("'neutral'")), ("trained", sentiment_model.train_sentiment_model(labels))):
+        outcome = refresh.switch_sentiment_model(store, labels, model)
+        rows.append((attempt, *outcome, store.read(refresh.ENRICHED).where("sentiment = 'negative'").count()))
+    return spark.createDataFrame(rows, "attempt string, present_accuracy double, new_accuracy double, published boolean, negative_reviews bigint")
+
+
 def train_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the topic model (reporting held-out accuracy) and label every review."""
     trained = classifiers.train_category_classifier(review_labels(spark, data_dir))
@@ -329,7 +344,7 @@ def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = review_labels(spark, data_dir)
     rows = []
     for kind, trained, truth, rule in (
-        ("sentiment", classifiers.train_sentiment_classifier(labels), "sentiment", sentiment_expr("review_text")),
+        ("sentiment", sentiment_model.train_sentiment_model(labels), "sentiment", sentiment_expr("review_text")),
         ("category", classifiers.train_category_classifier(labels), "category", classify_expr("review_text")),
     ):
         _report(kind, trained)

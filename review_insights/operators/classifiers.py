@@ -1,4 +1,4 @@
-"""Supervised text classifiers trained on hand-labelled review texts with Spark ML.
+"""Supervised topic classifiers trained on hand-labelled review texts with Spark ML.
 
 The texts are cleaned with the same markup rules as the rule-based functions, tokenized, extended
 with word pairs, hashed into a fixed-width feature vector, weighted by inverse document frequency
@@ -99,11 +99,6 @@ def train_text_classifier(
     return trained
 
 
-def train_sentiment_classifier(labels: DataFrame) -> TrainedClassifier:
-    """Sentiment model over the four labels: positive, negative, neutral, mixed."""
-    return train_text_classifier(labels, "sentiment", schemas.SENTIMENTS)
-
-
 def train_category_classifier(labels: DataFrame) -> TrainedClassifier:
     """Topic model over the four review categories; rows without a hand category are skipped."""
     return train_text_classifier(labels.where(F.col("category").isNotNull()), "category", schemas.CATEGORIES)

@@ -27,6 +27,7 @@ from review_insights.operators.analytics import customer_analytics
 from review_insights.operators.enrichment import RULES, enrich_reviews
 from review_insights.operators.outreach import DEFAULT_MODEL, draft_outreach, outreach_prompts
 from review_insights.operators.selection import unhappy_customers
+from review_insights.operators.sentiment_model import RULES_MODEL, SentimentModel, accuracy
 from review_insights.operators.summary import customer_summary
 from review_insights.sources.tables import Erasure, TableStore
 
@@ -36,6 +37,8 @@ SILVER = "silver_customer_summary"
 ENRICHED = "reviews_enriched"
 GOLD = "gold_customer_analytics"
 DRAFTS = "outreach_drafts"
+# Holds the expression that judges sentiments instead of the rules, if one was published.
+SENTIMENT_MODEL = "sentiment_model"
 TABLES = (BRONZE_ORDERS, BRONZE_REVIEWS, SILVER, ENRICHED, GOLD)
 
 
@@ -105,6 +108,8 @@ def _run(store: TableStore, name: str, settings: Settings) -> tuple[DataFrame, i
         raise ValueError(f"unknown stage {name!r}; stages are {', '.join(STORED_STAGES)}")
     stage = STORED_STAGES[name]
     result = stage.build(settings, *[store.read(table) for table in stage.reads])
+    if stage.table == ENRICHED and settings.enrichment_backend == RULES and store.exists(SENTIMENT_MODEL):
+        result = result.withColumn("sentiment", present_model(store).column("review_text"))
     if stage.table is None:
         return result, None
     rows = store.write(stage.table, result).row_count
@@ -154,6 +159,29 @@ def full_refresh(
     return RefreshResult(counts, results.get("unhappy_customers"), results.get("outreach_drafts"), STAGES[:last])
 
 
+def present_model(store: TableStore) -> SentimentModel:
+    """The sentiment model in use in this store; the rules if none was ever published."""
+    return SentimentModel(store.read(SENTIMENT_MODEL).first()["expression"]) if store.exists(SENTIMENT_MODEL) else RULES_MODEL
+
+
+def switch_sentiment_model(store: TableStore, labels: DataFrame, new: SentimentModel) -> tuple[float | None, float | None, bool]:
+    """Take ``new`` into use if it beats the present model on the held-out labels.
+
+    Then every stored review's sentiment is judged anew, the gold table follows, and later refreshes use the
+    model; topics and summaries stay. The tables change together once all are written, or not at all.
+    Returns the accuracy of the present and of the new model, and whether the new one took over.
+    """
+    before, after = accuracy(labels, present_model(store), new)
+    if after is None or after <= before:
+        return before, after, False
+    reviews = store.read(ENRICHED)
+    with store.together():
+        store.write(SENTIMENT_MODEL, store.spark.createDataFrame([(new.expression,)], "expression string"))
+        judged = store.write(ENRICHED, new.predict(reviews, "sentiment"))
+        store.write(GOLD, customer_analytics(store.read(SILVER), store.read_version(judged)))
+    return before, after, True
+
+
 def erase_customers(store: TableStore, customer_ids: Sequence[str]) -> list[Erasure]:
     """Erase customers from the stored tables and the outreach drafts, older versions included.
 

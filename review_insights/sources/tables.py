@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -86,6 +88,7 @@ class TableStore:
         self.root = self._fs.makeQualified(self._Path(root)).toString().rstrip("/")
         self.table_format = table_format
         self._written: set[str] = set()  # version folders of this store object, the only ones it may delete
+        self._pending: list[tuple[str, str, bool]] | None = None
         if table_format not in ("parquet", "orc"):
             self._try_format()
 
@@ -208,11 +211,32 @@ class TableStore:
         counted = Observation()
         rows = df.observe(counted, F.count(F.lit(1)).alias("rows")) if count else df
         rows.write.format(self.table_format).mode("errorifexists").save(path)
+        if self._pending is None:
+            self._commit(table, path, publish)
+        else:
+            self._pending.append((table, path, publish))
+        return WriteResult(table, version, counted.get["rows"] if count else -1)
+
+    def _commit(self, table: str, path: str, publish: bool) -> None:
         # The write job has committed every file; only now does the version become visible.
         self._fs.create(self._Path(f"{path}/{_MARKER}"), False).close()
         if publish:
             self._publish(table, path)
-        return WriteResult(table, version, counted.get["rows"] if count else -1)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Tables written inside become visible at its end, one right after the other; after a failure, none does."""
+        self._pending = []
+        try:
+            yield
+            for written in self._pending:
+                self._commit(*written)
+        finally:
+            self._pending = None
+
+    def read_version(self, written: WriteResult) -> DataFrame:
+        """The rows of one write, visible to others or not."""
+        return self._load(f"{self.table_dir(written.table)}/{written.version}")
 
     def _may_hold(self, path: str, rows: Column) -> bool:
         """Whether a version folder has such rows; true for one that can't be read, or lacks their columns."""
