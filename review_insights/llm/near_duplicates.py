@@ -126,20 +126,27 @@ def _open_pairs(members: DataFrame, stars: DataFrame, roots: DataFrame, percent:
     What two sets have in common is bounded by what they share with any set. If both were compared
     with the same hub, the bound is nearly exact: the hub's shingles that neither lacks, and the
     fewer of the shingles either has besides.
+
+    A bucket of one component has no such pairs and is left out. In others the members outside the largest
+    component are compared with all, so a large group that its star has linked is not compared with itself.
     """
     stars = stars.select(F.col("a").alias("node"), F.col("b").alias("hub"), "common", "missing")
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(stars, "node", "left")
-    x, y = members.alias("x"), members.alias("y")
+    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("rows")).groupBy("bucket")
+    main = parts.agg(F.max(F.struct("rows", "root"))["root"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    members = members.join(main.drop("parts"), "bucket")
+    x, y = members.where("root <> main").alias("x"), members.alias("y")
     both = F.col("x.common") - F.size("y.missing") + F.size(F.array_intersect("x.missing", "y.missing"))
     besides = F.least(F.col("x.shared") - F.col("x.common"), F.col("y.shared") - F.col("y.common"))
     shared = F.least("x.shared", "y.shared")
     similar = lambda common: 100 * common >= percent * (F.col("x.size") + F.col("y.size") - common)
     pairs = x.join(
         y,
-        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
+        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
+        & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
         & similar(shared) & F.when(F.col("x.hub") == F.col("y.hub"), similar(both + besides)).otherwise(True),
     )
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

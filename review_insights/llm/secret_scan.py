@@ -47,21 +47,31 @@ PAIRS = (
     "ll ma om ch ta el la ec ca di ns ut un us ac em pe tr ho ee so il ss be no na ge ot ly ie op pr ad ol po ct mo wh ai im ul id ir ni am ow ts rs "
     "ap ab ag"
 )
+#: Matches that are placed together in a text.
+BLOCK = 300
 _SPAN = "struct<start:int,kind:int,stop:int,value:string>"
 
 
+def _blocks(items: str) -> str:
+    """SQL cutting an array into arrays of ``BLOCK`` items.
+
+    Adding to an array copies it, and finding a place in a text passes over all before it. Block by block, both
+    stay cheap in texts with very many matches.
+    """
+    return f"transform(array({items}), items -> transform(sequence(1, greatest(1, size(items)), {BLOCK}), i -> slice(items, i, {BLOCK})))[0]"
+
+
 def _matches(pattern: str, kind: str, group: int = 0, least: int = 1) -> Column:
     """The pattern's matches in ``text`` as spans in code points; ``value`` is the given group, of ``least`` characters."""
     quoted = "r'" + pattern.replace("'", r"\x27") + "'"
     found = f"regexp_extract_all(text, {quoted}, 0)"
     values = found if not group else f"regexp_extract_all(text, {quoted}, {group})"
-    spans = f"""
-        filter(aggregate(
-            arrays_zip({found}, {values}, slice(split(text, {quoted}, -1), 1, size({found}))),
-            struct(0 AS at, cast(array() AS array<{_SPAN}>) AS spans),
-            (a, x) -> struct(a.at + length(x.`2`) + length(x.`0`) AS at,
-                             concat(a.spans, array(cast(struct(a.at + length(x.`2`), {KINDS.index(kind)}, a.at + length(x.`2`) + length(x.`0`), x.`1`) AS {_SPAN}))) AS spans),
-            a -> a.spans), x -> length(x.value) >= {least})"""
+    parts = f"arrays_zip({found}, {values}, slice(split(text, {quoted}, -1), 1, size({found})))"
+    span = f"cast(struct(a.at + length(x.`2`), {KINDS.index(kind)}, a.at + length(x.`2`) + length(x.`0`), x.`1`) AS {_SPAN})"
+    none = f"cast(array() AS array<{_SPAN}>) AS spans"
+    block = f"aggregate(block, struct(whole.at AS at, {none}), (a, x) -> struct(a.at + length(x.`2`) + length(x.`0`) AS at, concat(a.spans, array({span})) AS spans))"
+    blocks = f"aggregate({_blocks(parts)}, struct(0 AS at, {none}), (whole, block) -> transform(array({block}), b -> struct(b.at AS at, concat(whole.spans, b.spans) AS spans))[0], whole -> whole.spans)"
+    spans = f"filter({blocks}, x -> length(x.value) >= {least})"
     return F.expr(f"CASE WHEN text RLIKE {quoted} THEN {spans} ELSE cast(array() AS array<{_SPAN}>) END")
 
 
@@ -136,8 +146,12 @@ def listed(spans: Column) -> Column:
 
 def mask_secrets(found: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """The result of ``find_secrets`` with each span of its texts replaced by ``mask``, without ``secrets``."""
-    masked = F.expr("""aggregate(secrets, struct(0 AS at, '' AS done),
-        (a, s) -> CASE WHEN s.start >= a.at THEN struct(s.stop AS at, a.done || substr(text, a.at + 1, s.start - a.at) || '{mask}' AS done)
-                       ELSE struct(greatest(a.at, s.stop) AS at, a.done AS done) END,
-        a -> a.done || substr(text, a.at + 1))""".replace("{mask}", mask.replace("'", "''")))
+    quoted = "'" + mask.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    part = "substr(text, whole.at + 1, array_max(transform(block, s -> s.stop)) - whole.at)"
+    block = f"""transform(array({part}), part -> aggregate(block, struct(whole.at AS at, '' AS done),
+        (a, s) -> CASE WHEN s.start >= a.at THEN struct(s.stop AS at, a.done || substr(part, a.at - whole.at + 1, s.start - a.at) || {quoted} AS done)
+                       ELSE struct(greatest(a.at, s.stop) AS at, a.done AS done) END))[0]"""
+    masked = F.expr(f"""aggregate({_blocks("secrets")}, struct(0 AS at, '' AS done),
+        (whole, block) -> transform(array({block}), b -> struct(b.at AS at, whole.done || b.done AS done))[0],
+        whole -> whole.done || substr(text, whole.at + 1))""")
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")
