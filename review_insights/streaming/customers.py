@@ -37,8 +37,9 @@ GOLD_COLUMNS = schemas.CUSTOMER_ANALYTICS.fieldNames()
 DRAFT_COLUMNS = ["customer_id", "negative_review_count", "draft_email", "error"]
 DRAFTS_SCHEMA = "customer_id string, negative_review_count bigint, draft_email string, error string"
 
-# Customers whose drafts one task asks for, and so the most answers that a crash can cost a task.
-DRAFTS_PER_TASK = 20
+# Customers whose drafts one task asks for, and so the most answers that a crash can cost a task. A batch that would
+# need more tasks than the most allowed deals its customers out to that many, as each task and its file cost time.
+DRAFTS_PER_TASK, MOST_DRAFT_TASKS = 20, 512
 
 
 def _finish(running: DataFrame, extra: list[str]) -> DataFrame:
@@ -187,7 +188,8 @@ def draft_once(tables: CustomerTables, batch_id: int, qualifying: DataFrame, mod
     spark.createDataFrame([], DRAFTS_SCHEMA).write.mode("append").parquet(folder)  # so that it can be read
     answers = lambda: spark.read.schema(DRAFTS_SCHEMA).parquet(folder)
     left = claims.read_batch(batch_id).select("customer_id", "negative_review_count").join(answers(), "customer_id", "left_anti")
-    prompts = outreach_prompts(left).repartition(-(-left.count() // DRAFTS_PER_TASK) or 1)
+    tasks = min(-(-left.count() // DRAFTS_PER_TASK) or 1, MOST_DRAFT_TASKS)
+    prompts = outreach_prompts(left).repartition(tasks)
     per_task = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
     draft_outreach(prompts, model).write.options(**per_task).mode("append").parquet(folder)
     drafts.append(batch_id, answers())

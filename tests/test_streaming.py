@@ -195,3 +195,13 @@ def test_no_answered_customer_is_asked_again_after_a_crash(spark, scratch_dir, m
     customers.draft_once(tables, 1, batch(3, 30), "counting")
     assert open(f"{scratch_dir}/asked").read().split()[len(asked) :] == ["C30"]
     assert tables.all_drafts().count() == 21
+
+
+def test_a_large_audience_is_drafted_by_a_bounded_number_of_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(customers, "DRAFTS_PER_TASK", 1)
+    monkeypatch.setattr(customers, "MOST_DRAFT_TASKS", 4, raising=False)
+    tables = CustomerTables(spark, f"{scratch_dir}/tables")
+    customers.draft_once(tables, 0, spark.range(40).selectExpr("concat('C', id) AS customer_id", "2L AS negative_review_count"))
+    assert tables.all_drafts().where("draft_email IS NOT NULL").select("customer_id").distinct().count() == 40
+    written = [name for name in os.listdir(f"{scratch_dir}/tables/outreach_answers/b{0:012d}") if name.endswith(".parquet")]
+    assert len(written) <= 5  # one a task, and an empty one
