@@ -38,6 +38,8 @@ END_UNIT, END_TOKEN = CLASSES, np.uint64(1)
 FREQUENT_WORDS = 1 << 18
 #: Pairs that a task gathers before it counts them and passes them on, and distinct pairs of one training step.
 GATHERED_PAIRS, STEP_PAIRS = 1 << 21, 10_000
+#: Parts in which a task meets the pairs of one context. The fewer, the fewer contexts a step has to hold against noise.
+CONTEXT_PARTS = 8
 #: Noise units drawn for a step, and how many times more likely noise is than data.
 DRAWN, NOISE = 512, 20
 #: Tokens scored at a time.
@@ -178,18 +180,20 @@ def _train(batches: Iterator[pa.RecordBatch], vectors: Vectors, squares: Vectors
             part = batch.slice(start, STEP_PAIRS)
             pairs, n = np.asarray(part.column("pair")), np.asarray(part.column("n")).astype(np.float32)
             rng = rng or np.random.default_rng([seed, pairs[0]])
+            order = np.argsort(pairs)
+            pairs, n = pairs[order], n[order]
             before, after = np.divmod(pairs, size)
             missed = (n * (1 - likely(vectors.scores(before, after) - log_noise[after])))[:, None]
-            contexts, at = np.unique(before, return_inverse=True)
+            contexts, first, at = np.unique(before, return_index=True, return_inverse=True)
             # One draw from each of many equal shares of the distribution: frequent units always get their part.
             drawn = np.searchsorted(cumulative, (np.arange(DRAWN) + rng.random(DRAWN)) / DRAWN)
             noise, times = np.unique(np.minimum(drawn, size - 1), return_counts=True)
             x, y = context[contexts], target[noise]
             weight = (NOISE / DRAWN * np.bincount(at, n)).astype(np.float32)[:, None] * times.astype(np.float32)
             fooled = -weight * likely(x @ y[:, :-1].T + y[:, -1] - log_noise[noise])
-            to_context = np.concatenate([missed * target[after, :-1], fooled @ y[:, :-1]])
+            to_context = np.add.reduceat(missed * target[after, :-1], first) + fooled @ y[:, :-1]
             to_target = np.concatenate([missed * with_bias(context[before]), fooled.T @ with_bias(x)])
-            _climb(context, squares.context, np.concatenate([before, contexts]), to_context, step)
+            _climb(context, squares.context, contexts, to_context, step)
             _climb(target, squares.target, np.concatenate([after, noise]), to_target, step)
             moved += np.bincount(np.concatenate([before, after, noise]), minlength=size)
     units = np.flatnonzero(moved)
@@ -230,14 +234,13 @@ def _likelihood(batches: Iterator[pa.RecordBatch], vectors: Vectors, log_sums: n
         yield pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
 
 
-def fit_vectors(pairs: DataFrame, unigram: np.ndarray, dimensions: int = 32, rounds: int = 8, enough_pairs: int = 1 << 23, least_gain: float = 0.002) -> tuple[Vectors, np.ndarray]:
+def fit_vectors(pairs: DataFrame, unigram: np.ndarray, dimensions: int = 32, rounds: int = 8, least_gain: float = 0.002) -> tuple[Vectors, np.ndarray]:
     """Vectors trained on ``pair, held, n``, and the logarithm of each context's normalising sum.
 
     ``unigram`` holds the units' probabilities. Both the tasks of a round and the pairs of each task
-    grow with the root of all pairs. The pairs are gone through twice, and up to ``rounds`` times if
-    there are fewer than ``enough_pairs``. Training ends earlier after a round that gains less than ``least_gain``
-    in the mean natural log-probability of the held-out pairs. Without any of these, the word frequencies are
-    the model.
+    grow with the root of all pairs. The pairs of a corpus of any size are gone through up to ``rounds`` times.
+    Training ends earlier after a round that gains less than ``least_gain`` in the mean natural log-probability
+    of the held-out pairs. Without any of these, the word frequencies are the model.
     """
     spark, size = pairs.sparkSession, len(unigram)
     seen, held = pairs.where("NOT held"), pairs.where("held")
@@ -256,9 +259,10 @@ def fit_vectors(pairs: DataFrame, unigram: np.ndarray, dimensions: int = 32, rou
     squares = Vectors(np.full_like(vectors.context, 0.01), np.full_like(vectors.target, 0.01))
     best, log_sums = judge(vectors)
     chosen = vectors, log_sums
-    for seed in range(min(rounds, 1 + int(np.ceil(enough_pairs / max(pairs_seen, 1)))) if held_tokens else 0):
+    for seed in range(rounds if held_tokens else 0):
         learn = partial(_train, vectors=vectors, squares=squares, unigram=unigram, seed=seed)
-        shares = seen.repartition(tasks).sortWithinPartitions(F.xxhash64("pair", F.lit(seed)))
+        part = F.pmod(F.xxhash64("pair", F.lit(seed)), F.lit(CONTEXT_PARTS))
+        shares = seen.repartition(tasks).sortWithinPartitions(F.xxhash64(F.expr(f"pair div {size}"), part, F.lit(seed)))
         columns, width = "unit long, moved long, weights binary", 4 * dimensions + 2
         learned = shares.mapInArrow(learn, columns).repartition(tasks, "unit")
         averaged = learned.mapInArrow(partial(_average, size=size, width=width), columns).toArrow()
