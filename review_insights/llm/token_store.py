@@ -32,25 +32,20 @@ _SCHEMA = "chunk long, first long, n_ids long, plane_bits int, planes array<bina
 def to_planes(ids: np.ndarray, bits: int) -> list[bytes]:
     """Compressed planes of ``bits`` (1 or 8) bits of each id, lowest first, as many as the largest id needs."""
     used = -(-int(ids.max(initial=0)).bit_length() // bits)
-    octets = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)[:, : -(-used * bits // 8)]
-    if bits == 1:
-        rows = np.packbits(np.unpackbits(octets, axis=1, bitorder="little").T, axis=1)
-    else:
-        rows = octets.T
+    ids = ids.astype(np.uint32, copy=False)
+    one = lambda place: np.packbits(ids & np.uint32(1 << place) != 0) if bits == 1 else (ids >> np.uint32(8 * place)).astype(np.uint8)
     compress = zstandard.ZstdCompressor(level=3).compress
-    return [compress(np.ascontiguousarray(row).tobytes()) for row in rows[:used]]
+    return [compress(one(place).tobytes()) for place in range(used)]
 
 
 def from_planes(planes: list[bytes], bits: int, n_ids: int) -> np.ndarray:
     """The ids that ``to_planes`` was given."""
     expand = zstandard.ZstdDecompressor().decompress
-    width = -(-len(planes) * bits // 8)
-    rows = np.zeros((width * 8 // bits, -(-n_ids * bits // 8)), np.uint8)
-    for row, plane in zip(rows, planes):
-        row[:] = np.frombuffer(expand(plane), np.uint8)
-    octets = np.zeros((n_ids, 4), np.uint8)
-    octets[:, :width] = np.packbits(np.unpackbits(rows, axis=1, count=n_ids), axis=0, bitorder="little").T if bits == 1 else rows.T
-    return octets.view("<u4").reshape(-1)
+    ids = np.zeros(n_ids, "<u4")
+    for place, plane in enumerate(planes):
+        row = np.frombuffer(expand(plane), np.uint8)
+        ids |= (np.unpackbits(row, count=n_ids) if bits == 1 else row).astype("<u4") << np.uint32(place * bits)
+    return ids
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, chunk_ids: int, plane_bits: int) -> Iterator[pa.RecordBatch]:

@@ -42,8 +42,8 @@ class WordCache:
     """Puts the ids of texts together from those of their words, each distinct word encoded once.
 
     ``split`` cuts a text into words and ``encode_words`` returns all ids of a list of distinct words in
-    one array and the count of each word. Once more than ``remembered`` words are held, they are
-    forgotten and learned anew.
+    one array and the count of each word. Once more than ``remembered`` words are held, a quarter of that
+    number, those met most often since the last time, stay; the others are learned anew when they return.
     """
 
     def __init__(self, split: Callable[[bytes], list[bytes]], encode_words: Callable[[list[bytes]], Ids], remembered: int = REMEMBERED_WORDS):
@@ -52,22 +52,38 @@ class WordCache:
 
     def _forget(self) -> None:
         self._numbers = _Numbers()
-        self._counts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self._counts, self._met, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _keep_frequent(self) -> None:
+        kept = np.sort(np.argsort(-self._met, kind="stable")[: self._remembered // 4])
+        words = list(self._numbers)
+        self._numbers = _Numbers()
+        self._numbers.update(zip(map(words.__getitem__, kept.tolist()), range(len(kept))))
+        self._ids, self._counts = self._ids_of(kept)
+        self._met = np.zeros(len(kept), np.int64)
+
+    def _ids_of(self, numbers: np.ndarray) -> Ids:
+        """The ids of words given by number, and the count of each."""
+        counts = self._counts[numbers]
+        ends = np.cumsum(counts)
+        first = (np.cumsum(self._counts) - self._counts)[numbers]
+        return self._ids[np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)], counts
 
     def encode(self, texts: list[bytes]) -> Ids:
         split = [self._split(t) for t in texts]
-        if len(self._numbers) > self._remembered or self._numbers.new:  # words still new: their encoding failed
+        if self._numbers.new:  # their encoding failed
             self._forget()
+        elif len(self._numbers) > self._remembered:
+            self._keep_frequent()
         numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
         if self._numbers.new:
             ids, counts = self._encode_words(self._numbers.new)
             self._counts, self._ids = np.concatenate([self._counts, counts]), np.concatenate([self._ids, ids])
+            self._met = np.concatenate([self._met, np.zeros(len(counts), np.int64)])
             self._numbers.new = []
-        counts = self._counts[numbers]
-        ends = np.cumsum(counts)
-        first = (np.cumsum(self._counts) - self._counts)[numbers]
-        ids = self._ids[np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
-        total = np.concatenate([[0], ends])
+        self._met += np.bincount(numbers, minlength=len(self._met))
+        ids, counts = self._ids_of(numbers)
+        total = np.concatenate([[0], np.cumsum(counts)])
         return ids, np.diff(total[np.cumsum([0, *map(len, split)])])
 
 
