@@ -8,8 +8,9 @@ the normalising sums over all pairs of units then never outgrow the corpus.
 
 Context and target vectors are trained with noise-contrastive estimation. As the context is the
 unit before, the corpus enters training as sparse counts of unit pairs, gathered from all training
-texts. In each round, several tasks start from the same vectors, go once through their share of the
-pairs in batches, each against noise drawn for it, and the vectors they arrive at are averaged.
+texts and stored in lots, which are dealt to tasks by file: only vectors are shuffled in training. In
+each round, several tasks start from the same vectors, go once through their share of the pairs in
+batches, each against noise drawn for it, and the vectors they arrive at are averaged.
 Training ends when a slice of the training texts, kept out of the pairs, is no longer predicted
 noticeably better. It starts from word frequencies, so that it can't end below them on that slice.
 
@@ -22,9 +23,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,9 @@ FREQUENT_WORDS = 1 << 18
 GATHERED_PAIRS, STEP_PAIRS = 1 << 21, 10_000
 #: Parts in which a task meets the pairs of one context. The fewer, the fewer contexts a step has to hold against noise.
 CONTEXT_PARTS = 8
+#: Tokens of the corpus for each lot of pairs.
+LOT_TOKENS = 1 << 19
+_PAIRS = "lot long, held boolean, pairs binary, n binary"
 #: Noise units drawn for a step, and how many times more likely noise is than data.
 DRAWN, NOISE = 512, 20
 #: Tokens scored at a time.
@@ -107,14 +113,61 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(found.classes[first]), pa.array(counts)], names=["token", "class", "n"])
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, size: int) -> Iterator[pa.RecordBatch]:
-    """Counts of ``context * size + target``, apart for texts that are held out of training."""
+def _to_bytes(values: np.ndarray) -> bytes:
+    """Numbers from 0 as the count of bytes that the largest needs, all lowest bytes, all second ones and so on: this compresses well."""
+    used = -(-int(values.max(initial=1)).bit_length() // 8)
+    return bytes([used]) + values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:used].tobytes()
+
+
+def _from_bytes(stored: pa.BinaryScalar) -> np.ndarray:
+    stored = np.frombuffer(stored.as_buffer(), np.uint8)
+    rows = stored[1:].reshape(int(stored[0]), -1)
+    octets = np.zeros((rows.shape[1], 8), np.uint8)
+    octets[:, : len(rows)] = rows.T
+    return octets.view("<i8").reshape(-1)
+
+
+def _pair_row(lot: int, held: bool, pairs: np.ndarray, n: np.ndarray) -> tuple:
+    return lot, held, _to_bytes(np.diff(pairs, prepend=0)), _to_bytes(n)
+
+
+def _pairs_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted pairs of each row and their counts."""
+    for pairs, n in zip(batch.column("pairs"), batch.column("n")):
+        yield np.cumsum(_from_bytes(pairs)), _from_bytes(n)
+
+
+def _pair_rows(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"lot": pa.int64(), "held": pa.bool_(), "pairs": pa.binary(), "n": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], names=list(types))
+
+
+def _context_parts(pairs: np.ndarray, size: int, corpus: int) -> np.ndarray:
+    """A number for the part of a context's pairs that each pair belongs to; there are more parts if more tasks share them."""
+    parts = CONTEXT_PARTS * int(np.ceil(np.sqrt(corpus / (8 * LOT_TOKENS))) or 1)
+    return (pairs // size).astype(np.uint64) * ts.U64(parts) + ts.mix(pairs.astype(np.uint64)) % ts.U64(parts)
+
+
+def _deal(pairs: np.ndarray, held: np.ndarray, n: np.ndarray, size: int, corpus: int) -> pa.RecordBatch:
+    """Sorted pairs, ``context * size + target``, by lot. Lots get whole parts of a context's pairs, whichever task found them."""
+    lots = -(-corpus // LOT_TOKENS) or 1
+    lot = ts.mix(_context_parts(pairs, size, corpus)) % ts.U64(lots)
+    key = (lot * ts.U64(2) + held.astype(np.uint64)).astype(np.min_scalar_type(2 * lots))
+    order = np.argsort(key, kind="stable")
+    key = key[order].astype(np.int64)
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    shares = zip(key[first].tolist(), np.split(pairs[order], first[1:]), np.split(n[order], first[1:]))
+    return _pair_rows([_pair_row(k >> 1, bool(k & 1), *share) for k, *share in shares])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, size: int, corpus: int) -> Iterator[pa.RecordBatch]:
+    """Counts of unit pairs by lot, apart for texts that are held out of training."""
     gathered: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
         pairs, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *gathered]), return_counts=True)
         gathered.clear()
-        return pa.RecordBatch.from_arrays([pa.array(pairs >> 1), pa.array((pairs & 1).astype(bool)), pa.array(counts)], names=["pair", "held", "n"])
+        return _deal(pairs >> 1, pairs & 1, counts, size, corpus)
 
     for batch in batches:
         held = np.asarray(batch.column("held")).astype(np.int64)
@@ -127,6 +180,42 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, size
     yield counted()
 
 
+def _deal_rows(batches: Iterator[pa.RecordBatch], size: int, corpus: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.sort_by("pair")
+        yield _deal(*(np.asarray(batch.column(c)) for c in ("pair", "held", "n")), size, corpus)
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each lot, from its rows one after another; equal pairs are added up."""
+    key, gathered = None, []
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        pairs, n = map(np.concatenate, zip(*gathered))
+        order = np.argsort(pairs, kind="stable")
+        pairs = pairs[order]
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        return pairs[first], np.add.reduceat(n[order], first)
+
+    for batch in batches:
+        for lot, held, found in zip(batch.column("lot").to_pylist(), batch.column("held").to_pylist(), _pairs_of(batch)):
+            if key != (lot, held):
+                if gathered:
+                    yield _pair_rows([_pair_row(*key, *merged())])
+                key, gathered = (lot, held), []
+            gathered.append(found)
+            if sum(len(pairs) for pairs, _ in gathered) > GATHERED_PAIRS:
+                gathered = [merged()]
+    if gathered:
+        yield _pair_rows([_pair_row(*key, *merged())])
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = [(len(n), int(n.sum())) for _, n in _pairs_of(batch)]
+        yield pa.RecordBatch.from_arrays([batch.column("held"), *(pa.array([s[i] for s in sizes], pa.int64()) for i in (0, 1))], names=["held", "pairs", "n"])
+
+
 @dataclass
 class Vectors:
     """Each unit's vector as a context, and as a target with its bias in the last column."""
@@ -166,25 +255,27 @@ def _climb(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient:
     weights[rows] += step * gradient / np.sqrt(squares[rows])
 
 
-def _train(batches: Iterator[pa.RecordBatch], vectors: Vectors, squares: Vectors, unigram: np.ndarray, seed: int, step: float = 0.1) -> Iterator[pa.RecordBatch]:
+def _train(batches: Iterator[pa.RecordBatch], weights: Broadcast, unigram: np.ndarray, corpus: int, seed: int, step: float = 0.1) -> Iterator[pa.RecordBatch]:
     """One pass of noise-contrastive estimation over a task's pairs; yields the units it moved."""
     size, cumulative, log_noise = len(unigram), np.cumsum(unigram), np.log(NOISE * unigram).astype(np.float32)
+    vectors, squares = weights.value
     context, target = vectors.context.copy(), np.array(vectors.target)
     vectors, squares = Vectors(context, target), Vectors(squares.context.copy(), squares.target.copy())
     moved = np.zeros(size, np.int64)
     rng = None
     likely = lambda margin: 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
     with_bias = lambda x: np.column_stack([x, np.ones(len(x), np.float32)])
-    for batch in batches:
-        for start in range(0, len(batch), STEP_PAIRS):
-            part = batch.slice(start, STEP_PAIRS)
-            pairs, n = np.asarray(part.column("pair")), np.asarray(part.column("n")).astype(np.float32)
-            rng = rng or np.random.default_rng([seed, pairs[0]])
-            order = np.argsort(pairs)
-            pairs, n = pairs[order], n[order]
-            before, after = np.divmod(pairs, size)
+    for all_pairs, all_n in chain.from_iterable(map(_pairs_of, batches)):
+        rng = rng or np.random.default_rng([seed, all_pairs[0]])
+        # The parts of a lot in another order each time, the pairs of each together.
+        order = np.argsort(ts.mix(_context_parts(all_pairs, size, corpus) ^ ts.U64((seed + 1) << 48)), kind="stable")
+        for start in range(0, len(order), STEP_PAIRS):
+            part = order[start : start + STEP_PAIRS]
+            before, after = np.divmod(all_pairs[part], size)
+            n = all_n[part].astype(np.float32)
             missed = (n * (1 - likely(vectors.scores(before, after) - log_noise[after])))[:, None]
-            contexts, first, at = np.unique(before, return_index=True, return_inverse=True)
+            first = np.flatnonzero(np.diff(before, prepend=-1))
+            contexts, at = before[first], np.repeat(np.arange(len(first)), np.diff(first, append=len(before)))
             # One draw from each of many equal shares of the distribution: frequent units always get their part.
             drawn = np.searchsorted(cumulative, (np.arange(DRAWN) + rng.random(DRAWN)) / DRAWN)
             noise, times = np.unique(np.minimum(drawn, size - 1), return_counts=True)
@@ -222,61 +313,75 @@ def _average(batches: Iterator[pa.RecordBatch], size: int, width: int) -> Iterat
     yield _weight_rows(units, moved[units], total[units] / moved[units, None])
 
 
-def _normalise(batches: Iterator[pa.RecordBatch], vectors: Vectors) -> Iterator[pa.RecordBatch]:
+def _normalise(batches: Iterator[pa.RecordBatch], weights: Broadcast) -> Iterator[pa.RecordBatch]:
+    vectors, _ = weights.value
     for batch in batches:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(vectors.normalisers(np.asarray(batch.column("id"))))], names=["unit", "log_sum"])
 
 
-def _likelihood(batches: Iterator[pa.RecordBatch], vectors: Vectors, log_sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _likelihood(batches: Iterator[pa.RecordBatch], weights: Broadcast, log_sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    vectors, _ = weights.value
     for batch in batches:
-        before, after = np.divmod(np.asarray(batch.column("pair")), len(log_sums))
-        total = np.asarray(batch.column("n")) @ (vectors.scores(before, after) - log_sums[before]).astype(float)
-        yield pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
+        for pairs, n in _pairs_of(batch):
+            before, after = np.divmod(pairs, len(log_sums))
+            total = n @ (vectors.scores(before, after) - log_sums[before]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
+
+
+def fit_vectors(pairs: DataFrame, unigram: np.ndarray, **settings: float) -> tuple[Vectors, np.ndarray]:
+    """``fit_lots`` for a table ``pair, held, n`` with a row for each pair, ``context * len(unigram) + target``; rows may repeat."""
+    corpus = pairs.agg(F.sum("n")).first()[0] or 0
+    return fit_lots(pairs.mapInArrow(partial(_deal_rows, size=len(unigram), corpus=corpus), _PAIRS), unigram, **settings)
 
 
-def fit_vectors(pairs: DataFrame, unigram: np.ndarray, dimensions: int = 32, rounds: int = 8, least_gain: float = 0.002) -> tuple[Vectors, np.ndarray]:
-    """Vectors trained on ``pair, held, n``, and the logarithm of each context's normalising sum.
+def fit_lots(found: DataFrame, unigram: np.ndarray, dimensions: int = 32, rounds: int = 8, least_gain: float = 0.002) -> tuple[Vectors, np.ndarray]:
+    """Vectors trained on pairs dealt to lots, and the logarithm of each context's normalising sum.
 
     ``unigram`` holds the units' probabilities. Both the tasks of a round and the pairs of each task
     grow with the root of all pairs. The pairs of a corpus of any size are gone through up to ``rounds`` times.
     Training ends earlier after a round that gains less than ``least_gain`` in the mean natural log-probability
     of the held-out pairs. Without any of these, the word frequencies are the model.
     """
-    spark, size = pairs.sparkSession, len(unigram)
+    spark, size = found.sparkSession, len(unigram)
+    ordered = found.repartition("lot").sortWithinPartitions("lot", "held")
+    pairs = Workspace(spark, "unit-pairs").store(ordered.mapInArrow(_merge, _PAIRS))
     seen, held = pairs.where("NOT held"), pairs.where("held")
-    pairs_seen = seen.count()
-    held_tokens = held.agg(F.sum("n")).first()[0]
-    tasks = int(np.ceil(np.sqrt(pairs_seen / (1 << 19)))) or 1
+    sizes = pairs.mapInArrow(_sizes, "held boolean, pairs long, n long").groupBy("held").agg(F.sum("pairs").alias("pairs"), F.sum("n").alias("n"))
+    sizes = {r["held"]: r for r in sizes.collect()}
+    corpus, held_tokens = sum(r["n"] for r in sizes.values()), sizes[True]["n"] if True in sizes else 0
+    tasks = int(np.ceil(np.sqrt(sizes[False]["pairs"] / (1 << 19)))) if False in sizes else 1
 
-    def judge(vectors: Vectors) -> tuple[float, np.ndarray]:
-        sums = spark.range(size).mapInArrow(partial(_normalise, vectors=vectors), "unit long, log_sum float").toArrow()
+    def judge(weights: Broadcast) -> tuple[float, np.ndarray]:
+        sums = spark.range(size).mapInArrow(partial(_normalise, weights=weights), "unit long, log_sum float").toArrow()
         log_sums = np.zeros(size, np.float32)
         log_sums[np.asarray(sums.column("unit"))] = np.asarray(sums.column("log_sum"))
-        total = held.mapInArrow(partial(_likelihood, vectors=vectors, log_sums=log_sums), "total double").agg(F.sum("total")).first()[0]
+        total = held.mapInArrow(partial(_likelihood, weights=weights, log_sums=log_sums), "total double").agg(F.sum("total")).first()[0]
         return total / held_tokens if held_tokens else 0.0, log_sums
 
     vectors = Vectors.start(unigram, dimensions)
     squares = Vectors(np.full_like(vectors.context, 0.01), np.full_like(vectors.target, 0.01))
-    best, log_sums = judge(vectors)
+    shared = spark.sparkContext.broadcast((vectors, squares))
+    best, log_sums = judge(shared)
     chosen = vectors, log_sums
     for seed in range(rounds if held_tokens else 0):
-        learn = partial(_train, vectors=vectors, squares=squares, unigram=unigram, seed=seed)
-        part = F.pmod(F.xxhash64("pair", F.lit(seed)), F.lit(CONTEXT_PARTS))
-        shares = seen.repartition(tasks).sortWithinPartitions(F.xxhash64(F.expr(f"pair div {size}"), part, F.lit(seed)))
+        learn = partial(_train, weights=shared, unigram=unigram, corpus=corpus, seed=seed)
         columns, width = "unit long, moved long, weights binary", 4 * dimensions + 2
-        learned = shares.mapInArrow(learn, columns).repartition(tasks, "unit")
+        learned = seen.coalesce(tasks).mapInArrow(learn, columns).repartition(tasks, "unit")
         averaged = learned.mapInArrow(partial(_average, size=size, width=width), columns).toArrow()
         units, weights = np.asarray(averaged.column("unit")), _weights(averaged.column("weights"), width)
         parts = [vectors.context.copy(), vectors.target.copy(), squares.context.copy(), squares.target.copy()]
         for part, new in zip(parts, np.split(weights, np.cumsum([p.shape[1] for p in parts])[:-1], 1)):
             part[units] = new
         vectors, squares = Vectors(*parts[:2]), Vectors(*parts[2:])
-        likelihood, log_sums = judge(vectors)
+        shared.destroy()  # or the driver would hold the vectors of every round
+        shared = spark.sparkContext.broadcast((vectors, squares))
+        likelihood, log_sums = judge(shared)
         gain, best = likelihood - best, max(likelihood, best)
         if gain > 0:
             chosen = vectors, log_sums
         if gain < least_gain:
             break
+    shared.destroy()
     return chosen
 
 
@@ -315,8 +420,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     train_tokens, distinct = sum(r["n"] for r in sizes), sum(r["words"] for r in sizes)
     wanted = word_units(train_tokens)
     fitting = [r["magnitude"] for r, held in zip(sizes, np.cumsum([r["words"] for r in sizes])) if held <= max(FREQUENT_WORDS, 2 * wanted)]
-    frequent = words.where(magnitude >= (min(fitting) if fitting else 1 << 40)).select("token", "n", "class").toArrow().to_pydict()
-    hashes, counts, classes = (np.array(frequent[c], np.int64) for c in ("token", "n", "class"))
+    frequent = words.where(magnitude >= (min(fitting) if fitting else 1 << 40)).select("token", "n", "class").toArrow()
+    hashes, counts, classes = (np.array(frequent.column(c), np.int64) for c in ("token", "n", "class"))
     units = np.full(len(hashes), -1)
     ranked = np.lexsort((hashes, -counts))
     ranked = ranked[(classes[ranked] != END_UNIT) & (counts[ranked] > 1)][:wanted]
@@ -338,8 +443,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         hashes, counts, units = np.array([1]), np.array([0]), np.array([END_UNIT])
     order = np.argsort(hashes.view(np.uint64))
     vocabulary = Vocabulary(hashes.view(np.uint64)[order], counts[order], units[order])
-    pairs = training.mapInArrow(partial(_count_pairs, vocabulary=vocabulary, size=size), "pair long, held boolean, n long")
-    vectors, log_sums = fit_vectors(work.store(pairs.groupBy("pair", "held").agg(F.sum("n").alias("n"))), unit_tokens / unit_tokens.sum())
+    pairs = training.mapInArrow(partial(_count_pairs, vocabulary=vocabulary, size=size, corpus=train_tokens), _PAIRS)
+    vectors, log_sums = fit_lots(pairs, unit_tokens / unit_tokens.sum())
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("string"))
     scored = rows.mapInArrow(partial(_score, vocabulary=vocabulary, vectors=vectors, log_sums=log_sums, log_class=log_class), "doc_id long, row long, n_tokens long, known long, log_counts double, log_model double, rare array<long>")
